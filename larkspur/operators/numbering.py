@@ -20,11 +20,13 @@ broadcast of the per-partition offsets); with groups they run as an Arrow batch
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -33,6 +35,10 @@ from larkspur.session import ensure_checkpoint_dir
 
 _PART = "__part"
 
+# The Arrow passes below run in Python workers; shipping this module's functions by value
+# lets them run on executors where the package is not installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def _sorted_partitions(df: DataFrame, keys: Sequence[str], num_partitions: int | None) -> DataFrame:
     spark = df.sparkSession
