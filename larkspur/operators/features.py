@@ -152,8 +152,14 @@ def vector_categories(df: DataFrame, features: str, names: Sequence[str],
     A slot is categorical when it has at most ``max_categories`` distinct values; its values
     get categories 0..k-1 with 0.0 first when present, the rest ascending.  Distinct (slot,
     value) pairs are counted per slot before any ordering, so only small slots are ranked.
+    The candidate slot list has at most one entry per slot.
     """
-    slots = df.select(F.posexplode(features).alias("slot", "value")).distinct()
+    cells = df.select(F.posexplode(features).alias("slot", "value"))
+    # A sketch per slot (a few bytes per task) rules out slots that are clearly continuous,
+    # so only candidate slots are de-duplicated exactly.
+    estimates = cells.groupBy("slot").agg(F.approx_count_distinct("value", 0.05).alias("approx"))
+    candidates = [r.slot for r in estimates.where(F.col("approx") <= 2 * max_categories + 10).collect()]
+    slots = cells.where(F.col("slot").isin(candidates)).distinct()
     small = (slots.groupBy("slot").agg(F.count(F.lit(1)).alias("k"))
              .where(F.col("k") <= max_categories).select("slot"))
     kept = slots.join(small, "slot", "left_semi")

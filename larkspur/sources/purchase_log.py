@@ -37,3 +37,8 @@ def quarantined_lines(parsed: DataFrame) -> DataFrame:
     """Non-empty lines that are not purchases, with the reason (their status)."""
     return (parsed.where(~F.col("status").isin(OK, EXTRA_FIELDS, EMPTY))
             .select("line", F.col("status").alias("reason")))
+
+
+def read_purchase_lines(spark, path: str) -> DataFrame:
+    """A raw comma-separated purchase log as one ``line`` per text line."""
+    return spark.read.text(path).withColumnRenamed("value", "line")

@@ -12,3 +12,9 @@ def table_path(base_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read table ``name`` from ``base_dir``; Parquet lets Spark prune columns and push filters."""
     return spark.read.parquet(table_path(base_dir, name))
+
+
+def query_view(df: DataFrame, name: str, sql: str) -> DataFrame:
+    """Register ``df`` as the temporary view ``name`` and run ``sql`` over it; views can stack."""
+    df.createOrReplaceTempView(name)
+    return df.sparkSession.sql(sql)
