@@ -30,18 +30,30 @@ def quarantine_ratings(ratings: DataFrame) -> DataFrame:
             .select(*RATING_COLUMNS).distinct().withColumn("reason", reason))
 
 
+def latest_key(rated_at: Column, rating: Column) -> Column:
+    """One long that orders rows by rated_at, then rating: rated_at * 8 + rating.
+
+    Valid ratings (1 to 5) fit in the low three bits, so the maximum of this key is the latest
+    row with ties going to the larger rating, and a plain ``max`` over a long keeps the
+    reduction a code-generated hash aggregate (a struct maximum would need a sort).
+    """
+    return F.shiftleft(rated_at.cast("long"), 3) + rating.cast("long")
+
+
 def latest_per_pair(rows: DataFrame, count_events: bool = False) -> DataFrame:
-    """One row per (user_id, movie_id): the rating with the largest rated_at, ties to the larger rating.
+    """One row per (user_id, movie_id) of valid rows: the rating with the largest rated_at,
+    ties to the larger rating.
 
     A hash aggregate with a map-side partial step, so many re-ratings of one pair, or one
     user with a large share of all rows, are reduced before the shuffle.
     """
-    aggs = [F.max(F.struct("rated_at", "rating")).alias("latest")]
+    aggs = [F.max(latest_key(F.col("rated_at"), F.col("rating"))).alias("__latest")]
     if count_events:
         aggs.append(F.count(F.lit(1)).alias("n_events"))
     out = rows.groupBy("user_id", "movie_id").agg(*aggs)
-    cols = ["user_id", "movie_id", F.col("latest.rating").alias("rating"),
-            F.col("latest.rated_at").alias("rated_at")]
+    cols = ["user_id", "movie_id",
+            F.col("__latest").bitwiseAND(F.lit(7)).cast("int").alias("rating"),
+            F.shiftright(F.col("__latest"), 3).alias("rated_at")]
     if count_events:
         cols.append("n_events")
     return out.select(*cols)

@@ -62,15 +62,13 @@ def movie_genre_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 def movie_duplicate_titles(spark: SparkSession, base_dir: str) -> DataFrame:
     """Titles stored under two or more ids, with the ids in ascending order.
 
-    Titles held by one id are dropped by a partial count first, so only repeated titles
-    collect their (few) ids.
+    One aggregate per title (its id set is part of the output), so the films table is
+    scanned once.
     """
     movies = read_table(spark, base_dir, "movies").select("title", "movie_id")
-    repeated = (movies.groupBy("title").agg(F.count_distinct("movie_id").alias("n_ids"))
-                .where(F.col("n_ids") >= 2))
-    ids = (movies.join(repeated.select("title"), "title", "left_semi")
-           .groupBy("title").agg(F.array_sort(F.collect_set("movie_id")).alias("movie_ids")))
-    return repeated.join(ids, "title").select("title", "n_ids", "movie_ids")
+    per_title = movies.groupBy("title").agg(F.array_sort(F.collect_set("movie_id")).alias("movie_ids"))
+    return (per_title.withColumn("n_ids", F.size("movie_ids").cast("bigint"))
+            .where(F.col("n_ids") >= 2).select("title", "n_ids", "movie_ids"))
 
 
 def movie_rating_stats(spark: SparkSession, base_dir: str) -> DataFrame:

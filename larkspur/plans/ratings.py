@@ -104,22 +104,21 @@ def user_activity(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def _with_titles(spark: SparkSession, base_dir: str, top: DataFrame) -> DataFrame:
-    """Attach titles to a short ranked list: a broadcast semi-join picks the few titles first."""
+def _with_titles(spark: SparkSession, base_dir: str, per_movie: DataFrame) -> DataFrame:
+    """Attach titles to per-film rows: a join of two film-sized tables, done before any top-k
+    so the rating aggregation runs once."""
     movies = read_table(spark, base_dir, "movies").select("movie_id", "title")
-    titles = movies.join(F.broadcast(top.select("movie_id")), "movie_id", "left_semi")
-    return top.join(titles, "movie_id", "left")
+    return per_movie.join(movies, "movie_id", "left")
 
 
 def most_rated_movies(spark: SparkSession, base_dir: str, k: int = 20) -> DataFrame:
     """The ``k`` films with most clean ratings, ties to the smaller id, with titles."""
     counts = (clean_ratings(read_ratings(spark, base_dir))
               .groupBy("movie_id").agg(F.count(F.lit(1)).alias("n_ratings")))
-    top = counts.orderBy(F.desc("n_ratings"), "movie_id").limit(k)
-    ranked = top.withColumn(
-        "rank", F.row_number().over(Window.orderBy(F.desc("n_ratings"), "movie_id")))
-    return (_with_titles(spark, base_dir, ranked)
-            .select("rank", "movie_id", "title", "n_ratings"))
+    order = [F.desc("n_ratings"), F.asc("movie_id")]
+    top = _with_titles(spark, base_dir, counts).orderBy(*order).limit(k)
+    return top.select(F.row_number().over(Window.orderBy(*order)).alias("rank"),
+                      "movie_id", "title", "n_ratings")
 
 
 def exact_mean_key(total: str, count: str) -> F.Column:
@@ -141,11 +140,9 @@ def top_rated_movies(spark: SparkSession, base_dir: str, k: int = 50,
                  .where(F.col("n_raters") >= min_raters)
                  .withColumn("mean_key", exact_mean_key("rating_sum", "n_raters")))
     order = [F.desc("mean_key"), F.desc("n_raters"), F.asc("movie_id")]
-    top = per_movie.orderBy(*order).limit(k)
-    ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(*order)))
-    return (_with_titles(spark, base_dir, ranked)
-            .select("rank", "movie_id", "title", "n_raters",
-                    (F.col("rating_sum") / F.col("n_raters")).alias("mean_rating")))
+    top = _with_titles(spark, base_dir, per_movie).orderBy(*order).limit(k)
+    return top.select(F.row_number().over(Window.orderBy(*order)).alias("rank"), "movie_id", "title",
+                      "n_raters", (F.col("rating_sum") / F.col("n_raters")).alias("mean_rating"))
 
 
 def movie_distinct_raters_approx(spark: SparkSession, base_dir: str,
