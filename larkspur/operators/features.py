@@ -171,3 +171,56 @@ def vector_categories(df: DataFrame, features: str, names: Sequence[str],
         "value",
         (F.row_number().over(order) - 1).cast("int").alias("category"),
     )
+
+
+def index_label(df: DataFrame, col: str, out: str = "label_index"):
+    """Fit a label indexer: most frequent label gets 0.0, ties alphabetical; null or unseen labels
+    are errors when the fitted model is applied."""
+    from pyspark.ml.feature import StringIndexer
+
+    return StringIndexer(inputCol=col, outputCol=out, stringOrderType="frequencyDesc",
+                         handleInvalid="error").fit(df)
+
+
+def assemble_features(df: DataFrame, cols: Sequence[str], out: str = "features") -> DataFrame:
+    """Pack numeric columns into one vector column in list order; a null value is an error."""
+    from pyspark.ml.feature import VectorAssembler
+
+    return VectorAssembler(inputCols=list(cols), outputCol=out, handleInvalid="error").transform(df)
+
+
+def index_vector(df: DataFrame, col: str, out: str = "indexed_features", max_categories: int = 20):
+    """Fit a slot indexer: slots with at most ``max_categories`` values become category indexes
+    (0.0 gets 0, the rest ascending); unseen values are kept in an extra index."""
+    from pyspark.ml.feature import VectorIndexer
+
+    return VectorIndexer(inputCol=col, outputCol=out, maxCategories=max_categories,
+                         handleInvalid="keep").fit(df)
+
+
+def train_test_split(df: DataFrame, train_ratio: float = 0.8, seed: int = 42,
+                     key: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """Unstratified random split.  With ``key`` the split depends only on the key and the seed
+    (stable under repartitioning); without it, Spark's seeded ``randomSplit``."""
+    if key is None:
+        train, test = df.randomSplit([train_ratio, 1 - train_ratio], seed)
+        return train, test
+    is_train = keyed_split_is_train(F.col(key), train_ratio, seed)
+    return df.where(is_train), df.where(~is_train)
+
+
+def fit_pipeline(df: DataFrame, stages):
+    """Fit stages in order and return one reusable model."""
+    from pyspark.ml import Pipeline
+
+    return Pipeline(stages=list(stages)).fit(df)
+
+
+def label_dictionary(df: DataFrame, col: str, out: str = "id") -> DataFrame:
+    """Each distinct non-null value of ``col`` with an id 0..n-1 in code-point order.
+
+    Distinct values are numbered with ``number_rows``, so no task holds them all.
+    """
+    values = df.select(col).where(F.col(col).isNotNull()).distinct()
+    numbered, _ = number_rows(values, [col], name="__n")
+    return numbered.select(col, (F.col("__n") - 1).cast("int").alias(out))

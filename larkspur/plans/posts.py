@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from larkspur.functions.text import STOP_WORDS, clean_and_split, is_blank, label_from_path, tokenize
 from larkspur.operators.embeddings import embed_documents, similar_words, train_word2vec
-from larkspur.operators.numbering import number_rows
+from larkspur.operators.features import label_dictionary
 from larkspur.sources.tables import read_table
 
 SEARCH_WORD = "philosophers"
@@ -35,9 +35,8 @@ def post_class_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def post_class_ids(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct classes numbered 0..n-1 in code-point order."""
-    classes = read_posts(spark, base_dir).select(label_from_path(F.col("path")).alias("class")).distinct()
-    numbered, _ = number_rows(classes, ["class"], name="__n")
-    return numbered.select("class", (F.col("__n") - 1).cast("int").alias("class_id"))
+    classes = read_posts(spark, base_dir).select(label_from_path(F.col("path")).alias("class"))
+    return label_dictionary(classes, "class", "class_id")
 
 
 def post_tokens(spark: SparkSession, base_dir: str) -> DataFrame:

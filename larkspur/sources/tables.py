@@ -18,3 +18,8 @@ def query_view(df: DataFrame, name: str, sql: str) -> DataFrame:
     """Register ``df`` as the temporary view ``name`` and run ``sql`` over it; views can stack."""
     df.createOrReplaceTempView(name)
     return df.sparkSession.sql(sql)
+
+
+def table_from_rows(spark: SparkSession, rows, schema: str) -> DataFrame:
+    """Literal rows (arrays and maps included) as a table with a declared schema."""
+    return spark.createDataFrame(rows, schema)

@@ -121,3 +121,33 @@ def test_daily_wide_rejects_too_many_days(spark):
     long = spark.createDataFrame([("p", i, 1) for i in range(5)], "product string, day int, amount int")
     with pytest.raises(ValueError):
         D.daily_wide(long, "product", "day", "amount", max_days=3)
+
+
+def test_ml_helpers(spark):
+    from pyspark.ml.classification import LogisticRegression
+    from pyspark.ml.evaluation import RegressionEvaluator
+
+    from larkspur.operators.features import (
+        assemble_features, fit_pipeline, index_label, index_vector, label_dictionary, train_test_split,
+    )
+    from larkspur.operators.metrics import regression_metrics
+    from larkspur.sources.tables import table_from_rows
+
+    rows = table_from_rows(spark, [(i, float(i % 3), float(i % 7), float(i % 2)) for i in range(200)],
+                           "id long, a double, b double, label double")
+    model = index_label(rows.withColumn("s", F.col("label").cast("string")), "s")
+    assert model.labels == ["0.0", "1.0"]  # 100 each: ties go alphabetical
+    vec = assemble_features(rows, ["a", "b"])
+    slots = index_vector(vec, "features", max_categories=5)
+    assert set(slots.categoryMaps) == {0}  # a has 3 values, b has 7
+    train, test = train_test_split(rows, key="id")
+    assert train.count() + test.count() == 200 and train.join(test, "id").count() == 0
+    a, b = train_test_split(rows.repartition(5), key="id")
+    assert {r.id for r in a.collect()} == {r.id for r in train.collect()}
+    fitted = fit_pipeline(vec, [LogisticRegression(maxIter=5)])
+    scored = fitted.transform(vec)
+    got = regression_metrics(scored).first()
+    want = RegressionEvaluator(metricName="rmse").evaluate(scored)
+    assert abs(got.rmse - want) < 1e-9
+    ids = label_dictionary(table_from_rows(spark, [("b",), ("a",), (None,), ("b",)], "c string"), "c")
+    assert sorted((r.c, r.id) for r in ids.collect()) == [("a", 0), ("b", 1)]
