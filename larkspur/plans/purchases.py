@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from larkspur.session import scratch_dir
 from larkspur.sources.purchase_log import parse_purchase_log, purchases_only, quarantined_lines
 from larkspur.sources.tables import read_table
 
@@ -45,10 +46,14 @@ def summarize_purchases(purchases: DataFrame) -> DataFrame:
 
 def purchase_summary(spark: SparkSession, base_dir: str,
                      quarantine_path: str | None = None) -> DataFrame:
-    """Summarise the purchase log in one row; optionally write quarantined lines with a reason."""
+    """Summarise the purchase log in one row, writing the quarantined lines with their reason.
+
+    The quarantine goes to ``quarantine_path``, or a fresh folder under the session's
+    checkpoint folder.
+    """
     parsed = read_purchase_log(spark, base_dir)
-    if quarantine_path is not None:
-        quarantined_lines(parsed).write.mode("overwrite").parquet(quarantine_path)
+    quarantine_path = quarantine_path or scratch_dir(spark, "purchase-quarantine")
+    quarantined_lines(parsed).write.mode("overwrite").parquet(quarantine_path)
     return summarize_purchases(purchases_only(parsed))
 
 

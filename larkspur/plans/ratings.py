@@ -58,16 +58,17 @@ def rating_ingest_clean(spark: SparkSession, base_dir: str, clean_path: str | No
                         quarantine_path: str | None = None) -> DataFrame:
     """Clean ratings table; invalid rows go to a quarantine with a reason.
 
-    With paths given, both tables are written with overwrite semantics, so a rerun replaces
-    them rather than appending, and the written clean table is returned.
+    Both tables are written with overwrite semantics, so a rerun replaces them rather than
+    appending; the written clean table is returned.  Without paths they go to a fresh folder
+    under the session's checkpoint folder.
     """
     ratings = read_ratings(spark, base_dir)
-    clean = clean_ratings(ratings)
-    if quarantine_path is not None:
-        quarantine_ratings(ratings).write.mode("overwrite").parquet(quarantine_path)
-    if clean_path is None:
-        return clean
-    clean.write.mode("overwrite").parquet(clean_path)
+    if clean_path is None or quarantine_path is None:
+        folder = scratch_dir(spark, "rating-ingest")
+        clean_path = clean_path or f"{folder}/clean"
+        quarantine_path = quarantine_path or f"{folder}/quarantine"
+    quarantine_ratings(ratings).write.mode("overwrite").parquet(quarantine_path)
+    clean_ratings(ratings).write.mode("overwrite").parquet(clean_path)
     return spark.read.parquet(clean_path)
 
 
@@ -188,10 +189,11 @@ def holdout_per_user(clean: DataFrame, start: int = 1, stop: int = 10,
 
 def rating_holdout_per_user(spark: SparkSession, base_dir: str, start: int = 1, stop: int = 10,
                             max_test: int = 100_000, out_dir: str | None = None) -> DataFrame:
-    """Per-user hold-out split of clean ratings; optionally writes sorted train and test sets."""
+    """Per-user hold-out split of clean ratings; writes the train and test sets sorted by user and
+    film to ``out_dir`` (a fresh folder under the checkpoint folder when not given)."""
     split = holdout_per_user(clean_ratings(read_ratings(spark, base_dir)), start, stop, max_test)
-    if out_dir is not None:
-        write_sorted_splits(split, "is_test", out_dir, ["user_id", "movie_id"], RATING_COLUMNS)
+    out_dir = out_dir or scratch_dir(spark, "rating-holdout")
+    write_sorted_splits(split, "is_test", out_dir, ["user_id", "movie_id"], RATING_COLUMNS)
     return split
 
 
@@ -204,12 +206,13 @@ def kfold_blocks(clean: DataFrame, k: int = 5) -> DataFrame:
 
 def rating_kfold_blocks(spark: SparkSession, base_dir: str, k: int = 5,
                         out_dir: str | None = None) -> DataFrame:
-    """Five time-ordered folds; optionally writes the five train/test pairs sorted by user and film."""
+    """Five time-ordered folds; writes the five train/test pairs sorted by user and film to
+    ``out_dir`` (a fresh folder under the checkpoint folder when not given)."""
     folds = kfold_blocks(clean_ratings(read_ratings(spark, base_dir)), k)
-    if out_dir is not None:
-        for i in range(1, k + 1):
-            write_sorted_splits(folds.withColumn("is_test", F.col("fold") == i), "is_test",
-                                f"{out_dir}/fold{i}", ["user_id", "movie_id"], RATING_COLUMNS)
+    out_dir = out_dir or scratch_dir(spark, "rating-kfold")
+    for i in range(1, k + 1):
+        write_sorted_splits(folds.withColumn("is_test", F.col("fold") == i), "is_test",
+                            f"{out_dir}/fold{i}", ["user_id", "movie_id"], RATING_COLUMNS)
     return folds
 
 
