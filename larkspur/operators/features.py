@@ -69,12 +69,20 @@ def index_by_frequency(df: DataFrame, cols: Sequence[str], suffix: str = "_encod
     """Add ``<col><suffix>``: the frequency index of each value; null gets k, the count of distinct values.
 
     The index table is joined back on the value; adaptive execution broadcasts it when it
-    turns out small and splits skewed values otherwise.
+    turns out small and splits skewed values otherwise.  Null values, which may be most of a
+    column, get a join key spread by a hash of the row and a null flag that matches nothing,
+    so they are neither gathered in one task nor joined.
     """
     for c in cols:
         ranks, k = frequency_ranks(df, c)
-        lookup = ranks.select(F.col("value").alias(c), F.col("index").alias(c + suffix))
-        df = (df.join(lookup, c, "left")
+        lookup = ranks.select(F.col("value").cast("string").alias("__key"), F.lit(False).alias("__null"),
+                              F.col("index").alias(c + suffix))
+        row_hash = F.xxhash64(*[F.col(x) for x in df.columns])
+        keyed = df.withColumns({
+            "__null": F.col(c).isNull(),
+            "__key": F.coalesce(F.col(c).cast("string"), F.pmod(row_hash, F.lit(1 << 20)).cast("string")),
+        })
+        df = (keyed.join(lookup, ["__key", "__null"], "left").drop("__key", "__null")
               .withColumn(c + suffix, F.coalesce(F.col(c + suffix), F.lit(k)).cast("double")))
     return df
 
