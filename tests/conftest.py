@@ -3,16 +3,16 @@ import tempfile
 
 import pytest
 
-from larkspur.session import build_session
+from larkspur.session import build_session, ensure_checkpoint_dir
 
 
 @pytest.fixture(scope="session")
 def spark():
-    checkpoints = tempfile.mkdtemp(prefix="larkspur-test-checkpoints-")
-    session = build_session(
-        master="local[*]", app_name="larkspur-tests", shuffle_partitions=8,
-        extra={"spark.checkpoint.dir": checkpoints, "spark.driver.memory": "8g"})
+    session = build_session(master="local[*]", app_name="larkspur-tests", shuffle_partitions=8,
+                            extra={"spark.driver.memory": "8g"})
     session.sparkContext.setLogLevel("ERROR")
+    # the session's own checkpoint folder is used; only a session without one gets a local folder
+    ensure_checkpoint_dir(session)
     yield session
     session.stop()
 

@@ -42,13 +42,12 @@ def test_year_rule_cases(spark):
     assert by_sql == got
 
 
-def test_zip_reasons(spark):
+def test_zip_reasons(spark, tmp_out):
     # made-up postal codes for the test
     rows = [(1, "02138"), (2, "12345-6789"), (3, "K2P4X"), (4, None), (5, ""), (6, "1234"), (7, " 02138 ")]
     users = spark.createDataFrame(rows, "user_id long, zip_code string")
-    users.write.mode("overwrite").parquet(spark.conf.get("spark.checkpoint.dir") + "/zip-case/users.parquet")
-    out = {r.user_id: r.reason for r in U.user_zip_validation(
-        spark, spark.conf.get("spark.checkpoint.dir") + "/zip-case").collect()}
+    users.write.mode("overwrite").parquet(tmp_out + "/users.parquet")
+    out = {r.user_id: r.reason for r in U.user_zip_validation(spark, tmp_out).collect()}
     assert out == {2: "plus4", 3: "letters", 4: "missing", 5: "missing", 6: "other"}
 
 

@@ -1,3 +1,5 @@
+import tempfile
+
 import pytest
 
 from larkspur.plans import passengers as PS
@@ -24,7 +26,7 @@ def test_jobs_match_sql(spark, data_root, folder, name, job, sql):
 
 
 def _write(spark, rows, schema, name):
-    base = spark.conf.get("spark.checkpoint.dir") + f"/case-{name}"
+    base = tempfile.mkdtemp(prefix=f"case-{name}-")
     spark.createDataFrame(rows, schema).write.mode("overwrite").parquet(f"{base}/{name}.parquet")
     return base
 
