@@ -19,7 +19,7 @@ from larkspur.operators.ratings import (
     RATING_COLUMNS, clean_ratings, latest_per_pair, quarantine_ratings, upsert_latest, valid_ratings,
 )
 from larkspur.session import scratch_dir
-from larkspur.sources.sinks import write_sorted_splits
+from larkspur.sources.sinks import write_fold_splits, write_sorted_splits
 from larkspur.sources.tables import read_table
 
 # Global time order of ratings, made total by the remaining columns.
@@ -207,12 +207,11 @@ def kfold_blocks(clean: DataFrame, k: int = 5) -> DataFrame:
 def rating_kfold_blocks(spark: SparkSession, base_dir: str, k: int = 5,
                         out_dir: str | None = None) -> DataFrame:
     """Five time-ordered folds; writes the five train/test pairs sorted by user and film to
-    ``out_dir`` (a fresh folder under the checkpoint folder when not given)."""
+    ``out_dir/test/fold=i`` and ``out_dir/train/fold=i`` (a fresh folder under the checkpoint
+    folder when not given)."""
     folds = kfold_blocks(clean_ratings(read_ratings(spark, base_dir)), k)
     out_dir = out_dir or scratch_dir(spark, "rating-kfold")
-    for i in range(1, k + 1):
-        write_sorted_splits(folds.withColumn("is_test", F.col("fold") == i), "is_test",
-                            f"{out_dir}/fold{i}", ["user_id", "movie_id"], RATING_COLUMNS)
+    write_fold_splits(folds, "fold", k, out_dir, ["user_id", "movie_id"], RATING_COLUMNS)
     return folds
 
 

@@ -10,14 +10,30 @@ from pyspark.sql import functions as F
 
 def write_sorted_splits(df: DataFrame, flag: str, out_dir: str, sort_by: Sequence[str],
                         columns: Sequence[str]) -> None:
-    """Write rows with ``flag`` true to ``out_dir/test`` and the rest to ``out_dir/train``.
+    """Write rows with ``flag`` true to ``out_dir/split=test`` and the rest to ``out_dir/split=train``.
 
-    Each set is globally sorted (a range-partitioned sort, so no single task holds a set) and
-    written as Parquet; a rerun overwrites.
+    One range-partitioned sort by (split, keys) writes both sets, each sorted by the keys, so
+    no single task holds a set; a rerun overwrites.
     """
-    for name, cond in (("test", F.col(flag)), ("train", ~F.col(flag))):
-        (df.where(cond).select(*columns).orderBy(*sort_by)
-         .write.mode("overwrite").parquet(f"{out_dir}/{name}"))
+    split = F.when(F.col(flag), F.lit("test")).otherwise(F.lit("train"))
+    (df.select(*columns, split.alias("split")).orderBy("split", *sort_by)
+     .write.mode("overwrite").partitionBy("split").parquet(out_dir))
+
+
+def write_fold_splits(df: DataFrame, fold: str, k: int, out_dir: str, sort_by: Sequence[str],
+                      columns: Sequence[str]) -> None:
+    """Write the k train/test pairs of a fold assignment, each set sorted by ``sort_by``.
+
+    Test set i is fold i, written to ``out_dir/test/fold=i``; train set i is every other fold,
+    written to ``out_dir/train/fold=i``.  Each side is one sort: train rows are repeated once
+    per split they train (k - 1 times), which is exactly the data the train sets hold.
+    """
+    (df.select(*columns, fold).orderBy(fold, *sort_by)
+     .write.mode("overwrite").partitionBy(fold).parquet(f"{out_dir}/test"))
+    others = F.filter(F.sequence(F.lit(1), F.lit(k)), lambda i: i != F.col(fold))
+    train = df.select(*columns, F.explode(others).alias("__split")).withColumnRenamed("__split", fold)
+    (train.orderBy(fold, *sort_by)
+     .write.mode("overwrite").partitionBy(fold).parquet(f"{out_dir}/train"))
 
 
 def write_predictions(df: DataFrame, path: str, columns: Sequence[str] = ("prediction", "label"),

@@ -94,15 +94,22 @@ def test_kfold_sizes_differ_by_at_most_one(spark):
 
 
 def test_holdout_and_kfold_write_sorted_sets(spark, sf0001, tmp_out):
-    R.rating_kfold_blocks(spark, sf0001, out_dir=tmp_out + "/folds")
+    folds = R.rating_kfold_blocks(spark, sf0001, out_dir=tmp_out + "/folds")
+    n = clean_ratings(R.read_ratings(spark, sf0001)).count()
     for i in range(1, 6):
-        test = spark.read.parquet(f"{tmp_out}/folds/fold{i}/test")
-        train = spark.read.parquet(f"{tmp_out}/folds/fold{i}/train")
-        keys = [(r.user_id, r.movie_id) for r in test.collect()]
-        assert keys == sorted(keys)
-        assert test.count() + train.count() == clean_ratings(R.read_ratings(spark, sf0001)).count()
-    R.rating_holdout_per_user(spark, sf0001, out_dir=tmp_out + "/holdout")
-    assert spark.read.parquet(tmp_out + "/holdout/test").where(F.col("rating").isNull()).count() == 0
+        test = spark.read.parquet(f"{tmp_out}/folds/test/fold={i}")
+        train = spark.read.parquet(f"{tmp_out}/folds/train/fold={i}")
+        for part in (test, train):
+            keys = [(r.user_id, r.movie_id) for r in part.collect()]
+            assert keys == sorted(keys)
+        assert test.count() + train.count() == n
+        assert test.count() == folds.where(F.col("fold") == i).count()
+        assert train.join(test, ["user_id", "movie_id", "rating", "rated_at"]).count() == 0
+    split = R.rating_holdout_per_user(spark, sf0001, out_dir=tmp_out + "/holdout")
+    test = spark.read.parquet(tmp_out + "/holdout/split=test")
+    keys = [(r.user_id, r.movie_id) for r in test.collect()]
+    assert keys == sorted(keys) and len(keys) == split.where("is_test").count()
+    assert spark.read.parquet(tmp_out + "/holdout/split=train").count() == split.where("NOT is_test").count()
 
 
 def test_ingest_rerun_replaces(spark, sf0001, tmp_out):
