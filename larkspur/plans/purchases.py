@@ -85,6 +85,13 @@ def purchase_line_validation(spark: SparkSession, base_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("n"), F.count_distinct("line").alias("n_distinct"))
 
 
+def purchase_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Non-empty log lines that are not purchases: each distinct line once, with its reason and
+    how often it occurs, so feed problems can be traced to their source lines."""
+    quarantined = quarantined_lines(read_purchase_log(spark, base_dir))
+    return quarantined.groupBy("line", "reason").agg(F.count(F.lit(1)).alias("n"))
+
+
 # The parse rules in SQL, shared by the statements below.
 PURCHASE_LINES_SQL = r"""
 WITH split_lines AS (
@@ -128,3 +135,9 @@ PURCHASE_LINE_VALIDATION_SQL = PURCHASE_LINES_SQL + """
 SELECT status, count(*) AS n, count(DISTINCT line) AS n_distinct
 FROM status_lines GROUP BY status
 """
+
+PURCHASE_QUARANTINE_SQL = PURCHASE_LINES_SQL + """
+SELECT line, status AS reason, count(*) AS n
+FROM status_lines WHERE status IN ('short', 'bad_price')
+GROUP BY line, status
+"""

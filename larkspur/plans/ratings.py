@@ -72,6 +72,12 @@ def rating_ingest_clean(spark: SparkSession, base_dir: str, clean_path: str | No
     return spark.read.parquet(clean_path)
 
 
+def rating_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Invalid rating rows, once per distinct row, with the reason ('null rating' or
+    'rating out of range'): the companion of the clean ingest."""
+    return quarantine_ratings(read_ratings(spark, base_dir))
+
+
 def rating_latest_per_pair(spark: SparkSession, base_dir: str) -> DataFrame:
     """One current rating per (user, film) with the number of valid events for the pair."""
     return latest_per_pair(valid_ratings(read_ratings(spark, base_dir)), count_events=True)
@@ -365,3 +371,9 @@ FROM numbered n
 LEFT JOIN candidates c
   ON c.user_id = n.user_id AND c.movie_id = n.movie_id AND c.rating = n.rating AND c.rated_at = n.rated_at
 """
+
+RATING_QUARANTINE_SQL = """
+SELECT DISTINCT user_id, movie_id, rating, rated_at,
+       CASE WHEN rating IS NULL THEN 'null rating' ELSE 'rating out of range' END AS reason
+FROM ratings WHERE rating IS NULL OR rating NOT BETWEEN 1 AND 5
+"""

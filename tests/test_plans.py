@@ -9,6 +9,8 @@ JOBS = {
     "purchase_product_counts": purchases.purchase_product_counts,
     "purchase_user_spend": purchases.purchase_user_spend,
     "purchase_line_validation": purchases.purchase_line_validation,
+    "purchase_quarantine": purchases.purchase_quarantine,
+    "rating_quarantine": ratings.rating_quarantine,
     "rating_profile": ratings.rating_profile,
     "rating_ingest_clean": ratings.rating_ingest_clean,
     "rating_latest_per_pair": ratings.rating_latest_per_pair,

@@ -66,3 +66,9 @@ def test_quarantine_written(spark, sf0001, tmp_out):
     P.purchase_summary(spark, sf0001, quarantine_path=path).collect()
     q = spark.read.parquet(path)
     assert q.where(F.col("reason").isin("short", "bad_price")).count() == q.count() > 0
+
+
+def test_quarantine_query_matches_sql(spark, data_root):
+    for folder in ("sf0.01", "odd"):
+        base = f"{data_root}/{folder}"
+        assert_same_rows(P.purchase_quarantine(spark, base), P.PURCHASE_QUARANTINE_SQL, base)

@@ -8,6 +8,7 @@ from tests.oracle import assert_same_rows, duck_rows
 EXACT = [
     ("rating_profile", R.rating_profile, R.RATING_PROFILE_SQL),
     ("rating_ingest_clean", R.rating_ingest_clean, R.RATING_INGEST_CLEAN_SQL),
+    ("rating_quarantine", R.rating_quarantine, R.RATING_QUARANTINE_SQL),
     ("rating_latest_per_pair", R.rating_latest_per_pair, R.RATING_LATEST_PER_PAIR_SQL),
     ("rating_upsert_merge", R.rating_upsert_merge, R.RATING_UPSERT_MERGE_SQL),
     ("user_activity", R.user_activity, R.USER_ACTIVITY_SQL),
