@@ -168,9 +168,9 @@ def vector_categories(df: DataFrame, features: str, names: Sequence[str],
     estimates = cells.groupBy("slot").agg(F.approx_count_distinct("value", 0.05).alias("approx"))
     candidates = [r.slot for r in estimates.where(F.col("approx") <= 2 * max_categories + 10).collect()]
     slots = cells.where(F.col("slot").isin(candidates)).distinct()
-    small = (slots.groupBy("slot").agg(F.count(F.lit(1)).alias("k"))
-             .where(F.col("k") <= max_categories).select("slot"))
-    kept = slots.join(small, "slot", "left_semi")
+    # candidate slots hold a few dozen distinct values at most, so a window per slot is small
+    kept = (slots.withColumn("k", F.count(F.lit(1)).over(Window.partitionBy("slot")))
+            .where(F.col("k") <= max_categories))
     order = Window.partitionBy("slot").orderBy((F.col("value") != 0.0).cast("int"), "value")
     names_map = F.create_map(*[x for i, n in enumerate(names) for x in (F.lit(i), F.lit(n))])
     return kept.select(

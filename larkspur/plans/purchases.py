@@ -22,19 +22,16 @@ def read_purchase_log(spark: SparkSession, base_dir: str) -> DataFrame:
 def summarize_purchases(purchases: DataFrame) -> DataFrame:
     """One row: purchases, unique_users, revenue, top_product, top_count.
 
-    The top product is the one with most purchases, ties going to the smallest text.  Product
-    totals and the distinct-user count are two small aggregates stacked into one row.
+    The top product is the one with most purchases, ties going to the smallest text, taken
+    with a bounded top-1 over the per-product counts.  Totals and distinct users come from
+    one aggregate, the top product from another; the two one-row results are stacked.
     """
-    per_product = purchases.groupBy("product").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("price").alias("revenue"))
-    product_side = per_product.agg(
-        F.sum("n").alias("purchases"),
-        F.sum("revenue").alias("revenue"),
-        F.min_by("product", F.struct(-F.col("n"), F.col("product"))).alias("top_product"),
-        F.max("n").alias("top_count"),
-    )
-    user_side = purchases.agg(F.count_distinct("user").alias("unique_users"))
-    stacked = product_side.unionByName(user_side, allowMissingColumns=True)
+    totals = purchases.agg(F.count(F.lit(1)).alias("purchases"), F.sum("price").alias("revenue"),
+                           F.count_distinct("user").alias("unique_users"))
+    top = (purchases.groupBy("product").agg(F.count(F.lit(1)).alias("n"))
+           .orderBy(F.desc("n"), F.asc("product")).limit(1)
+           .select(F.col("product").alias("top_product"), F.col("n").alias("top_count")))
+    stacked = totals.unionByName(top, allowMissingColumns=True)
     return stacked.agg(
         F.coalesce(F.max("purchases"), F.lit(0)).cast("bigint").alias("purchases"),
         F.coalesce(F.max("unique_users"), F.lit(0)).cast("bigint").alias("unique_users"),
