@@ -107,7 +107,7 @@ RATING_STREAM_DAILY_WINDOWS_SQL = """
 WITH clean AS (
   SELECT DISTINCT user_id, movie_id, rating, rated_at FROM ratings WHERE rating BETWEEN 1 AND 5
 )
-SELECT CAST(to_timestamp(rated_at - rated_at % 86400) AS DATE) AS day, count(*) AS n_ratings,
+SELECT DATE '1970-01-01' + CAST(floor(rated_at / 86400) AS INTEGER) AS day, count(*) AS n_ratings,
        avg(rating) AS mean_rating
 FROM clean GROUP BY 1
 """
