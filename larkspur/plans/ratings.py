@@ -177,20 +177,21 @@ def holdout_per_user(clean: DataFrame, start: int = 1, stop: int = 10,
     """Mark each user's ``start``..``stop``-th ratings in time order as test, at most ``max_test`` overall.
 
     ``pos`` numbers a user's rows by (rated_at, movie_id, rating).  Candidate rows are then
-    taken in global time order and only the first ``max_test`` become test.
+    taken in global time order and only the first ``max_test`` become test: when the cap
+    binds, the ``max_test``-th candidate's time key is found once and every candidate up to
+    it is test, so the rows pass through the numbering only once more.
     """
     numbered, _ = number_rows(clean, USER_ORDER, ["user_id"], name="pos")
     numbered = numbered.withColumn("pos", F.col("pos").cast("int"))
     in_range = F.col("pos").between(start, stop)
-    others = numbered.where(~in_range).withColumn("is_test", F.lit(False))
-    candidates = numbered.where(in_range)
-    n_candidates = candidates.count()
-    if n_candidates <= max_test:
-        chosen = candidates.withColumn("is_test", F.lit(True))
-    else:
-        ranked, _ = number_rows(candidates, TIME_ORDER, name="__cand_rank")
-        chosen = ranked.withColumn("is_test", F.col("__cand_rank") <= max_test).drop("__cand_rank")
-    return others.unionByName(chosen).select(*RATING_COLUMNS, "pos", "is_test")
+    is_test = in_range
+    if numbered.where(in_range).count() > max_test:
+        ranked, _ = number_rows(numbered.where(in_range).select(*TIME_ORDER), TIME_ORDER, name="__rank")
+        last = ranked.where(F.col("__rank") == max_test).select(*TIME_ORDER).first()
+        types = dict(clean.select(*TIME_ORDER).dtypes)
+        bound = F.struct(*[F.lit(last[c]).cast(types[c]).alias(c) for c in TIME_ORDER])
+        is_test = in_range & (F.struct(*TIME_ORDER) <= bound)
+    return numbered.select(*RATING_COLUMNS, "pos", is_test.alias("is_test"))
 
 
 def rating_holdout_per_user(spark: SparkSession, base_dir: str, start: int = 1, stop: int = 10,

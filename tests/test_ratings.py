@@ -121,3 +121,10 @@ def test_ingest_rerun_replaces(spark, sf0001, tmp_out):
     assert {r.reason for r in q.select("reason").distinct().collect()} <= {"null rating", "rating out of range"}
     distinct_in = R.read_ratings(spark, sf0001).distinct().count()
     assert first + q.count() == distinct_in
+
+
+def test_holdout_with_a_binding_cap_matches_sql(spark, sf001):
+    split = R.holdout_per_user(clean_ratings(R.read_ratings(spark, sf001)), 1, 10, max_test=1000)
+    sql = R.RATING_HOLDOUT_PER_USER_SQL.replace("<= 100000", "<= 1000")
+    assert_same_rows(split, sql, sf001)
+    assert split.where("is_test").count() == 1000
