@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larkspur.session import scratch_dir
+from larkspur.sources.sinks import write_version
 from larkspur.sources.purchase_log import parse_purchase_log, purchases_only, quarantined_lines
 from larkspur.sources.tables import read_table
 
@@ -45,12 +46,12 @@ def purchase_summary(spark: SparkSession, base_dir: str,
                      quarantine_path: str | None = None) -> DataFrame:
     """Summarise the purchase log in one row, writing the quarantined lines with their reason.
 
-    The quarantine goes to ``quarantine_path``, or a fresh folder under the session's
-    checkpoint folder.
+    The quarantine is written as a new version under ``quarantine_path`` (see
+    ``write_version``), or to a fresh folder under the session's checkpoint folder.
     """
     parsed = read_purchase_log(spark, base_dir)
     quarantine_path = quarantine_path or scratch_dir(spark, "purchase-quarantine")
-    quarantined_lines(parsed).write.mode("overwrite").parquet(quarantine_path)
+    write_version(quarantined_lines(parsed), quarantine_path)
     return summarize_purchases(purchases_only(parsed))
 
 

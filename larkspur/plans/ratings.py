@@ -19,7 +19,7 @@ from larkspur.operators.ratings import (
     RATING_COLUMNS, clean_ratings, latest_per_pair, quarantine_ratings, upsert_latest, valid_ratings,
 )
 from larkspur.session import scratch_dir
-from larkspur.sources.sinks import write_fold_splits, write_sorted_splits
+from larkspur.sources.sinks import new_version_path, write_fold_splits, write_sorted_splits, write_version
 from larkspur.sources.tables import read_table
 
 # Global time order of ratings, made total by the remaining columns.
@@ -58,8 +58,9 @@ def rating_ingest_clean(spark: SparkSession, base_dir: str, clean_path: str | No
                         quarantine_path: str | None = None) -> DataFrame:
     """Clean ratings table; invalid rows go to a quarantine with a reason.
 
-    Both tables are written with overwrite semantics, so a rerun replaces them rather than
-    appending; the written clean table is returned.  Without paths they go to a fresh folder
+    Each run writes both tables as new versions under ``clean_path`` and ``quarantine_path``
+    (see ``write_version``), so a rerun replaces the current tables rather than appending to
+    them, and the written clean table is returned.  Without paths they go to a fresh folder
     under the session's checkpoint folder.
     """
     ratings = read_ratings(spark, base_dir)
@@ -67,9 +68,8 @@ def rating_ingest_clean(spark: SparkSession, base_dir: str, clean_path: str | No
         folder = scratch_dir(spark, "rating-ingest")
         clean_path = clean_path or f"{folder}/clean"
         quarantine_path = quarantine_path or f"{folder}/quarantine"
-    quarantine_ratings(ratings).write.mode("overwrite").parquet(quarantine_path)
-    clean_ratings(ratings).write.mode("overwrite").parquet(clean_path)
-    return spark.read.parquet(clean_path)
+    write_version(quarantine_ratings(ratings), quarantine_path)
+    return spark.read.parquet(write_version(clean_ratings(ratings), clean_path))
 
 
 def rating_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -87,15 +87,15 @@ def rating_upsert_merge(spark: SparkSession, base_dir: str, table_dir: str | Non
                         cutoff: int = UPSERT_CUTOFF) -> DataFrame:
     """Store a base of current ratings before ``cutoff``, then upsert the later rows into it.
 
-    The base is written to ``table_dir/base`` and the merged table to ``table_dir/merged``
-    (a fresh folder under the session's checkpoint folder when none is given).
+    The base is the first version of the table under ``table_dir`` and the merged table the
+    next one (``latest_version`` gives the current table); a fresh folder under the session's
+    checkpoint folder is used when none is given.
     """
     valid = valid_ratings(read_ratings(spark, base_dir))
     table_dir = table_dir or scratch_dir(spark, "current-ratings")
-    base_path, merged_path = f"{table_dir}/base", f"{table_dir}/merged"
-    latest_per_pair(valid.where(F.col("rated_at") < cutoff)).write.mode("overwrite").parquet(base_path)
+    base_path = write_version(latest_per_pair(valid.where(F.col("rated_at") < cutoff)), table_dir)
     batch = valid.where(F.col("rated_at") >= cutoff)
-    upsert_latest(spark.read.parquet(base_path), batch).write.mode("overwrite").parquet(merged_path)
+    merged_path = write_version(upsert_latest(spark.read.parquet(base_path), batch), table_dir)
     return spark.read.parquet(merged_path)
 
 
@@ -197,10 +197,11 @@ def holdout_per_user(clean: DataFrame, start: int = 1, stop: int = 10,
 def rating_holdout_per_user(spark: SparkSession, base_dir: str, start: int = 1, stop: int = 10,
                             max_test: int = 100_000, out_dir: str | None = None) -> DataFrame:
     """Per-user hold-out split of clean ratings; writes the train and test sets sorted by user and
-    film to ``out_dir`` (a fresh folder under the checkpoint folder when not given)."""
+    film to a new version folder under ``out_dir`` (a fresh folder under the checkpoint folder
+    when not given)."""
     split = holdout_per_user(clean_ratings(read_ratings(spark, base_dir)), start, stop, max_test)
-    out_dir = out_dir or scratch_dir(spark, "rating-holdout")
-    write_sorted_splits(split, "is_test", out_dir, ["user_id", "movie_id"], RATING_COLUMNS)
+    target = new_version_path(out_dir) if out_dir else scratch_dir(spark, "rating-holdout")
+    write_sorted_splits(split, "is_test", target, ["user_id", "movie_id"], RATING_COLUMNS)
     return split
 
 
@@ -214,11 +215,11 @@ def kfold_blocks(clean: DataFrame, k: int = 5) -> DataFrame:
 def rating_kfold_blocks(spark: SparkSession, base_dir: str, k: int = 5,
                         out_dir: str | None = None) -> DataFrame:
     """Five time-ordered folds; writes the five train/test pairs sorted by user and film to
-    ``out_dir/test/fold=i`` and ``out_dir/train/fold=i`` (a fresh folder under the checkpoint
-    folder when not given)."""
+    ``<version>/side=test/fold=i`` and ``<version>/side=train/fold=i``, a new version folder
+    under ``out_dir`` (a fresh folder under the checkpoint folder when not given)."""
     folds = kfold_blocks(clean_ratings(read_ratings(spark, base_dir)), k)
-    out_dir = out_dir or scratch_dir(spark, "rating-kfold")
-    write_fold_splits(folds, "fold", k, out_dir, ["user_id", "movie_id"], RATING_COLUMNS)
+    target = new_version_path(out_dir) if out_dir else scratch_dir(spark, "rating-kfold")
+    write_fold_splits(folds, "fold", k, target, ["user_id", "movie_id"], RATING_COLUMNS)
     return folds
 
 

@@ -36,8 +36,12 @@ def stream_parquet(spark: SparkSession, path: str, max_files_per_trigger: int |
 
 
 def write_batch(df: DataFrame, out_dir: str, batch_id: int) -> None:
-    """Write one micro-batch's rows under ``batch_id=<n>``; a replay overwrites the same folder."""
-    df.write.mode("overwrite").parquet(f"{out_dir}/{BATCH_COLUMN}={batch_id}")
+    """Append one micro-batch's rows to a change log, tagged with the batch id.
+
+    A replayed batch appends identical rows under the same id; ``current_view`` treats them
+    as one.
+    """
+    df.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long")).write.mode("append").parquet(out_dir)
 
 
 def run_until_drained(stream: DataFrame, checkpoint: str,
@@ -48,6 +52,21 @@ def run_until_drained(stream: DataFrame, checkpoint: str,
     query.awaitTermination()
 
 
+def append_until_drained(stream: DataFrame, out_dir: str, checkpoint: str,
+                         partition_by: Sequence[str] = ()) -> None:
+    """Append a stream to Parquet with Spark's exactly-once file sink, until drained.
+
+    Read ``out_dir`` itself (not a subfolder) so the sink's commit log decides which files
+    belong to the table.
+    """
+    writer = (stream.writeStream.format("parquet").outputMode("append")
+              .option("path", out_dir).option("checkpointLocation", checkpoint)
+              .trigger(availableNow=True))
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.start().awaitTermination()
+
+
 def current_view(spark: SparkSession, change_dir: str, keys: Sequence[str]) -> DataFrame:
     """The newest row per key across a change log written by ``write_batch``."""
     changes = spark.read.parquet(change_dir)

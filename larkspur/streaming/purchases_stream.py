@@ -9,7 +9,7 @@ from larkspur.plans.purchases import PURCHASE_LINES_SQL
 from larkspur.sources.purchase_log import parse_purchase_log, purchases_only, quarantined_lines
 from larkspur.sources.tables import table_path
 from larkspur.streaming.common import (
-    current_view, default_folders, run_until_drained, stream_parquet, write_batch,
+    append_until_drained, current_view, default_folders, run_until_drained, stream_parquet, write_batch,
 )
 
 
@@ -20,14 +20,14 @@ def purchase_summary_stream(spark: SparkSession, source: str, out_dir: str | Non
 
     Two queries share the source: a stateful aggregate written as a change log to
     ``out_dir/summary`` and a stateless one appending quarantined lines to
-    ``out_dir/quarantine``.  Repeated lines count each time.  Returns the current summary.
+    ``out_dir/quarantine`` through the exactly-once file sink.  Repeated lines count each
+    time.  Returns the current summary.
     """
     out_dir, checkpoint = default_folders(spark, "purchase-stream", out_dir, checkpoint)
     parsed = parse_purchase_log(stream_parquet(spark, source, max_files_per_trigger))
     summary = (purchases_only(parsed).groupBy("product")
                .agg(F.count(F.lit(1)).alias("n_purchases"), F.sum("price").alias("revenue")))
-    run_until_drained(quarantined_lines(parsed), f"{checkpoint}/quarantine",
-                      lambda df, b: write_batch(df, f"{out_dir}/quarantine", b))
+    append_until_drained(quarantined_lines(parsed), f"{out_dir}/quarantine", f"{checkpoint}/quarantine")
     run_until_drained(summary, f"{checkpoint}/summary",
                       lambda df, b: write_batch(df, f"{out_dir}/summary", b), mode="update")
     current = current_view(spark, f"{out_dir}/summary", ["product"])

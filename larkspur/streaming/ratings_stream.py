@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from larkspur.operators.ratings import NULL_RATING, OUT_OF_RANGE, RATING_COLUMNS, is_valid_rating
 from larkspur.sources.tables import table_path
 from larkspur.streaming.common import (
-    current_view, default_folders, run_until_drained, stream_parquet, write_batch,
+    append_until_drained, current_view, default_folders, run_until_drained, stream_parquet, write_batch,
 )
 
 ALLOWED_LATENESS = "20 days"
@@ -31,7 +31,8 @@ def deduplicated_ratings(stream: DataFrame, lateness: str = ALLOWED_LATENESS) ->
 
 def ingest_rating_stream(spark: SparkSession, source: str, out_dir: str | None = None,
                          checkpoint: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Append valid ratings to ``out_dir/clean`` and invalid ones, with a reason, to ``out_dir/quarantine``.
+    """Append valid ratings (``kind=clean``) and invalid ones with a reason (``kind=quarantine``)
+    to ``out_dir`` through the exactly-once file sink.
 
     Restarting from the same checkpoint continues where the last run stopped; the clean table
     equals the batch clean ingest of everything that arrived.  Returns the clean table.
@@ -40,14 +41,19 @@ def ingest_rating_stream(spark: SparkSession, source: str, out_dir: str | None =
     rows = deduplicated_ratings(stream_parquet(spark, source, max_files_per_trigger))
     valid = F.coalesce(is_valid_rating(), F.lit(False))
     reason = F.when(F.col("rating").isNull(), F.lit(NULL_RATING)).otherwise(F.lit(OUT_OF_RANGE))
+    tagged = rows.drop("event_time").select(
+        *RATING_COLUMNS, F.when(valid, F.lit(None).cast("string")).otherwise(reason).alias("reason"),
+        F.when(valid, F.lit(CLEAN)).otherwise(F.lit(QUARANTINE)).alias("kind"))
+    append_until_drained(tagged, out_dir, checkpoint, partition_by=["kind"])
+    return ingested_table(spark, out_dir, CLEAN).select(*RATING_COLUMNS)
 
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.drop("event_time")
-        write_batch(batch.where(valid), f"{out_dir}/clean", batch_id)
-        write_batch(batch.where(~valid).withColumn("reason", reason), f"{out_dir}/quarantine", batch_id)
 
-    run_until_drained(rows, checkpoint, on_batch)
-    return spark.read.parquet(f"{out_dir}/clean").select(*RATING_COLUMNS)
+CLEAN, QUARANTINE = "clean", "quarantine"
+
+
+def ingested_table(spark: SparkSession, out_dir: str, kind: str) -> DataFrame:
+    """The clean or the quarantine part of the ingested stream (read through the sink's log)."""
+    return spark.read.parquet(out_dir).where(F.col("kind") == kind).drop("kind")
 
 
 def movie_counts_stream(spark: SparkSession, source: str, out_dir: str | None = None,

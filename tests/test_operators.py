@@ -151,3 +151,14 @@ def test_ml_helpers(spark):
     assert abs(got.rmse - want) < 1e-9
     ids = label_dictionary(table_from_rows(spark, [("b",), ("a",), (None,), ("b",)], "c string"), "c")
     assert sorted((r.c, r.id) for r in ids.collect()) == [("a", 0), ("b", 1)]
+
+
+def test_versions_are_added_never_removed(spark, tmp_out):
+    import os
+
+    from larkspur.sources.sinks import latest_version, write_version
+    assert latest_version(spark, tmp_out + "/t") is None
+    a = write_version(spark.createDataFrame([(1,)], "x int"), tmp_out + "/t")
+    b = write_version(spark.createDataFrame([(2,)], "x int"), tmp_out + "/t")
+    assert latest_version(spark, tmp_out + "/t").endswith(os.path.basename(b))
+    assert os.path.exists(a.replace("file:", "")) and [r.x for r in spark.read.parquet(b).collect()] == [2]

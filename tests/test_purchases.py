@@ -63,8 +63,9 @@ def test_revenue_is_exact_to_the_cent(spark):
 
 def test_quarantine_written(spark, sf0001, tmp_out):
     path = tmp_out + "/quarantine"
+    from larkspur.sources.sinks import latest_version
     P.purchase_summary(spark, sf0001, quarantine_path=path).collect()
-    q = spark.read.parquet(path)
+    q = spark.read.parquet(latest_version(spark, path))
     assert q.where(F.col("reason").isin("short", "bad_price")).count() == q.count() > 0
 
 

@@ -95,11 +95,13 @@ def test_kfold_sizes_differ_by_at_most_one(spark):
 
 
 def test_holdout_and_kfold_write_sorted_sets(spark, sf0001, tmp_out):
+    from larkspur.sources.sinks import latest_version
     folds = R.rating_kfold_blocks(spark, sf0001, out_dir=tmp_out + "/folds")
+    written = latest_version(spark, tmp_out + "/folds") or ""
     n = clean_ratings(R.read_ratings(spark, sf0001)).count()
     for i in range(1, 6):
-        test = spark.read.parquet(f"{tmp_out}/folds/test/fold={i}")
-        train = spark.read.parquet(f"{tmp_out}/folds/train/fold={i}")
+        test = spark.read.parquet(f"{written}/side=test/fold={i}")
+        train = spark.read.parquet(f"{written}/side=train/fold={i}")
         for part in (test, train):
             keys = [(r.user_id, r.movie_id) for r in part.collect()]
             assert keys == sorted(keys)
@@ -107,17 +109,25 @@ def test_holdout_and_kfold_write_sorted_sets(spark, sf0001, tmp_out):
         assert test.count() == folds.where(F.col("fold") == i).count()
         assert train.join(test, ["user_id", "movie_id", "rating", "rated_at"]).count() == 0
     split = R.rating_holdout_per_user(spark, sf0001, out_dir=tmp_out + "/holdout")
-    test = spark.read.parquet(tmp_out + "/holdout/split=test")
+    written = latest_version(spark, tmp_out + "/holdout")
+    test = spark.read.parquet(written + "/split=test")
     keys = [(r.user_id, r.movie_id) for r in test.collect()]
     assert keys == sorted(keys) and len(keys) == split.where("is_test").count()
-    assert spark.read.parquet(tmp_out + "/holdout/split=train").count() == split.where("NOT is_test").count()
+    assert spark.read.parquet(written + "/split=train").count() == split.where("NOT is_test").count()
 
 
 def test_ingest_rerun_replaces(spark, sf0001, tmp_out):
+    import os
+    from larkspur.sources.sinks import latest_version
     first = R.rating_ingest_clean(spark, sf0001, tmp_out + "/clean", tmp_out + "/quarantine").count()
+    versions = sorted(os.listdir(tmp_out + "/clean"))
     second = R.rating_ingest_clean(spark, sf0001, tmp_out + "/clean", tmp_out + "/quarantine").count()
     assert first == second
-    q = spark.read.parquet(tmp_out + "/quarantine")
+    # the rerun adds a newer version and keeps the earlier one; the current table has one copy
+    assert set(versions) < set(os.listdir(tmp_out + "/clean"))
+    current = spark.read.parquet(latest_version(spark, tmp_out + "/clean"))
+    assert current.count() == first == current.distinct().count()
+    q = spark.read.parquet(latest_version(spark, tmp_out + "/quarantine"))
     assert {r.reason for r in q.select("reason").distinct().collect()} <= {"null rating", "rating out of range"}
     distinct_in = R.read_ratings(spark, sf0001).distinct().count()
     assert first + q.count() == distinct_in

@@ -46,8 +46,9 @@ def test_rating_streams_survive_restarts_in_many_batches(spark, sf001, tmp_out):
     assert_same_rows(clean, RS.RATING_STREAM_INGEST_SQL, sf001)
     assert_same_rows(counts, RS.RATING_STREAM_MOVIE_COUNTS_SQL, sf001)
     assert_same_rows(days, RS.RATING_STREAM_DAILY_WINDOWS_SQL, sf001)
-    quarantine = spark.read.parquet(out + "/ingest/quarantine")
+    quarantine = RS.ingested_table(spark, out + "/ingest", RS.QUARANTINE)
     assert {r.reason for r in quarantine.select("reason").distinct().collect()} == {"null rating", "rating out of range"}
+    assert quarantine.count() == quarantine.distinct().count()
     # a run with nothing new changes nothing
     again = RS.ingest_rating_stream(spark, land, out + "/ingest", cp + "/ingest")
     assert sorted(rows_of(again)) == sorted(rows_of(clean))
@@ -63,3 +64,14 @@ def test_purchase_stream_restart(spark, sf001, tmp_out):
     assert_same_rows(out, PURCHASE_STREAM_SQL, sf001)
     quarantine = spark.read.parquet(tmp_out + "/out/quarantine")
     assert quarantine.count() > 0 and set(quarantine.columns) >= {"line", "reason"}
+
+
+def test_replayed_batch_does_not_double_count(spark, tmp_out):
+    from larkspur.streaming.common import current_view, write_batch
+    first = spark.createDataFrame([(1, 2, 7), (2, 1, 3)], "movie_id long, n_ratings long, rating_sum long")
+    write_batch(first, tmp_out + "/log", 0)
+    second = spark.createDataFrame([(1, 3, 11)], "movie_id long, n_ratings long, rating_sum long")
+    write_batch(second, tmp_out + "/log", 1)
+    write_batch(second, tmp_out + "/log", 1)  # the same batch replayed after a failure
+    got = {tuple(r) for r in current_view(spark, tmp_out + "/log", ["movie_id"]).collect()}
+    assert got == {(1, 3, 11), (2, 1, 3)}
