@@ -144,3 +144,10 @@ def test_boosted_probability_and_prediction_agree(spark, sf001):
 def test_unknown_algorithm_is_an_error(spark, sf001):
     with pytest.raises(ValueError):
         K.classify(spark, sf001, "svm")
+
+
+@pytest.mark.parametrize("algorithm", ["lr", "xgb", "xgb-buk"])
+def test_tuned_and_boosted_learners_beat_majority(spark, data_root, algorithm):
+    out = K.classify(spark, data_root + "/sf0.1", algorithm).output
+    acc, majority, n = _quality(out)
+    assert n >= 500 and acc >= majority + 0.05
