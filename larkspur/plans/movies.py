@@ -119,6 +119,27 @@ def release_year_rating_stats(spark: SparkSession, base_dir: str) -> DataFrame:
                 (F.sum("s") / F.sum("n")).alias("mean_rating")))
 
 
+# A title ending in a four-digit year in parentheses, e.g. "Heat (1995)".
+TITLE_YEAR = r"\((\d{4})\)\s*$"
+
+
+def movie_title_years(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Films whose title year disagrees with the release-year rule, to flag catalogue errors.
+
+    Only titles ending in "(YYYY)" are checked.  reason is 'no usable date' when the
+    release date gives the 1900 sentinel, else 'mismatch'.
+    """
+    movies = read_table(spark, base_dir, "movies").select("movie_id", "title", "release_date")
+    title_year = F.regexp_extract(F.col("title"), TITLE_YEAR, 1)
+    checked = movies.select(
+        "movie_id", "title", "release_date",
+        F.when(title_year != "", title_year.cast("int")).alias("title_year"),
+        extract_year(F.col("release_date")).alias("release_year"))
+    flagged = checked.where(F.col("title_year").isNotNull() & (F.col("title_year") != F.col("release_year")))
+    reason = F.when(F.col("release_year") == YEAR_SENTINEL, F.lit("no usable date")).otherwise(F.lit("mismatch"))
+    return flagged.withColumn("reason", reason)
+
+
 YEAR_RULE_SQL = ("CASE WHEN regexp_full_match(right({c}, 4), '[+-]?[0-9]+') "
                  "THEN CAST(right({c}, 4) AS INTEGER) ELSE 1900 END")
 
@@ -184,3 +205,15 @@ SELECT {YEAR_RULE_SQL.format(c='m.release_date')} AS year, count(*) AS n_movies,
 FROM per_film p JOIN movies m ON m.movie_id = p.movie_id
 GROUP BY 1
 """
+
+MOVIE_TITLE_YEARS_SQL = f"""
+WITH checked AS (
+  SELECT movie_id, title, release_date,
+         TRY_CAST(regexp_extract(title, '\\((\\d{{4}})\\)\\s*$', 1) AS INTEGER) AS title_year,
+         {YEAR_RULE_SQL.format(c='release_date')} AS release_year
+  FROM movies
+)
+SELECT movie_id, title, release_date, title_year, release_year,
+       CASE WHEN release_year = 1900 THEN 'no usable date' ELSE 'mismatch' END AS reason
+FROM checked WHERE title_year IS NOT NULL AND title_year <> release_year
+"""

@@ -14,6 +14,7 @@ EXACT = [
     ("movie_rating_stats", M.movie_rating_stats, M.MOVIE_RATING_STATS_SQL),
     ("genre_rating_stats", M.genre_rating_stats, M.GENRE_RATING_STATS_SQL),
     ("release_year_rating_stats", M.release_year_rating_stats, M.RELEASE_YEAR_RATING_STATS_SQL),
+    ("movie_title_years", M.movie_title_years, M.MOVIE_TITLE_YEARS_SQL),
     ("user_profile", U.user_profile, U.USER_PROFILE_SQL),
     ("user_zip_validation", U.user_zip_validation, U.USER_ZIP_VALIDATION_SQL),
     ("user_age_bands", U.user_age_bands, U.USER_AGE_BANDS_SQL),
@@ -56,3 +57,13 @@ def test_age_usability(spark):
     df = spark.createDataFrame([(a,) for a in ages], "age string")
     got = [r.a for r in df.select(U.usable_age(F.col("age")).alias("a")).collect()]
     assert got == [34, 34, None, None, None, None, None, None, 120, None, 7]
+
+
+def test_title_years_on_hand_made_rows(spark, tmp_out):
+    # made-up films for the test
+    rows = [(1, "Heat (1995)", "01-Jan-1995"), (2, "Cold (1996)", "01-Jan-1995"), (3, "No Year", "01-Jan-1990"),
+            (4, "Late (2001)", None), (5, "Odd (20011)", "x"), (6, "Pad (1999) ", "01-Jan-2000")]
+    spark.createDataFrame(rows, "movie_id long, title string, release_date string") \
+        .write.parquet(tmp_out + "/movies.parquet")
+    got = {r.movie_id: (r.title_year, r.release_year, r.reason) for r in M.movie_title_years(spark, tmp_out).collect()}
+    assert got == {2: (1996, 1995, "mismatch"), 4: (2001, 1900, "no usable date"), 6: (1999, 2000, "mismatch")}

@@ -27,6 +27,7 @@ JOBS = {
     "valid_year_summary": movies.valid_year_summary,
     "movie_genre_counts": movies.movie_genre_counts,
     "movie_duplicate_titles": movies.movie_duplicate_titles,
+    "movie_title_years": movies.movie_title_years,
     "genre_rating_stats": movies.genre_rating_stats,
     "release_year_rating_stats": movies.release_year_rating_stats,
     "user_profile": users.user_profile,
