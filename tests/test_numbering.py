@@ -58,3 +58,28 @@ def test_numbers_survive_a_union_of_filtered_branches(spark):
     both = numbered.where("rank <= 10").unionByName(numbered.where("rank > 10"))
     want = {(r.id, r["rank"]) for r in df.withColumn("rank", F.row_number().over(Window.orderBy("t", "g", "id"))).collect()}
     assert {(r.id, r["rank"]) for r in both.collect()} == want
+
+
+def test_numbering_property_with_two_group_columns(spark):
+    from hypothesis import HealthCheck, given, settings
+    from hypothesis import strategies as st
+
+    row = st.tuples(st.one_of(st.none(), st.integers(0, 3)), st.sampled_from(["a", "b", None]),
+                    st.integers(0, 20))
+
+    @settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
+    @given(rows=st.lists(row, min_size=0, max_size=60), parts=st.integers(1, 9), batch=st.integers(1, 7))
+    def check(rows, parts, batch):
+        data = [(g1, g2, t, i) for i, (g1, g2, t) in enumerate(rows)]
+        df = spark.createDataFrame(data, "g1 int, g2 string, t int, id long")
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(batch))
+        try:
+            numbered, total = number_rows(df, ["t", "id"], ["g1", "g2"], name="pos", num_partitions=parts)
+            got = {(r.id, r.pos) for r in numbered.collect()}
+        finally:
+            spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+        w = Window.partitionBy("g1", "g2").orderBy("t", "id")
+        want = {(r.id, r.pos) for r in df.withColumn("pos", F.row_number().over(w)).collect()}
+        assert total == len(data) and got == want
+
+    check()
