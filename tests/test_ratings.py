@@ -21,8 +21,10 @@ EXACT = [
 
 
 @pytest.mark.parametrize("name,job,sql", EXACT, ids=[e[0] for e in EXACT])
-def test_rating_jobs_match_sql(spark, sf001, name, job, sql):
-    assert_same_rows(job(spark, sf001), sql, sf001)
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_rating_jobs_match_sql(spark, data_root, folder, name, job, sql):
+    base = f"{data_root}/{folder}"
+    assert_same_rows(job(spark, base), sql, base)
 
 
 def test_distinct_raters_estimate_within_five_percent(spark, sf001):
