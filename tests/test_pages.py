@@ -151,3 +151,24 @@ def test_tuned_and_boosted_learners_beat_majority(spark, data_root, algorithm):
     out = K.classify(spark, data_root + "/sf0.1", algorithm).output
     acc, majority, n = _quality(out)
     assert n >= 500 and acc >= majority + 0.05
+
+
+def test_logistic_predictions_follow_its_coefficients(spark, sf001):
+    import numpy as np
+    from pyspark.ml.evaluation import MulticlassClassificationEvaluator
+
+    from larkspur.operators.classifiers import as_vector, tune_logistic
+    from larkspur.operators.metrics import accuracy
+
+    train, test = K.split_pages(PG.prepared_columns(PG.read_pages(spark, sf001)))
+    trained = tune_logistic(as_vector(K._features_array(train, PG.PAGE_FEATURES)),
+                            grid={"regParam": [0.01], "fitIntercept": [True], "elasticNetParam": [0.0]})
+    lr = trained.model.stages[0]
+    w, b = np.array(lr.coefficients.toArray()), lr.intercept
+    scored = trained.model.transform(as_vector(K._features_array(test, PG.PAGE_FEATURES)))
+    for r in scored.select("features", "prediction").collect():
+        margin = float(np.dot(w, r.features.toArray()) + b)
+        if abs(margin) > 1e-9:
+            assert r.prediction == (1.0 if margin > 0 else 0.0)
+    want = MulticlassClassificationEvaluator(metricName="accuracy").evaluate(scored)
+    assert abs(accuracy(scored) - want) < 1e-12
