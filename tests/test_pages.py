@@ -172,3 +172,15 @@ def test_logistic_predictions_follow_its_coefficients(spark, sf001):
             assert r.prediction == (1.0 if margin > 0 else 0.0)
     want = MulticlassClassificationEvaluator(metricName="accuracy").evaluate(scored)
     assert abs(accuracy(scored) - want) < 1e-12
+
+
+def test_logistic_tuning_ignores_partitioning(spark, sf001):
+    from larkspur.operators.classifiers import as_vector, tune_logistic
+
+    train, _ = K.split_pages(PG.prepared_columns(PG.read_pages(spark, sf001)))
+    rows = as_vector(K._features_array(train, PG.PAGE_FEATURES))
+    grid = {"regParam": [0.1, 0.01], "fitIntercept": [True], "elasticNetParam": [0.0, 0.5]}
+    a = tune_logistic(rows, grid=grid).extras
+    b = tune_logistic(rows.repartition(7), grid=grid).extras
+    assert (a["reg_param"], a["elastic_net"]) == (b["reg_param"], b["elastic_net"])
+    assert all(abs(x - y) < 1e-9 for x, y in zip(a["validation_rmse"], b["validation_rmse"]))
