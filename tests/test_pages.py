@@ -184,3 +184,14 @@ def test_logistic_tuning_ignores_partitioning(spark, sf001):
     b = tune_logistic(rows.repartition(7), grid=grid).extras
     assert (a["reg_param"], a["elastic_net"]) == (b["reg_param"], b["elastic_net"])
     assert all(abs(x - y) < 1e-9 for x, y in zip(a["validation_rmse"], b["validation_rmse"]))
+
+
+
+def test_forest_importance(spark, sf001):
+    rows = K.page_forest_importance(spark, sf001).collect()
+    assert [r.slot for r in rows] == list(range(21)) and [r.feature for r in rows] == PG.PAGE_FEATURES
+    weights = [r.importance for r in rows]
+    assert all(w >= 0 for w in weights) and abs(sum(weights) - 1.0) < 1e-9
+    assert weights[PG.PAGE_FEATURES.index("framebased")] == 0.0  # a constant column never splits
+    again = [r.importance for r in K.page_forest_importance(spark, sf001).collect()]
+    assert again == weights
