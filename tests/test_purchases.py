@@ -73,3 +73,31 @@ def test_quarantine_query_matches_sql(spark, data_root):
     for folder in ("sf0.01", "odd"):
         base = f"{data_root}/{folder}"
         assert_same_rows(P.purchase_quarantine(spark, base), P.PURCHASE_QUARANTINE_SQL, base)
+
+
+def test_line_status_property(spark):
+    import re
+
+    from hypothesis import HealthCheck, given, settings
+    from hypothesis import strategies as st
+
+    def expected(line):
+        fields = line.split(",")  # Python keeps trailing empty pieces, like the log format
+        if line == "":
+            return "empty"
+        if len(fields) < 3:
+            return "short"
+        if not re.fullmatch(r"[+-]?[0-9]+(\.[0-9]+)?", fields[2].strip(" ")):
+            return "bad_price"
+        return "extra_fields" if len(fields) > 3 else "ok"
+
+    # made-up log lines built from the characters that matter to the parser
+    lines = st.lists(st.text(alphabet="ab,\" .-+019", max_size=14), min_size=1, max_size=40)
+
+    @settings(max_examples=6, deadline=None, suppress_health_check=list(HealthCheck))
+    @given(lines)
+    def check(batch):
+        got = {r.line: r.status for r in parse_purchase_log(_log(spark, batch)).collect()}
+        assert got == {x: expected(x) for x in batch}
+
+    check()
