@@ -25,8 +25,10 @@ def _land(table: pa.Table, folder: str, start: int, stop: int, pieces: int):
     ("rating_stream_daily_windows", RS.rating_stream_daily_windows, RS.RATING_STREAM_DAILY_WINDOWS_SQL),
     ("purchase_stream_summary", PST.purchase_stream_summary, PURCHASE_STREAM_SQL),
 ])
-def test_stream_jobs_equal_batch_results(spark, sf001, name, job, sql):
-    assert_same_rows(job(spark, sf001), sql, sf001)
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_stream_jobs_equal_batch_results(spark, data_root, folder, name, job, sql):
+    base = f"{data_root}/{folder}"
+    assert_same_rows(job(spark, base), sql, base)
 
 
 def test_rating_streams_survive_restarts_in_many_batches(spark, sf001, tmp_out):
