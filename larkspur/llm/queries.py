@@ -11,6 +11,7 @@ from larkspur.llm.exact_copies import find_copies
 from larkspur.llm.packing import pack_documents
 from larkspur.llm.personal_data import find_personal_data
 from larkspur.llm.quality import fit_quality, labelled_sample, score_quality
+from larkspur.llm.repeated_passages import remove_repeated_passages
 from larkspur.llm.spans import as_text
 from larkspur.llm.vector_search import search_top_k
 from larkspur.sources.tables import read_table
@@ -76,3 +77,9 @@ def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
     sound = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf")))
     vectors = read_table(spark, base_dir, "embeddings").where(sound).select(F.col("vec_id").alias("id"), scaled.alias("vector"))
     return search_top_k(vectors, F.col("id") % 50 == 0).select("query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
+def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How much of each document remains without passages that earlier documents have."""
+    cleaned = remove_repeated_passages(read_table(spark, base_dir, "documents"))
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
