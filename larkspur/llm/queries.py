@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from larkspur.llm.byte_pairs import decode_ids, default_ranks_path, encode_texts
 from larkspur.llm.credentials import find_secrets
 from larkspur.llm.exact_copies import find_copies
+from larkspur.llm.near_copies import find_near_copies
 from larkspur.llm.packing import pack_documents
 from larkspur.llm.personal_data import find_personal_data
 from larkspur.llm.quality import fit_quality, labelled_sample, score_quality
@@ -83,3 +84,8 @@ def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
     """How much of each document remains without passages that earlier documents have."""
     cleaned = remove_repeated_passages(read_table(spark, base_dir, "documents"))
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def near_copies(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For each document the smallest id among the near-copies that links lead to."""
+    return find_near_copies(read_table(spark, base_dir, "documents"))
