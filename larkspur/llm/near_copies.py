@@ -25,8 +25,10 @@ SHINGLE = 5
 LEAST = 80
 #: Signatures for each set and band, and shingles in a part for the largest sets of a band.  At
 #: the threshold two sets agree on a part with a chance of exp(-0.225 * 4.5) = 0.36 at least,
-#: so all parts differ with a chance below 0.64^56 = 1.4e-11.
-SIGNATURES, PART = 56, 4.5
+#: so all parts differ with a chance below 0.64^40 = 2e-8; a few hundredths above it, below 1e-12.
+SIGNATURES, PART = 40, 4.5
+#: 64-bit words of the sketch of a set.
+SKETCH = 16
 
 
 def shingle_sets(texts: list[str]) -> Iterator[np.ndarray]:
@@ -63,6 +65,15 @@ def signatures(shingles: np.ndarray) -> np.ndarray:
     return np.concatenate(found)
 
 
+def sketch(shingles: np.ndarray) -> np.ndarray:
+    """For each of some cells whether the set has an odd number of shingles in it, as bits.
+
+    Sets differ in at least as many shingles as their sketches differ in bits.
+    """
+    odd = np.bincount((mix(shingles) >> np.uint64(8)).astype(np.int64) % (64 * SKETCH), minlength=64 * SKETCH) % 2
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def _described(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         sets = list(shingle_sets(batch["text"].tolist()))
@@ -70,6 +81,7 @@ def _described(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             "doc_id": batch["doc_id"], "n_shingles": [len(s) for s in sets],
             "low": [int(s.sum(dtype=np.uint64).view(np.int64)) for s in sets],
             "high": [int(mix(s).sum(dtype=np.uint64).view(np.int64)) for s in sets],
+            "sketch": [sketch(s) for s in sets],
             "signatures": [signatures(s).view(np.int64) if len(s) > 3 else np.zeros(0, dtype=np.int64) for s in sets]})
 
 
@@ -78,13 +90,23 @@ def _shingled(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"doc_id": batch["doc_id"], "shingles": [s.view(np.int64) for s in shingle_sets(batch["text"].tolist())]})
 
 
-def fits(a: Column, b: Column) -> Column:
-    """Whether sets of these sizes can be similar enough."""
-    return F.least(a, b) * 100 >= F.greatest(a, b) * LEAST
+def can_link(a: str, b: str) -> Column:
+    """Whether the sizes and sketches of two sets leave room for enough similarity."""
+    size_a, size_b = F.col(f"{a}.size"), F.col(f"{b}.size")
+    apart = sum((F.bit_count(F.col(f"{a}.s{i}").bitwiseXOR(F.col(f"{b}.s{i}"))) for i in range(SKETCH)), F.lit(0))
+    return ((F.least(size_a, size_b) * 100 >= F.greatest(size_a, size_b) * LEAST)
+            & (apart * (100 + LEAST) <= (size_a + size_b) * (100 - LEAST)))
 
 
-def linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs (``a``, ``b``) whose sets are similar enough, by their exact intersection."""
+def linked(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """The pairs (``a``, ``b``) of ids whose texts are similar enough, by the exact intersection of their sets."""
+    spark = pairs.sparkSession
+    pairs_path, sets_path = scratch_dir(spark, "near-pairs"), scratch_dir(spark, "shingle-sets")
+    pairs.write.parquet(pairs_path)
+    pairs = spark.read.parquet(pairs_path)
+    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    texts.join(ids, "doc_id").mapInPandas(_shingled, "doc_id long, shingles array<long>").write.parquet(sets_path)
+    sets = spark.read.parquet(sets_path)
     common = F.size(F.array_intersect("left", "right"))
     return (pairs.join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("right")), "b")
             .join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("left")), "a")
@@ -101,44 +123,44 @@ def find_near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
     spark = docs.sparkSession
     texts = docs.select(F.col(doc_id).alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     path = scratch_dir(spark, "shingle-signatures")
-    texts.mapInPandas(_described, "doc_id long, n_shingles long, low long, high long, signatures array<long>").write.parquet(path)
+    texts.mapInPandas(_described, "doc_id long, n_shingles long, low long, high long, sketch array<long>, "
+                                  "signatures array<long>").write.parquet(path)
     described = spark.read.parquet(path)
 
     # equal sets are one class, and only its smallest id goes on
     same = ["n_shingles", "low", "high"]
-    classes = (described.where("n_shingles > 0").groupBy(same)
-               .agg(F.min("doc_id").alias("class_id"), F.any_value("signatures").alias("signatures")))
-    signed = classes.where("class_id is not null").select(
-        F.col("class_id").alias("doc_id"), F.col("n_shingles").alias("size"), F.explode("signatures").alias("signature"))
+    classes = described.where("n_shingles > 0").groupBy(same).agg(F.min("doc_id").alias("class_id"))
+    firsts = described.join(classes.where("class_id is not null").withColumnRenamed("class_id", "doc_id"), [*same, "doc_id"])
+    signed = firsts.select("doc_id", F.explode("signatures").alias("signature"))
     hubs = signed.groupBy("signature").agg(F.min("doc_id").alias("hub"), F.count("*").alias("n")).where("n > 1").drop("n")
     members_path = scratch_dir(spark, "shared-signatures")
     signed.join(hubs, "signature").write.parquet(members_path)
     members = spark.read.parquet(members_path)
+    profile = firsts.select("doc_id", F.struct(F.col("n_shingles").alias("size"),
+                                               *(F.col("sketch")[i].alias(f"s{i}") for i in range(SKETCH))).alias("profile"))
+    profile_of = lambda name: profile.select(F.col("doc_id").alias(name), F.col("profile").alias(f"{name}_set"))
 
-    candidates = members.select("doc_id").distinct()
-    sets_path = scratch_dir(spark, "shingle-sets")
-    texts.join(candidates, "doc_id").mapInPandas(_shingled, "doc_id long, shingles array<long>").write.parquet(sets_path)
-    sets = spark.read.parquet(sets_path)
-
-    # first each document with the first one of its signatures: this links most groups of copies
-    first = members.where("doc_id > hub").select(F.col("hub").alias("a"), F.col("doc_id").alias("b")).distinct()
+    # first each document with the first ones of its signatures: this links most groups of copies
+    first = (members.where("doc_id > hub").select(F.col("hub").alias("a"), F.col("doc_id").alias("b")).distinct()
+             .join(profile_of("b"), "b").join(profile_of("a"), "a").where(can_link("a_set", "b_set")).select("a", "b"))
     links_path = scratch_dir(spark, "first-links")
-    linked(first, sets).write.parquet(links_path)
+    linked(first, texts).write.parquet(links_path)
     links = spark.read.parquet(links_path)
-    found = connected_components(links)
 
-    # then what shares a signature and is still apart
-    placed = (members.join(found, F.col("doc_id") == F.col("id"), "left")
-              .select("signature", "doc_id", "size", "hub", F.coalesce("component", "doc_id").alias("component")))
-    apart = placed.groupBy("signature").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least < most")
-    placed = placed.join(apart.select("signature"), "signature")
-    other = placed.select("signature", F.col("doc_id").alias("b"), F.col("size").alias("b_size"), F.col("component").alias("b_component"))
-    rest = (placed.withColumnRenamed("doc_id", "a").join(other, "signature")
-            .where((F.col("a") < F.col("b")) & (F.col("a") != F.col("hub")) & (F.col("component") != F.col("b_component"))
-                   & fits(F.col("size"), F.col("b_size"))).select("a", "b").distinct())
-    component = connected_components(links.unionByName(linked(rest, sets)))
-
-    joined = classes.drop("signatures").join(component, F.col("class_id") == F.col("id"), "left").select(
+    # then whatever shares a signature and is still apart; the join itself rules out most pairs
+    found = connected_components(links)
+    placed = members.join(found, F.col("doc_id") == F.col("id"), "left").select(
+        "signature", "doc_id", F.coalesce("component", "doc_id").alias("component"))
+    apart = (placed.groupBy("signature").agg(F.min("component").alias("least"), F.max("component").alias("most"))
+             .where("least < most").select("signature"))
+    placed = placed.join(apart, "signature")
+    side = lambda name: placed.withColumnsRenamed({"doc_id": name, "component": f"{name}_component"}).join(profile_of(name), name)
+    rest = (side("a").join(side("b"), "signature")
+            .where((F.col("a") < F.col("b")) & (F.col("a_component") != F.col("b_component")) & can_link("a_set", "b_set"))
+            .select("a", "b").distinct())
+    component = connected_components(links.unionByName(linked(rest, texts)))
+
+    joined = classes.join(component, F.col("class_id") == F.col("id"), "left").select(
         *same, F.coalesce("component", "class_id").alias("component_id"))
     return described.join(joined, same, "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))

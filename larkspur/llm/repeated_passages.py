@@ -134,6 +134,9 @@ def _kept_texts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             words = found.words
             removed = np.zeros(len(words.hashes) + 1, dtype=np.int64)
             known = own["keys"].map(lambda k: np.zeros(0, dtype=np.int64) if k is None else k)
+            copied = np.flatnonzero(own["copied"].to_numpy()[found.owner])
+            np.add.at(removed, found.at[copied], 1)
+            np.add.at(removed, found.at[copied] + WINDOW, -1)
             if known.map(len).any():
                 owners = np.repeat(np.arange(last - first), known.map(len))
                 repeats = mix(np.concatenate(known.tolist()).view(np.uint64)) + owners.astype(np.uint64)
@@ -164,11 +167,24 @@ def remove_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str
     known = texts.where("doc_id is not null")
     same = Window.partitionBy("slot")
 
-    anchors = known.mapInPandas(_anchor_rows, _ROWS)
+    # a copy of a whole document loses all its windows, so only the first one goes on
+    marked = known.select("doc_id", F.md5("text").alias("whole"))
+    firsts = marked.groupBy("whole").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
+    copies = (marked.join(firsts.where("first_id < last_id"), "whole").where("doc_id > first_id")
+              .select("doc_id", "whole").distinct())
+
+    # all joins with texts are by id, so the texts are shuffled once
+    fresh = known.join(copies, "doc_id", "left_anti")
+    anchors = fresh.mapInPandas(_anchor_rows, _ROWS)
     shared = (anchors.withColumn("n", F.count("*").over(same)).where("seen or more or n > 1")
               .groupBy("doc_id").agg(F.collect_list("key").alias("keys")))
     windows = known.join(shared, "doc_id").mapInPandas(_window_rows, _ROWS)
     repeats = (windows.withColumn("first_id", F.min("doc_id").over(same)).where("seen or first_id < doc_id")
                .groupBy("doc_id").agg(F.collect_list("key").alias("keys")))
-    return (texts.join(repeats, "doc_id", "left")
-            .mapInPandas(_kept_texts, "doc_id long, n_words long, n_removed long, kept string"))
+    found = repeats.join(copies.groupBy("doc_id").agg(F.collect_set("whole").alias("wholes")), "doc_id", "full")
+    judged = known.join(found, "doc_id", "left").select(
+        "doc_id", "text", "keys", F.coalesce(F.array_contains("wholes", F.md5("text")), F.lit(False)).alias("copied"))
+    without_id = texts.where("doc_id is null").select(
+        "doc_id", "text", F.lit(None).cast("array<long>").alias("keys"), F.lit(False).alias("copied"))
+    return judged.unionByName(without_id).mapInPandas(
+        _kept_texts, "doc_id long, n_words long, n_removed long, kept string")
