@@ -163,7 +163,9 @@ def remove_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str
     one space between them.  A null text counts as empty.  Rows with a null id keep all their
     words; rows that repeat an id count as one document.
     """
-    texts = docs.select(F.col(doc_id).alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
+    # without a needless alias, which would keep the joins below from sharing one shuffle of the texts
+    key = F.col(doc_id) if doc_id == "doc_id" else F.col(doc_id).alias("doc_id")
+    texts = docs.select(key, F.coalesce(F.col(text), F.lit("")).alias("text"))
     known = texts.where("doc_id is not null")
     same = Window.partitionBy("slot")
 
