@@ -117,8 +117,8 @@ def find_near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
     """``doc_id, n_shingles, component_id``: the smallest id that links lead to, for each row of ``docs``.
 
     Documents link when their sets of 5-word shingles share at least 80 % of their union.  A
-    text without words links with nothing.  Rows that repeat an id count as one document; a
-    null id takes the component of an equal set, if there is one.
+    text without words links with nothing.  Each row that repeats an id takes the component of
+    its own text; a null id takes that of an equal set, if there is one.
     """
     spark = docs.sparkSession
     texts = docs.select(F.col(doc_id).alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text"))

@@ -61,9 +61,7 @@ def find_personal_data(docs: DataFrame, carry: list[str], text: str = "text", tu
     base = F.concat(*(F.col(k.name) for k in FORMATS))
     marked = marked.withColumn("base", base)
     others = F.filter("token", lambda t: ~overlaps(t, F.col("base")))
-    word_before = lambda s: F.lower(F.regexp_extract(
-        F.substring(F.col("text"), F.greatest(s.start - 2 * CUE_LENGTH, F.lit(0)) + 1,
-                    F.least(s.start, F.lit(2 * CUE_LENGTH))), rf"([^{BLANK}]+)[{BLANK}]*$", 1))
+    word_before = lambda s: F.lower(F.regexp_extract(s.before, rf"([^{BLANK}]+)[{BLANK}]*$", 1))
     placed = F.transform(F.concat("base", others), lambda s: F.struct(
         s.kind.alias("kind"), s.start.alias("start"), s.end.alias("end"), F.lower(s.value).alias("value"),
         word_before(s).alias("cue")))

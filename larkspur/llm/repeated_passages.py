@@ -170,10 +170,11 @@ def remove_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str
     same = Window.partitionBy("slot")
 
     # a copy of a whole document loses all its windows, so only the first one goes on
-    marked = known.select("doc_id", F.md5("text").alias("whole"))
+    marked = (known.groupBy("doc_id").agg(F.min(F.md5("text")).alias("whole"), F.max(F.md5("text")).alias("other"))
+              .where("whole = other").drop("other"))  # an id with several texts goes on with all of them
     firsts = marked.groupBy("whole").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
     copies = (marked.join(firsts.where("first_id < last_id"), "whole").where("doc_id > first_id")
-              .select("doc_id", "whole").distinct())
+              .select("doc_id", "whole"))
 
     # all joins with texts are by id, so the texts are shuffled once
     fresh = known.join(copies, "doc_id", "left_anti")
@@ -183,9 +184,9 @@ def remove_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str
     windows = known.join(shared, "doc_id").mapInPandas(_window_rows, _ROWS)
     repeats = (windows.withColumn("first_id", F.min("doc_id").over(same)).where("seen or first_id < doc_id")
                .groupBy("doc_id").agg(F.collect_list("key").alias("keys")))
-    found = repeats.join(copies.groupBy("doc_id").agg(F.collect_set("whole").alias("wholes")), "doc_id", "full")
+    found = repeats.join(copies, "doc_id", "full")
     judged = known.join(found, "doc_id", "left").select(
-        "doc_id", "text", "keys", F.coalesce(F.array_contains("wholes", F.md5("text")), F.lit(False)).alias("copied"))
+        "doc_id", "text", "keys", F.col("whole").isNotNull().alias("copied"))
     without_id = texts.where("doc_id is null").select(
         "doc_id", "text", F.lit(None).cast("array<long>").alias("keys"), F.lit(False).alias("copied"))
     return judged.unionByName(without_id).mapInPandas(

@@ -8,7 +8,11 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SPAN = "struct<kind:string,start:int,end:int,value:string>"
+SPAN = "struct<kind:string,start:int,end:int,value:string,before:string>"
+#: Characters kept of what stands before a match.
+BEFORE = 80
+#: Matches placed at a time, so that the time taken grows with their number and not its square.
+CHUNK = 256
 
 
 class Kind(NamedTuple):
@@ -20,6 +24,27 @@ class Kind(NamedTuple):
     needs: str | None = None
 
 
+CHUNKS = "matches in chunks"
+
+
+def none_of(kind: str) -> Column:
+    """An empty array of this type."""
+    return F.array().cast(f"array<{kind}>")
+
+
+def _placed(kind: str, parts: Column, at: Column) -> Column:
+    """The spans of some matches, the first of which comes after ``at`` characters and its gap."""
+    return F.aggregate(
+        parts, F.struct(at.alias("at"), none_of(SPAN).alias("spans")),
+        lambda acc, part: F.struct(
+            (acc.at + part.gap + F.length(part.value)).alias("at"),
+            F.array_append(acc.spans, F.struct(
+                F.lit(kind).alias("kind"), (acc.at + part.gap).alias("start"),
+                (acc.at + part.gap + F.length(part.value)).alias("end"), part.value.alias("value"),
+                part.before.alias("before"))).alias("spans")),
+        lambda acc: acc.spans)
+
+
 def add_spans(df: DataFrame, text: str, kinds: list[Kind]) -> DataFrame:
     """Add an array of spans for each kind, named like the kind: leftmost, non-overlapping matches.
 
@@ -29,25 +54,25 @@ def add_spans(df: DataFrame, text: str, kinds: list[Kind]) -> DataFrame:
     for kind in kinds:
         found = F.regexp_extract_all(F.col(text), F.lit(kind.pattern), F.lit(0))
         if kind.needs:
-            found = F.when(F.contains(F.col(text), F.lit(kind.needs)), found).otherwise(F.array().cast("array<string>"))
+            found = F.when(F.contains(F.col(text), F.lit(kind.needs)), found).otherwise(none_of("string"))
         df = df.withColumn(kind.name, found)
     # what lies between the matches gives their offsets
     for kind in kinds:
         value = F.col(kind.name)
         between = F.slice(F.split(F.col(text), kind.pattern, -1), F.lit(1), F.size(value))
-        parts = F.zip_with(between, value, lambda gap, match: F.struct(F.length(gap).alias("gap"), match.alias("value")))
-        none = F.array().cast(f"array<{SPAN}>")
-        placed = F.aggregate(
-            parts, F.struct(F.lit(0).alias("at"), none.alias("spans")),
-            lambda acc, part: F.struct(
-                (acc.at + part.gap + F.length(part.value)).alias("at"),
-                F.array_append(acc.spans, F.struct(
-                    F.lit(kind.name).alias("kind"), (acc.at + part.gap).alias("start"),
-                    (acc.at + part.gap + F.length(part.value)).alias("end"), part.value.alias("value"))).alias("spans")),
-            lambda acc: acc.spans)
-        spans = F.when(F.size(value) > 0, placed).otherwise(none)
+        parts = F.zip_with(between, value, lambda gap, match: F.struct(
+            F.length(gap).alias("gap"), match.alias("value"), F.substring(gap, -BEFORE, BEFORE).alias("before")))
+        chunks = F.transform(F.sequence(F.lit(1), F.size(value), F.lit(CHUNK)), lambda i: F.slice(parts, i, CHUNK))
+        df = df.withColumn(CHUNKS, F.when(F.size(value) > 0, chunks))
+        size = lambda chunk: F.aggregate(chunk, F.lit(0), lambda n, part: n + part.gap + F.length(part.value))
+        placed = F.flatten(F.aggregate(
+            CHUNKS, F.struct(F.lit(0).alias("at"), none_of(f"array<{SPAN}>").alias("spans")),
+            lambda acc, chunk: F.struct((acc.at + size(chunk)).alias("at"),
+                                        F.array_append(acc.spans, _placed(kind.name, chunk, acc.at)).alias("spans")),
+            lambda acc: acc.spans))
+        spans = F.coalesce(placed, none_of(SPAN))
         df = df.withColumn(kind.name, F.filter(spans, lambda s: kind.valid(s.value)) if kind.valid else spans)
-    return df
+    return df.drop(CHUNKS)
 
 
 def overlaps(span: Column, others: Column) -> Column:
@@ -64,7 +89,7 @@ def mask(text: Column, spans: Column) -> Column:
     """``text`` with each span replaced by its kind in brackets; overlapping spans are replaced together."""
     ordered = F.array_sort(F.transform(spans, lambda s: F.struct(s.start, s.end, F.upper(s.kind).alias("kind"))))
     cut = F.aggregate(
-        ordered, F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts")),
+        ordered, F.struct(F.lit(0).alias("at"), none_of("string").alias("parts")),
         lambda acc, s: F.when(s.end <= acc.at, acc).otherwise(F.struct(
             s.end.alias("at"),
             F.when(s.start < acc.at, acc.parts).otherwise(F.concat(acc.parts, F.array(
