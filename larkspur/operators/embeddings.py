@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 
 
 def train_word2vec(df: DataFrame, col: str, size: int = 16, min_count: int = 0, window: int = 5,
-                   max_iter: int = 1, seed: int = 42, num_partitions: int = 1) -> Word2VecModel:
+                   max_iter: int = 1, seed: int = 42, num_partitions: int | None = None) -> Word2VecModel:
     """Skip-gram word vectors over token arrays.
 
     The vocabulary is counted in parallel and held on the driver (words with at least
-    ``min_count`` occurrences); raise ``min_count`` and ``num_partitions`` for large corpora.
+    ``min_count`` occurrences); raise ``min_count`` for large corpora.  Training runs in as
+    many tasks as the table has partitions unless ``num_partitions`` says otherwise.
     """
+    num_partitions = num_partitions or max(1, df.rdd.getNumPartitions())
     w2v = Word2Vec(inputCol=col, outputCol="__vector", vectorSize=size, minCount=min_count,
                    windowSize=window, maxIter=max_iter, seed=seed, numPartitions=num_partitions)
     return w2v.fit(df.select(col))

@@ -37,11 +37,8 @@ def cast_columns(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
 
 
 def fill_missing(df: DataFrame, value: float = 0.0, cols: Sequence[str] | None = None) -> DataFrame:
-    """Replace null and NaN in numeric columns; other columns are untouched."""
-    numeric = [f.name for f in df.schema.fields
-               if isinstance(f.dataType, T.NumericType) and (cols is None or f.name in cols)]
-    return df.withColumns({c: F.coalesce(F.nanvl(F.col(c).cast("double"), F.lit(None).cast("double")),
-                                         F.lit(value)) for c in numeric})
+    """Replace null and NaN in numeric columns, which keep their types; other columns are untouched."""
+    return df.na.fill(value, subset=None if cols is None else list(cols))
 
 
 def exclude_columns_like(df: DataFrame, parts: Sequence[str]) -> DataFrame:
@@ -73,8 +70,8 @@ def index_by_frequency(df: DataFrame, cols: Sequence[str], suffix: str = "_encod
     column, get a join key spread by a hash of the row and a null flag that matches nothing,
     so they are neither gathered in one task nor joined.
     """
-    for c in cols:
-        ranks, k = frequency_ranks(df, c)
+    ranked = {c: frequency_ranks(df, c) for c in cols}  # on the input itself, before any join
+    for c, (ranks, k) in ranked.items():
         lookup = ranks.select(F.col("value").cast("string").alias("__key"), F.lit(False).alias("__null"),
                               F.col("index").alias(c + suffix))
         row_hash = F.xxhash64(*[F.col(x) for x in df.columns])

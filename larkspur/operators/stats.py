@@ -70,10 +70,9 @@ def first_rows(df: DataFrame, n: int, order: Sequence[str] | None = None) -> Dat
 
 
 def sorted_dates(df: DataFrame, col: str, fmt: str = "yyyy-MM-dd") -> DataFrame:
-    """Distinct date texts in ``fmt``, oldest first, as (col, date); unparseable texts are left out."""
-    parsed = F.try_to_date(F.col(col), fmt)
-    return (df.select(col, parsed.alias("date")).where(F.col("date").isNotNull())
-            .distinct().orderBy("date"))
+    """Distinct date texts in ``fmt``, oldest first, as (col, date); nulls are left out, other texts that are no dates are an error."""
+    parsed = F.coalesce(F.try_to_date(F.col(col), fmt), F.raise_error(F.concat(F.lit("not a date: "), F.col(col))).cast("date"))
+    return df.where(F.col(col).isNotNull()).select(col, parsed.alias("date")).distinct().orderBy("date")
 
 
 def sort_by_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:

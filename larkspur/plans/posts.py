@@ -55,8 +55,11 @@ def post_clean_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def corpus_token_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per word token: occurrences over the corpus and posts holding it."""
-    tokens = read_posts(spark, base_dir).select("path", F.explode(tokenize(F.col("text"))).alias("token"))
-    return tokens.groupBy("token").agg(F.count(F.lit(1)).alias("n"), F.count_distinct("path").alias("n_posts"))
+    # a post is one row, so its distinct tokens count it once and only partial sums are shuffled
+    tokens = read_posts(spark, base_dir).select(tokenize(F.col("text")).alias("tokens"))
+    each = F.concat(F.transform("tokens", lambda t: F.struct(t.alias("token"), F.lit(1).alias("n"), F.lit(0).alias("posts"))),
+                    F.transform(F.array_distinct("tokens"), lambda t: F.struct(t.alias("token"), F.lit(0).alias("n"), F.lit(1).alias("posts"))))
+    return tokens.select(F.inline(each)).groupBy("token").agg(F.sum("n").alias("n"), F.sum("posts").alias("n_posts"))
 
 
 def post_word_occurrences(spark: SparkSession, base_dir: str, word: str = SEARCH_WORD) -> DataFrame:
@@ -71,7 +74,7 @@ def post_word_occurrences(spark: SparkSession, base_dir: str, word: str = SEARCH
 
 def post_similar_words_tokenized(spark: SparkSession, base_dir: str, word: str = SEARCH_WORD,
                                  k: int = 5, size: int = 100, min_count: int = 5,
-                                 num_partitions: int = 1) -> DataFrame:
+                                 num_partitions: int | None = None) -> DataFrame:
     """Nearest words to ``word`` in vectors learned from word tokens (size 100, minimum count 5)."""
     tokens = read_posts(spark, base_dir).select(tokenize(F.col("text")).alias("tokens"))
     model = train_word2vec(tokens, "tokens", size=size, min_count=min_count, seed=WORD2VEC_SEED,
@@ -81,7 +84,7 @@ def post_similar_words_tokenized(spark: SparkSession, base_dir: str, word: str =
 
 def post_similar_words_cleaned(spark: SparkSession, base_dir: str, word: str = SEARCH_WORD,
                                k: int = 5, size: int = 16, min_count: int = 0,
-                               num_partitions: int = 1) -> DataFrame:
+                               num_partitions: int | None = None) -> DataFrame:
     """Nearest words to ``word`` in small vectors learned from raw space-split tokens (case kept)."""
     tokens = read_posts(spark, base_dir).select(clean_and_split(F.col("text")).alias("tokens"))
     model = train_word2vec(tokens, "tokens", size=size, min_count=min_count, seed=WORD2VEC_SEED,
@@ -90,7 +93,7 @@ def post_similar_words_cleaned(spark: SparkSession, base_dir: str, word: str = S
 
 
 def post_embeddings(spark: SparkSession, base_dir: str, size: int = 16,
-                    num_partitions: int = 1) -> DataFrame:
+                    num_partitions: int | None = None) -> DataFrame:
     """Each post's vector: the mean of its raw tokens' learned vectors (zeros without tokens)."""
     posts = read_posts(spark, base_dir).select("path", clean_and_split(F.col("text")).alias("tokens"))
     model = train_word2vec(posts, "tokens", size=size, min_count=0, seed=WORD2VEC_SEED,

@@ -153,11 +153,14 @@ def top_rated_movies(spark: SparkSession, base_dir: str, k: int = 50,
 
 
 def movie_distinct_raters_approx(spark: SparkSession, base_dir: str,
-                                 relative_sd: float = 0.01) -> DataFrame:
-    """Estimated distinct raters per film with HyperLogLog++ sketches merged across tasks."""
+                                 precision: int = 14) -> DataFrame:
+    """Estimated distinct raters per film with HyperLogLog sketches merged across tasks.
+
+    2^``precision`` registers give a standard error of about 0.8 %; small counts are near exact.
+    """
     valid = valid_ratings(read_ratings(spark, base_dir))
     return valid.groupBy("movie_id").agg(
-        F.greatest(F.approx_count_distinct("user_id", relative_sd), F.lit(1)).cast("bigint")
+        F.greatest(F.hll_sketch_estimate(F.hll_sketch_agg("user_id", precision)), F.lit(1)).cast("bigint")
         .alias("approx_raters"))
 
 
@@ -243,8 +246,8 @@ def rating_kfold_baseline_rmse(spark: SparkSession, base_dir: str, k: int = 5) -
         F.sum("c").alias("n_f"), F.sum(F.col("c") * F.col("rating")).alias("s_f"))
     all_folds = Window.partitionBy()  # k rows
     fallback = per_fold.select(
-        "fold", ((F.sum("s_f").over(all_folds) - F.col("s_f"))
-                 / (F.sum("n_f").over(all_folds) - F.col("n_f"))).alias("fallback_mean"))
+        "fold", F.try_divide(F.sum("s_f").over(all_folds) - F.col("s_f"),
+                             F.sum("n_f").over(all_folds) - F.col("n_f")).alias("fallback_mean"))
     others_n = F.col("n_m") - F.col("n_mf")
     scored = (cells.join(F.broadcast(fallback), "fold")
               .withColumn("uses_fallback", others_n == 0)

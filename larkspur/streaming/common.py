@@ -22,9 +22,11 @@ def _is_directory(spark: SparkSession, path: str) -> bool:
 def stream_parquet(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Read Parquet as a stream: a folder of files (new files arrive over time) or one file.
 
-    The schema is taken from the data once; files are picked up in name order, so a landing
-    folder with ordered file names preserves arrival order.
+    The schema is taken from the data once; files are picked up by their time of modification.
+    State of the streams is kept in RocksDB, on the executors' disks, not in their heaps.
     """
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass",
+                   "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
     schema = spark.read.parquet(path).schema
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:

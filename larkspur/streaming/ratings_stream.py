@@ -1,9 +1,9 @@
 """Streaming rating jobs: clean ingest, running per-film counts and daily counts.
 
 Rows arrive mostly in time order but up to 20 days late.  Exact repeats are dropped with
-a stateful de-duplication keyed by the whole row; its state is kept only while the
-watermark (latest event time minus the allowed lateness) has not passed the row's time,
-so the state stays bounded however long the stream runs.
+a stateful de-duplication keyed by the whole row.  The ingest and the film counts take rows
+of any age, so their state grows with the distinct ratings and is kept on disk.  The daily
+counts drop a day's state once no row of that day may arrive any more.
 """
 
 from __future__ import annotations
@@ -17,15 +17,19 @@ from larkspur.streaming.common import (
     append_until_drained, current_view, default_folders, run_until_drained, stream_parquet, write_batch,
 )
 
-ALLOWED_LATENESS = "20 days"
+#: A day stays open until 20 days after its end, for its first second too.
+ALLOWED_LATENESS = "21 days 1 second"
 SECONDS_PER_DAY = 86400
 
 
-def deduplicated_ratings(stream: DataFrame, lateness: str = ALLOWED_LATENESS) -> DataFrame:
-    """Rating rows with exact repeats dropped across micro-batches, watermarked on rated_at."""
-    timed = (stream.select(*RATING_COLUMNS)
-             .withColumn("event_time", F.timestamp_seconds("rated_at"))
-             .withWatermark("event_time", lateness))
+def deduplicated_ratings(stream: DataFrame, lateness: str | None = None) -> DataFrame:
+    """Rating rows with exact repeats dropped across micro-batches.
+
+    With a ``lateness``, rows that come later than that are dropped, and so is their state.
+    """
+    timed = stream.select(*RATING_COLUMNS).withColumn("event_time", F.timestamp_seconds("rated_at"))
+    if lateness:
+        timed = timed.withWatermark("event_time", lateness)
     return timed.dropDuplicates(RATING_COLUMNS + ["event_time"])
 
 

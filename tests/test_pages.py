@@ -102,13 +102,23 @@ def test_learners_beat_majority_and_rerun_identically(spark, data_root, algorith
     assert sorted(map(tuple, out.collect())) == sorted(map(tuple, again.collect()))
 
 
-def test_tree_predictions_are_raw_labels_when_label_one_is_the_majority(spark, sf001):
-    run = K.classify(spark, sf001, "dt")
-    labels = run.model.stages[0].labels
-    assert float(labels[0]) == 1.0  # label 1 is the majority, so it gets class index 0
+@pytest.mark.parametrize("algorithm", ["dt", "rf", "gbdt", "lr", "xgb", "xgb-buk"])
+def test_saved_pipeline_predicts_what_was_reported(spark, sf001, tmp_out, algorithm):
+    few = {"max_iter": 5} if algorithm in ("gbdt", "xgb", "xgb-buk") else {}
+    run = K.classify(spark, sf001, algorithm, model_path=f"{tmp_out}/model", **few)
+    assert run.metrics["reload_mismatches"] == 0
     out = run.output.collect()
-    acc = sum(r.prediction == r.label for r in out) / len(out)
-    assert acc > 0.5
+    assert sum(r.prediction == r.label for r in out) / len(out) > 0.5
+
+
+def test_one_split_sends_missing_values_either_way(spark):
+    """Zero goes with the large values here, which a single split on the plain number can't do."""
+    from larkspur.operators.classifiers import train_boosted
+
+    rows = [([float(x)], 1.0 if x == 0 or x > 50 else 0.0) for x in range(100)]
+    table = spark.createDataFrame(rows, "features array<double>, label double")
+    model = train_boosted(table, max_depth=1, max_iter=1).model
+    assert model.transform(table).where("prediction != label").count() == 0
 
 
 def test_forest_writes_predictions_and_model(spark, sf001, tmp_out):

@@ -140,3 +140,11 @@ def test_holdout_with_a_binding_cap_matches_sql(spark, sf001):
     sql = R.RATING_HOLDOUT_PER_USER_SQL.replace("<= 100000", "<= 1000")
     assert_same_rows(split, sql, sf001)
     assert split.where("is_test").count() == 1000
+
+
+def test_distinct_raters_are_close_for_small_films(spark, tmp_out):
+    rows = spark.range(24_000).selectExpr("id % 2000 AS movie_id", "id * 7919 AS user_id", "3 AS rating", "id AS rated_at")
+    rows.where("pmod(xxhash64(user_id), 3) > 0").write.parquet(f"{tmp_out}/ratings.parquet")
+    exact = spark.read.parquet(f"{tmp_out}/ratings.parquet").groupBy("movie_id").agg(F.count_distinct("user_id").alias("n"))
+    off = R.movie_distinct_raters_approx(spark, tmp_out).join(exact, "movie_id").where("abs(approx_raters - n) > 0.05 * n")
+    assert off.count() == 0

@@ -1,3 +1,5 @@
+import os
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -77,3 +79,24 @@ def test_replayed_batch_does_not_double_count(spark, tmp_out):
     write_batch(second, tmp_out + "/log", 1)  # the same batch replayed after a failure
     got = {tuple(r) for r in current_view(spark, tmp_out + "/log", ["movie_id"]).collect()}
     assert got == {(1, 3, 11), (2, 1, 3)}
+
+
+def test_late_ratings_count(spark, data_root, tmp_out):
+    """Files of rows out of time order, one for each batch, give what one batch gives."""
+    table = pq.read_table(f"{data_root}/odd/ratings.parquet")
+    _land(table, tmp_out + "/landing", 0, table.num_rows, 6)
+    clean = RS.ingest_rating_stream(spark, tmp_out + "/landing", tmp_out + "/a", tmp_out + "/b", max_files_per_trigger=1)
+    counts = RS.movie_counts_stream(spark, tmp_out + "/landing", tmp_out + "/c", tmp_out + "/d", max_files_per_trigger=1)
+    assert_same_rows(clean, RS.RATING_STREAM_INGEST_SQL, f"{data_root}/odd")
+    assert_same_rows(counts, RS.RATING_STREAM_MOVIE_COUNTS_SQL, f"{data_root}/odd")
+
+
+def test_late_row_of_an_open_day_counts(spark, tmp_out):
+    day = 86400
+    for n, at in enumerate([10 * day, 31 * day - 1, 10 * day + 5]):  # the last one is late, its day still open
+        os.makedirs(tmp_out + "/landing", exist_ok=True)
+        pq.write_table(pa.table({"user_id": [n], "movie_id": [1], "rating": pa.array([3], pa.int32()), "rated_at": [at]}),
+                       f"{tmp_out}/landing/{n}.parquet")
+        os.utime(f"{tmp_out}/landing/{n}.parquet", (1000 + n, 1000 + n))
+    days = RS.daily_windows_stream(spark, tmp_out + "/landing", tmp_out + "/a", tmp_out + "/b", max_files_per_trigger=1)
+    assert sorted(r.n_ratings for r in days.collect()) == [1, 2]
