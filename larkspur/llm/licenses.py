@@ -58,7 +58,7 @@ def _passages(text: Column) -> Column:
 
 def _folder_licenses(files: DataFrame) -> DataFrame:
     """``folder, license, license_file``: what each folder gets from the nearest licence file in it or above it."""
-    given = (files.where(F.element_at("parts", -1).rlike(LICENSE_FILE) & F.col("license").isNotNull())
+    given = (files.where(F.try_element_at("parts", F.lit(-1)).rlike(LICENSE_FILE) & F.col("license").isNotNull())
              .groupBy(F.col("folder").alias("above"))
              .agg(F.min(F.struct((-F.col("score")).alias("order"), "license", "path")).alias("given")))
     folders = files.where("folder is not null").groupBy("folder").agg(F.first("parts").alias("parts"))
