@@ -83,7 +83,8 @@ def find_licenses(files: DataFrame, carry: list[str], path: str = "path", text:
     spark = files.sparkSession
     notices = NOTICES if notices is None else notices
     parts = F.filter(F.split(F.col(path), "/"), lambda p: p != "")
-    rows_path, words_path, own_path = (scratch_dir(spark, name) for name in ("licence-rows", "licence-words", "licences"))
+    rows_path, words_path, weights_path, own_path = (
+        scratch_dir(spark, name) for name in ("licence-rows", "licence-words", "licence-weights", "licences"))
     # written once, so the row numbers hold
     (files.select(F.struct(*carry).alias("row"), F.col(path).alias("path"), parts.alias("parts"),
                   _passages(F.coalesce(F.col(text), F.lit(""))).alias("passages"))
@@ -96,16 +97,18 @@ def find_licenses(files: DataFrame, carry: list[str], path: str = "path", text:
     words = spark.read.parquet(words_path)
 
     # these tables are as small as the notices given, so they are broadcast
-    known = (spark.createDataFrame([(name, n, notice) for name, texts in notices.items() for n, notice in enumerate(texts)],
-                                   "license string, notice int, text string")
+    known = (spark.range(1, numPartitions=1).select(F.inline(F.array(*(
+        F.struct(F.lit(name).alias("license"), F.lit(n).alias("notice"), F.lit(notice).alias("text"))
+        for name, texts in notices.items() for n, notice in enumerate(texts)))))
              .select("license", "notice", F.explode(_words(F.col("text"))).alias("word"))
              .groupBy("license", "notice", "word").agg(F.count("*").alias("times")))
     passages = rows.agg(F.coalesce(F.sum(F.size("passages")), F.lit(0))).first()[0]
     vocabulary = known.select("word").distinct()
     seen = words.join(F.broadcast(vocabulary), "word").groupBy("word").agg(F.count("*").alias("held"))
-    weights = vocabulary.join(F.broadcast(seen), "word", "left").select(
-        "word", (1 + F.log((F.lit(passages) + 1) / (F.coalesce("held", F.lit(0)) + 1))).alias("weight")).collect()
-    weights = spark.createDataFrame(weights, "word string, weight double")
+    (vocabulary.join(F.broadcast(seen), "word", "left")
+     .select("word", (1 + F.log((F.lit(passages) + 1) / (F.coalesce("held", F.lit(0)) + 1))).alias("weight"))
+     .write.parquet(weights_path))
+    weights = spark.read.parquet(weights_path)
     vectors = known.join(F.broadcast(weights), "word").withColumn("part", F.col("times") * F.col("weight"))
     lengths = vectors.groupBy("license", "notice").agg(F.sqrt(F.sum(F.col("part") ** 2)).alias("length"))
     vectors = vectors.join(F.broadcast(lengths), ["license", "notice"]).groupBy("word").agg(
