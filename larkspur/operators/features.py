@@ -130,14 +130,19 @@ def quantile_boundaries(df: DataFrame, cols: Sequence[str], num_buckets: int = 1
     return out
 
 
-def fit_quantile_buckets(df: DataFrame, cols: Sequence[str], num_buckets: int = 100,
+def numeric_columns(df: DataFrame, without: Sequence[str] = ()) -> list[str]:
+    """The columns stored as numbers, in table order, but for those named in ``without``."""
+    return [f.name for f in df.schema.fields if isinstance(f.dataType, T.NumericType) and f.name not in without]
+
+
+def fit_quantile_buckets(df: DataFrame, cols: Sequence[str] | None = None, num_buckets: int = 100,
                          relative_error: float = 0.001) -> Bucketizer:
-    """Learn equal-count bucket boundaries (see ``quantile_boundaries``) for every column.
+    """Learn equal-count bucket boundaries (see ``quantile_boundaries``) for the columns, by default all numeric ones.
 
     Returns a Bucketizer writing ``<col>_bucket`` with bucket k covering low <= x < high;
     it can be saved and loaded like any fitted stage.
     """
-    cols = list(cols)
+    cols = numeric_columns(df) if cols is None else list(cols)
     splits = quantile_boundaries(df, cols, num_buckets, relative_error)
     # A Bucketizer needs two buckets per column; a one-bucket column gets an extra top
     # boundary at the largest double, so every finite value still lands in bucket 0.

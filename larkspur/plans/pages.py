@@ -7,12 +7,15 @@ doubles: text that is not a number (such as the marker '?'), null and NaN become
 
 from __future__ import annotations
 
+import math
+import sys
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larkspur.operators.features import (
-    frequency_ranks, quantile_boundaries, keyed_split_is_train,
-    number_or_zero, vector_categories,
+    apply_buckets, fit_quantile_buckets, frequency_ranks, keyed_split_is_train,
+    number_or_zero, numeric_columns, quantile_boundaries, vector_categories,
 )
 from larkspur.operators.metrics import prediction_metrics, roc_auc
 from larkspur.session import scratch_dir
@@ -143,6 +146,28 @@ def page_quantile_buckets(spark: SparkSession, base_dir: str, num_buckets: int =
                                  "slot int, feature string, bucket int, low double, high double")
 
 
+def page_bucket_label_rates(spark: SparkSession, base_dir: str, num_buckets: int = 100,
+                            relative_error: float = 0.001) -> DataFrame:
+    """The evergreen share in each equal-count bucket of every column that is stored as a number.
+
+    A page adds one to one bucket of each column; only these counts are shuffled.
+    """
+    pages = read_pages(spark, base_dir).where(F.col("label").isNotNull())
+    names = numeric_columns(pages, without=["label", "urlid"])
+    wide = pages.select("label", *(number_or_zero(F.col(c)).alias(c) for c in names))
+    fitted = fit_quantile_buckets(wide, names, num_buckets, relative_error)
+    # a column with one bucket has a second, padded boundary at the largest double
+    splits = [[-math.inf, math.inf] if s[1] == sys.float_info.max else s for s in fitted.getSplitsArray()]
+    counts = (apply_buckets(fitted, wide).withColumnsRenamed({f"{c}_bucket": c for c in names})
+              .unpivot("label", names, "feature", "bucket").groupBy("feature", F.col("bucket").cast("int").alias("bucket"))
+              .agg(F.count("*").alias("n_pages"), F.count_if(F.col("label") == 1).alias("n_evergreen")))
+    buckets = spark.createDataFrame(bucket_rows(splits, names), "slot int, feature string, bucket int, low double, high double")
+    count = lambda c: F.coalesce(c, F.lit(0)).alias(c)
+    return (buckets.join(counts, ["feature", "bucket"], "left")
+            .select("feature", "bucket", "low", "high", count("n_pages"), count("n_evergreen"))
+            .withColumn("evergreen_share", F.try_divide("n_evergreen", "n_pages")))
+
+
 def page_keyed_split(spark: SparkSession, base_dir: str, train_ratio: float = 0.8,
                      seed: int = SPLIT_SEED) -> DataFrame:
     """About 80/20 train/test by a hash of (seed, urlid): independent of partitioning and order."""

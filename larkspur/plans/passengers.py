@@ -5,9 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from larkspur.operators.classifiers import label_probability
 from larkspur.operators.features import (
-    exclude_columns_like, flag_equals, impute_mean, index_by_frequency, number_or_null,
+    exclude_columns_like, flag_equals, impute_mean, index_by_frequency, keyed_split_is_train, number_or_null,
 )
+from larkspur.plans.classify import classify_table
+from larkspur.session import scratch_dir
 from larkspur.sources.tables import read_table
 
 # Columns indexed by frequency, and the column flagged by an exact value.
@@ -56,15 +59,33 @@ def prepare_passenger_features(p: DataFrame) -> DataFrame:
                          for c in p.columns])
     encoded = index_by_frequency(flagged, CATEGORY_COLUMNS).drop(*DROPPED_COLUMNS)
     numeric = [c for c in encoded.columns if c != "PassengerId"]
-    cast = encoded.withColumns({c: number_or_null(F.col(c)) for c in numeric})
+    # written once, so the joins behind the indexes don't run again for the means
+    path = scratch_dir(p.sparkSession, "passenger-numbers")
+    encoded.withColumns({c: number_or_null(F.col(c)) for c in numeric}).write.parquet(path)
     features = [c for c in numeric if c != "Survived"]
-    return impute_mean(cast, features)
+    return impute_mean(p.sparkSession.read.parquet(path), features)
 
 
 def passenger_features(spark: SparkSession, base_dir: str) -> DataFrame:
     return prepare_passenger_features(read_passengers(spark, base_dir))
 
 
+def passenger_survival_predictions(spark: SparkSession, base_dir: str, seed: int = 42) -> DataFrame:
+    """The chance of survival of every passenger, by a forest that learns from 80 % of those whose fate is known."""
+    people = read_passengers(spark, base_dir)
+    known = people.select("PassengerId", F.when(F.col("Survived").isin("0", "1"), F.col("Survived").cast("double")).alias("survived"))
+    numbers = prepare_passenger_features(people).drop("Survived")
+    features = [c for c in numbers.columns if c != "PassengerId"]
+    # rows in a fixed order, as a forest's samples depend on it
+    table = (numbers.join(known, "PassengerId").repartition(spark.sparkContext.defaultParallelism, "PassengerId")
+             .sortWithinPartitions("PassengerId"))
+    model = classify_table(table, features, "survived", "PassengerId", "rf", seed=seed).model
+    side = F.when(keyed_split_is_train(F.col("PassengerId"), seed=seed), "train").otherwise("test")
+    return (model.transform(table).withColumn("probability", label_probability())
+            .select("PassengerId", F.when(F.col("survived").isNull(), "unlabelled").otherwise(side).alias("split"), "survived",
+                    (F.col("probability") > 0.5).cast("double").alias("prediction"), "probability"))
+
+
 PASSENGER_CLASS_SEX_STATS_SQL = """
 SELECT Survived, Sex, count(PassengerId) AS passengers_cnt,
        CAST(round(avg(TRY_CAST(Age AS DOUBLE)), 0) AS DOUBLE) AS mean_age

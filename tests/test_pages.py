@@ -129,10 +129,8 @@ def test_forest_writes_predictions_and_model(spark, sf001, tmp_out):
     with pytest.raises(Exception):
         K.classify(spark, sf001, "rf", predictions_path=preds)
     reloaded = PipelineModel.load(model)
-    test = K.split_pages(PG.prepared_columns(PG.read_pages(spark, sf001)))[1]
-    from larkspur.operators.classifiers import as_vector
-    vec = as_vector(K._features_array(test, PG.PAGE_FEATURES))
-    again = {r.urlid: r.prediction for r in reloaded.transform(vec).collect()}
+    test = K.split_rows(PG.read_pages(spark, sf001).where("label is not null"))[1]
+    again = {r.urlid: r.prediction for r in reloaded.transform(test).collect()}
     assert again == {r.urlid: r.prediction for r in run.output.collect()}
 
 
@@ -170,12 +168,12 @@ def test_logistic_predictions_follow_its_coefficients(spark, sf001):
     from larkspur.operators.classifiers import as_vector, tune_logistic
     from larkspur.operators.metrics import accuracy
 
-    train, test = K.split_pages(PG.prepared_columns(PG.read_pages(spark, sf001)))
-    trained = tune_logistic(as_vector(K._features_array(train, PG.PAGE_FEATURES)),
+    train, test = K.split_rows(PG.prepare_page_examples(PG.read_pages(spark, sf001)))
+    trained = tune_logistic(as_vector(train),
                             grid={"regParam": [0.01], "fitIntercept": [True], "elasticNetParam": [0.0]})
     lr = trained.model.stages[0]
     w, b = np.array(lr.coefficients.toArray()), lr.intercept
-    scored = trained.model.transform(as_vector(K._features_array(test, PG.PAGE_FEATURES)))
+    scored = trained.model.transform(as_vector(test))
     for r in scored.select("features", "prediction").collect():
         margin = float(np.dot(w, r.features.toArray()) + b)
         if abs(margin) > 1e-9:
@@ -187,8 +185,8 @@ def test_logistic_predictions_follow_its_coefficients(spark, sf001):
 def test_logistic_tuning_ignores_partitioning(spark, sf001):
     from larkspur.operators.classifiers import as_vector, tune_logistic
 
-    train, _ = K.split_pages(PG.prepared_columns(PG.read_pages(spark, sf001)))
-    rows = as_vector(K._features_array(train, PG.PAGE_FEATURES))
+    train, _ = K.split_rows(PG.prepare_page_examples(PG.read_pages(spark, sf001)))
+    rows = as_vector(train)
     grid = {"regParam": [0.1, 0.01], "fitIntercept": [True], "elasticNetParam": [0.0, 0.5]}
     a = tune_logistic(rows, grid=grid).extras
     b = tune_logistic(rows.repartition(7), grid=grid).extras
@@ -205,3 +203,37 @@ def test_forest_importance(spark, sf001):
     assert weights[PG.PAGE_FEATURES.index("framebased")] == 0.0  # a constant column never splits
     again = [r.importance for r in K.page_forest_importance(spark, sf001).collect()]
     assert again == weights
+
+
+def test_saved_models_score_raw_pages(spark, sf001, monkeypatch):
+    monkeypatch.setattr(K, "LEARNERS", {name: K.LEARNERS[name] for name in ("dt", "lr")})
+    pages = spark.read.parquet(sf001 + "/page_examples.parquet")
+    scored = K.page_saved_model_scores(spark, sf001)
+    assert scored.count() == 2 * pages.count() and scored.where("prediction is null").count() == 0
+    own = {r.urlid: r.prediction for r in K.page_decision_tree(spark, sf001).collect()}
+    again = {r.urlid: r.prediction for r in scored.where("learner = 'dt'").collect()}
+    assert all(again[i] == p for i, p in own.items())
+
+
+def test_plain_logistic_is_at_its_optimum(spark, sf001):
+    """At the smallest log loss the errors sum to zero, also weighted by any feature."""
+    import numpy as np
+
+    terms = {r.term: r.coefficient for r in K.page_logistic_coefficients(spark, sf001).collect()}
+    assert set(terms) == {*PG.PAGE_FEATURES, "intercept"} and terms["framebased"] == 0.0
+    rows = PG.page_numeric_features(spark, sf001).collect()
+    x, y = np.array([r.features for r in rows]), np.array([r.label for r in rows])
+    error = 1 / (1 + np.exp(-(x @ [terms[c] for c in PG.PAGE_FEATURES] + terms["intercept"]))) - y
+    assert abs(error.mean()) < 1e-3 and np.all(np.abs(error @ (x - x.mean(axis=0))) / len(y) <= 1e-3 * (x.std(axis=0) + 1e-9))
+
+
+def test_bucket_label_rates_count_every_page(spark, sf001):
+    rows = PG.page_bucket_label_rates(spark, sf001).collect()
+    prepared = PG.page_numeric_features(spark, sf001).collect()
+    features = {r.feature for r in rows}
+    assert features == set(PG.PAGE_FEATURES) - {"is_news", "news_front_page"}
+    for r in rows:
+        slot = PG.PAGE_FEATURES.index(r.feature)
+        inside = [p.label for p in prepared if r.low <= p.features[slot] < r.high]
+        assert (r.n_pages, r.n_evergreen) == (len(inside), sum(inside))
+        assert r.evergreen_share == (sum(inside) / len(inside) if inside else None)

@@ -61,3 +61,17 @@ def test_frequency_index_ties_and_nulls(spark):
     # null cabin gets k = 2
     assert [out[str(i)].Cabin_encode_imputed for i in range(5)] == [2.0, 2.0, 0.0, 1.0, 2.0]
     assert [out[str(i)].sex_imputed for i in range(5)] == [1.0, 0.0, 0.0, 1.0, 0.0]
+
+
+def test_survival_predictions(spark, data_root):
+    from larkspur.plans.passengers import passenger_survival_predictions
+
+    rows = passenger_survival_predictions(spark, data_root + "/sf0.1").collect()
+    people = spark.read.parquet(data_root + "/sf0.1/passengers.parquet")
+    assert len(rows) == people.count()
+    assert all((r.prediction == 1.0) == (r.probability > 0.5) and (r.survived is None) == (r.split == "unlabelled") for r in rows)
+    test = [r for r in rows if r.split == "test"]
+    share = sum(r.survived for r in test) / len(test)
+    assert sum(r.survived == r.prediction for r in test) / len(test) >= max(share, 1 - share) + 0.1
+    again = passenger_survival_predictions(spark, data_root + "/sf0.1").collect()
+    assert sorted(map(tuple, again), key=str) == sorted(map(tuple, rows), key=str)

@@ -1,4 +1,5 @@
 import math
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -16,6 +17,7 @@ EXACT = [
     ("post_clean_tokens", PO.post_clean_tokens, PO.POST_CLEAN_TOKENS_SQL),
     ("corpus_token_counts", PO.corpus_token_counts, PO.CORPUS_TOKEN_COUNTS_SQL),
     ("post_word_occurrences", PO.post_word_occurrences, PO.POST_WORD_OCCURRENCES_SQL),
+    ("post_keywords", PO.post_keywords, PO.POST_KEYWORDS_SQL),
 ]
 
 
@@ -84,3 +86,19 @@ def test_embeddings_job_identical_for_copies(spark, sf001):
     for path, text in posts.items():
         by_text.setdefault(text, set()).add(vecs[path])
     assert all(len(v) == 1 for v in by_text.values())
+
+
+def test_class_predictions_follow_naive_bayes(spark, sf001):
+    got = {r.path: r.predicted for r in PO.post_class_predictions(spark, sf001).collect()}
+    posts = {r.path: (r.path.split("/")[-2], r.tokens) for r in PO.post_tokens(spark, sf001).collect()}
+    train = [x for path, x in posts.items() if path not in got]
+    classes = sorted({c for c, _ in train})
+    counts = {c: Counter(t for k, tokens in train if k == c for t in tokens) for c in classes}
+    known = set().union(*counts.values())
+    size = {c: sum(counts[c].values()) + len(known) for c in classes}
+    prior = {c: math.log((sum(k == c for k, _ in train) + 1) / (len(train) + len(classes))) for c in classes}
+    for path, predicted in got.items():
+        tokens = [t for t in posts[path][1] if t in known]
+        score = {c: round(prior[c] + sum(math.log((counts[c][t] + 1) / size[c]) for t in tokens), 8) for c in classes}
+        assert predicted == max(classes, key=lambda c: score[c])
+    assert 0.1 < len(got) / len(posts) < 0.3
