@@ -34,6 +34,13 @@ def read_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "ratings").select(*RATING_COLUMNS)
 
 
+def flat_ratings(ratings: DataFrame, users: DataFrame, movies: DataFrame) -> DataFrame:
+    """Every rating row with what is known of its user and its film; unknown ids give nulls."""
+    return (ratings.join(users, "user_id", "left")
+            .join(movies.select("movie_id", "title", "release_date", "imdb_url"), "movie_id", "left")
+            .select(*RATING_COLUMNS, "age", "gender", "occupation", "zip_code", "title", "release_date", "imdb_url"))
+
+
 def rating_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     """Histogram of rating values as received (null its own value) with totals on every row.
 

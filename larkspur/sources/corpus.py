@@ -2,15 +2,27 @@
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from larkspur.functions.text import label_from_path
+
 
 def read_corpus(spark: SparkSession, path: str) -> DataFrame:
-    """One (path, text) row per file under ``path``, searched recursively.
+    """``path, class, text`` of each file under ``path``, searched recursively.
 
-    ``wholetext`` must be passed to ``text()`` itself; each file is one row, so one very
-    large file is one task.  Empty files give no row.
+    ``path`` is relative to the folder, ``class`` the directory that holds the file.  A file is
+    one row, read whole as UTF-8; an empty file has an empty text.
     """
-    files = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
-    return files.select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("text"))
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    store = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    root = store.makeQualified(folder).toUri().getPath() + "/"
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    relative = F.expr("substring(path, locate(root, path) + length(root))").alias("path")
+    texts = files.withColumn("root", F.lit(root)).select(relative, F.col("content").cast("string").alias("text"))
+    # Spark lists empty files but gives no rows for them
+    listed = spark.createDataFrame([(unquote(f).split(root, 1)[1],) for f in files.inputFiles()], "path string")
+    empty = listed.join(texts.select("path"), "path", "left_anti").withColumn("text", F.lit(""))
+    return texts.unionByName(empty).select("path", label_from_path(F.concat(F.lit("/"), "path")).alias("class"), "text")

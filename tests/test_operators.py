@@ -84,9 +84,8 @@ def test_readers_round_trip(spark, tmp_out):
         os.makedirs(f"{tmp_out}/corpus/{cls}", exist_ok=True)
         with open(f"{tmp_out}/corpus/{cls}/{name}", "w") as f:
             f.write(text)
-    corpus = {r.path.rsplit("/", 2)[-2] + "/" + r.path.rsplit("/", 1)[-1]: r.text
-              for r in read_corpus(spark, tmp_out + "/corpus").collect()}
-    assert corpus == {"alt.x/1": "hello\nworld", "sci.y/2": "(text)"}
+    corpus = {tuple(r) for r in read_corpus(spark, tmp_out + "/corpus").collect()}
+    assert corpus == {("alt.x/1", "alt.x", "hello\nworld"), ("sci.y/2", "sci.y", "(text)"), ("sci.y/3", "sci.y", "")}
     view = query_view(spark.createDataFrame([(1,), (2,)], "x int"), "tiny_view", "SELECT sum(x) AS s FROM tiny_view")
     assert view.first().s == 3
 
