@@ -147,13 +147,28 @@ def find_near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
     linked(first, texts).write.parquet(links_path)
     links = spark.read.parquet(links_path)
 
-    # then whatever shares a signature and is still apart; the join itself rules out most pairs
-    found = connected_components(links)
-    placed = members.join(found, F.col("doc_id") == F.col("id"), "left").select(
-        "signature", "doc_id", F.coalesce("component", "doc_id").alias("component"))
-    apart = (placed.groupBy("signature").agg(F.min("component").alias("least"), F.max("component").alias("most"))
-             .where("least < most").select("signature"))
-    placed = placed.join(apart, "signature")
+    def apart(links: DataFrame) -> DataFrame:
+        """The members of the signatures that documents of several components share."""
+        found = connected_components(links)
+        placed = members.join(found, F.col("doc_id") == F.col("id"), "left").select(
+            "signature", "doc_id", F.coalesce("component", "doc_id").alias("component"))
+        several = (placed.groupBy("signature").agg(F.min("component").alias("least"), F.max("component").alias("most"))
+                   .where("least < most").select("signature"))
+        return placed.join(several, "signature")
+
+    # then what is still apart with another member of each signature, so with many members of its group
+    placed = apart(links)
+    other = placed.groupBy("signature").agg(F.min(F.struct(
+        F.xxhash64("doc_id", "signature").alias("order"), "doc_id", "component")).alias("other"))
+    second = (placed.join(other, "signature").where(F.col("component") != F.col("other.component"))
+              .select(F.least("doc_id", "other.doc_id").alias("a"), F.greatest("doc_id", "other.doc_id").alias("b")).distinct()
+              .join(profile_of("b"), "b").join(profile_of("a"), "a").where(can_link("a_set", "b_set")).select("a", "b"))
+    more_path = scratch_dir(spark, "second-links")
+    links.unionByName(linked(second, texts)).write.parquet(more_path)
+    links = spark.read.parquet(more_path)
+
+    # last all pairs that share a signature and are still apart; the join itself rules out most of them
+    placed = apart(links)
     side = lambda name: placed.withColumnsRenamed({"doc_id": name, "component": f"{name}_component"}).join(profile_of(name), name)
     rest = (side("a").join(side("b"), "signature")
             .where((F.col("a") < F.col("b")) & (F.col("a_component") != F.col("b_component")) & can_link("a_set", "b_set"))
