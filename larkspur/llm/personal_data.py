@@ -64,7 +64,7 @@ def find_personal_data(docs: DataFrame, carry: list[str], text: str = "text", tu
     word_before = lambda s: F.lower(F.regexp_extract(s.before, rf"([^{BLANK}]+)[{BLANK}]*$", 1))
     placed = F.transform(F.concat("base", others), lambda s: F.struct(
         s.kind.alias("kind"), s.start.alias("start"), s.end.alias("end"), F.lower(s.value).alias("value"),
-        word_before(s).alias("cue")))
+        word_before(s).alias("cue"), s.before.rlike(rf"[^{BLANK}]\z").alias("joined")))
     path = scratch_dir(spark, "identifiers")
     # without texts unless they are carried; written once, so the row numbers hold
     marked.select(F.monotonically_increasing_id().alias("at"), "row", placed.alias("found")).write.parquet(path)
@@ -72,21 +72,25 @@ def find_personal_data(docs: DataFrame, carry: list[str], text: str = "text", tu
 
     places = found.select("at", F.explode("found").alias("s")).select("at", "s.*").where(
         (F.col("cue") != "") & (F.length("cue") <= CUE_LENGTH))
-    edges = places.groupBy("cue", "value").agg(F.max(F.when(F.col("kind") != "token", 1.0).otherwise(0.0)).alias("seed"))
-    cues = edges.groupBy("cue").agg(F.sum("seed").alias("seeds")).where(F.col("seeds") >= support).select("cue")
-    # how often each cue occurs at all: words are counted per task before they are shuffled
+    edges = places.groupBy("cue", "value").agg(
+        F.max(F.when(F.col("kind") != "token", 1.0).otherwise(0.0)).alias("seed"), F.count("*").alias("times"),
+        F.count_if("joined").alias("joined"))
+    cues = (edges.groupBy("cue").agg(F.sum("seed").alias("seeds"), F.sum("joined").alias("inside"))
+            .where(F.col("seeds") >= support).select("cue", "inside"))
+    # how often each cue occurs at all, as a word or joined to an identifier: words are counted per task before they are shuffled
     words = rows.select(F.explode(F.split(F.lower("text"), rf"[{BLANK}]+")).alias("cue")).groupBy("cue").count()
     edges_path = scratch_dir(spark, "cues")
-    edges.join(cues.join(words, "cue"), "cue").write.parquet(edges_path)
+    occurrences = cues.join(words, "cue").select("cue", (F.col("count") + F.col("inside")).alias("count"))
+    edges.join(occurrences, "cue").write.parquet(edges_path)
     edges = spark.read.parquet(edges_path)
     scored = edges.withColumn("score", F.col("seed"))
+    share = (F.sum(F.col("score") * F.col("times")) / F.max("count")).alias("trust")
     for _ in range(turns):
-        trust = scored.groupBy("cue").agg((F.sum("score") / F.max("count")).alias("trust"))
+        trust = scored.groupBy("cue").agg(share)
         best = edges.join(trust, "cue").groupBy("value").agg(
             F.greatest(F.max("seed"), F.least(F.max("trust"), F.lit(1.0))).alias("score"))
         scored = edges.join(best, "value")
-    trusted = (scored.groupBy("cue").agg((F.sum("score") / F.max("count")).alias("trust"))
-               .where(F.col("trust") >= confidence).select("cue"))
+    trusted = scored.groupBy("cue").agg(share).where(F.col("trust") >= confidence).select("cue")
     unseen = (places.where("kind = 'token'").join(trusted, "cue").groupBy("at")
               .agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("unseen")))
     plain = lambda kind: lambda s: F.struct(kind(s).alias("kind"), s.start.alias("start"), s.end.alias("end"))

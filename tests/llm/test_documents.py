@@ -150,6 +150,17 @@ def test_cues_lead_to_unseen_identifiers(spark):
     assert got[9] == {("context", "user9(at)example")} and not got[10]
 
 
+def test_cues_of_repeated_identifiers_are_trusted(spark):
+    """Made-up contacts: a few known addresses, each written many times, lead to one in an unknown way."""
+    texts = [(i, f"write to contact: user{i % 4}@example.org today") for i in range(40)]
+    texts += [(40, "write to contact: user9(at)example today")]
+    # a word that seldom stands before an address isn't trusted, however often the address is repeated
+    texts += [(41 + i, "on user1@example.org") for i in range(9)] + [(50, "on user2@example.org on user3@example.org")]
+    texts += [(51 + i, "on and on") for i in range(9)] + [(60, "on 1999")]
+    got = spans_by_text(find_personal_data(spark.createDataFrame(texts, "doc_id long, text string"), ["doc_id", "text"]))
+    assert got[40] == {("context", "user9(at)example")} and not got[60]
+
+
 def test_secrets(docs, no_docs, spark):
     got = spans_by_text(find_secrets(docs, ["doc_id", "text"]))
     assert got[16] == {("assign", "Password = 'hunter22"), ("access", "AKIA" + "Z9" * 8), ("hex", "0af3" * 7)}
