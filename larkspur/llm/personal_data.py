@@ -43,7 +43,8 @@ FORMATS = [
 ]
 #: A word with a digit or an at sign, without punctuation at its end.
 TOKEN = Kind("token", rf"(?<![^{BLANK}])[^{BLANK}0-9@]*+[0-9@](?:[^{BLANK}]*[^{BLANK}.,;:!?)\"'])?")
-CUE_LENGTH = 40
+#: The word before each word that holds a token.
+AHEAD = rf"(?<![^{BLANK}])([^{BLANK}]++)[{BLANK}]++(?=[^{BLANK}0-9@]*+[0-9@])"
 
 
 def find_personal_data(docs: DataFrame, carry: list[str], text: str = "text", turns: int = 3,
@@ -53,25 +54,32 @@ def find_personal_data(docs: DataFrame, carry: list[str], text: str = "text", tu
     ``support``: distinct identifiers that must follow a cue; ``confidence``: share of a
     cue's occurrences that must precede identifiers.  Spans are ordered by kind (email, ip,
     card, phone, context), then start; a null or empty text has none.  Repeated rows are
-    kept.  A cue has at most 40 characters.
+    kept.  A cue is the whole word before an identifier, or what the identifier is joined to.
     """
     spark = docs.sparkSession
     rows = docs.select(F.struct(*carry).alias("row"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     marked = add_spans(rows, "text", [*FORMATS, TOKEN])
     base = F.concat(*(F.col(k.name) for k in FORMATS))
-    marked = marked.withColumn("base", base)
+    # each word with a token has one before it, but for the first word of a text
+    marked = marked.withColumn("base", base).withColumn("ahead", F.regexp_extract_all("text", F.lit(AHEAD), F.lit(1)))
+    ahead = F.concat(F.array_repeat(F.lit(""), F.size("token") - F.size("ahead")), "ahead")
+    marked = marked.withColumn("token", F.zip_with("token", ahead, lambda t, cue: F.struct(
+        t.kind.alias("kind"), t.start.alias("start"), t.end.alias("end"), t.value.alias("value"), cue.alias("cue"))))
     others = F.filter("token", lambda t: ~overlaps(t, F.col("base")))
-    word_before = lambda s: F.lower(F.regexp_extract(s.before, rf"([^{BLANK}]+)[{BLANK}]*$", 1))
-    placed = F.transform(F.concat("base", others), lambda s: F.struct(
+    # an identifier that begins a word has the cue of the token there
+    word_before = lambda s: F.get("token", (F.array_position(F.col("token.start"), s.start) - 1).cast("int")).cue
+    place = lambda s, cue, joined: F.struct(
         s.kind.alias("kind"), s.start.alias("start"), s.end.alias("end"), F.lower(s.value).alias("value"),
-        word_before(s).alias("cue"), s.before.rlike(rf"[^{BLANK}]\z").alias("joined")))
+        F.lower(F.coalesce(cue, F.lit(""))).alias("cue"), joined.alias("joined"))
+    placed = F.concat(
+        F.transform("base", lambda s: place(s, F.when(s.before != "", s.before).otherwise(word_before(s)), s.before != "")),
+        F.transform(others, lambda t: place(t, t.cue, F.lit(False))))
     path = scratch_dir(spark, "identifiers")
     # without texts unless they are carried; written once, so the row numbers hold
     marked.select(F.monotonically_increasing_id().alias("at"), "row", placed.alias("found")).write.parquet(path)
     found = spark.read.parquet(path)
 
-    places = found.select("at", F.explode("found").alias("s")).select("at", "s.*").where(
-        (F.col("cue") != "") & (F.length("cue") <= CUE_LENGTH))
+    places = found.select("at", F.explode("found").alias("s")).select("at", "s.*").where("cue != ''")
     edges = places.groupBy("cue", "value").agg(
         F.max(F.when(F.col("kind") != "token", 1.0).otherwise(0.0)).alias("seed"), F.count("*").alias("times"),
         F.count_if("joined").alias("joined"))

@@ -9,8 +9,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SPAN = "struct<kind:string,start:int,end:int,value:string,before:string>"
-#: Characters kept of what stands before a match.
-BEFORE = 80
 #: Matches placed at a time, so that the time taken grows with their number and not its square.
 CHUNK = 256
 
@@ -32,6 +30,11 @@ def none_of(kind: str) -> Column:
     return F.array().cast(f"array<{kind}>")
 
 
+def _joined(gap: Column) -> Column:
+    """What the match after ``gap`` is joined to: the characters since the last blank or match."""
+    return F.when(F.substring(gap, -1, 1).rlike(r"\S"), F.regexp_extract(gap, r"(?<!\S)\S++$", 0)).otherwise("")
+
+
 def _placed(kind: str, parts: Column, at: Column) -> Column:
     """The spans of some matches, the first of which comes after ``at`` characters and its gap."""
     return F.aggregate(
@@ -61,7 +64,7 @@ def add_spans(df: DataFrame, text: str, kinds: list[Kind]) -> DataFrame:
         value = F.col(kind.name)
         between = F.slice(F.split(F.col(text), kind.pattern, -1), F.lit(1), F.size(value))
         parts = F.zip_with(between, value, lambda gap, match: F.struct(
-            F.length(gap).alias("gap"), match.alias("value"), F.substring(gap, -BEFORE, BEFORE).alias("before")))
+            F.length(gap).alias("gap"), match.alias("value"), _joined(gap).alias("before")))
         chunks = F.transform(F.sequence(F.lit(1), F.size(value), F.lit(CHUNK)), lambda i: F.slice(parts, i, CHUNK))
         df = df.withColumn(CHUNKS, F.when(F.size(value) > 0, chunks))
         size = lambda chunk: F.aggregate(chunk, F.lit(0), lambda n, part: n + part.gap + F.length(part.value))

@@ -161,6 +161,15 @@ def test_cues_of_repeated_identifiers_are_trusted(spark):
     assert got[40] == {("context", "user9(at)example")} and not got[60]
 
 
+def test_cues_are_whole_words(spark):
+    """Made-up contacts after words with digits, and after a long word."""
+    cues = ["tel2:", "x" * 90 + ":"]
+    texts = [(10 * n + i, f"{cue} user{i}@example.org today") for n, cue in enumerate(cues) for i in range(9)]
+    texts += [(10 * n + 9, f"write to {cue} user9(at)example today") for n, cue in enumerate(cues)]
+    got = spans_by_text(find_personal_data(spark.createDataFrame(texts, "doc_id long, text string"), ["doc_id", "text"]))
+    assert {("context", "user9(at)example")} <= got[9] and got[19] == {("context", "user9(at)example")}
+
+
 def test_secrets(docs, no_docs, spark):
     got = spans_by_text(find_secrets(docs, ["doc_id", "text"]))
     assert got[16] == {("assign", "Password = 'hunter22"), ("access", "AKIA" + "Z9" * 8), ("hex", "0af3" * 7)}
