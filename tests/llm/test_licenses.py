@@ -28,3 +28,11 @@ def test_nearest_license_file_wins(spark):
         5: ("GPL-3.0", "a/d/COPYING"), 6: ("MIT", None), 7: (None, None), 8: (None, None), 9: ("GPL-3.0", None), 10: (None, None),
         11: ("MIT", "a/LICENSE"), 12: ("MIT", "a/LICENSE"), 13: ("MIT", "a/LICENSE"), 14: (None, None)}
     assert find_licenses(df.where("false"), ["at"]).count() == 0
+
+
+def test_notices_within_long_lines(spark):
+    """Every notice is found in a line without sentence ends, at its start, in its midst and after thousands of words."""
+    texts = [(name, f"{'var a=b ' * n}{t} {'return c ' * 60}") for name, notices in NOTICES.items() for t in notices for n in (0, 40, 3000)]
+    texts.append((None, "var a=b " * 300 + "he has a driving license " + "return c " * 300))
+    got = find_licenses(spark.createDataFrame(texts, "name string, text string").selectExpr("name", "text", "'' AS path"), ["name"]).collect()
+    assert len(got) == len(texts) and all(r.license == r.row.name for r in got)
