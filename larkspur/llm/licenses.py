@@ -39,7 +39,7 @@ NOTICES = {
     "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"],
     "Unlicense": ["This is free and unencumbered software released into the public domain"],
 }
-#: Only sentences with one of these are compared; no blanks, as a line may end there.
+#: Only sentences with one of these, or with a long word of a notice that has none, are compared; no blanks, as a line may end there.
 CUE = r"(?i)licen[cs]|copyright|redistribut|permission|unencumbered"
 #: Names of files that speak for their folder.
 LICENSE_FILE = r"(?i)^(un)?licen[cs]e|^copying|^notice"
@@ -60,37 +60,48 @@ def _running(text: Column) -> Column:
     return F.regexp_replace(text, r"\R[\s*#/;%-]*+", " ")
 
 
-def _passages(text: Column) -> Column:
+def _notice_words(notice: str) -> list[str]:
+    return re.findall(r"[^\W_]+(?:\.[0-9]+)*", notice.lower())
+
+
+def _cues(notices: dict[str, list[str]]) -> str:
+    """The pattern of all cues: the usual ones, and the three longest words of each notice without any of them."""
+    own = {word for texts in notices.values() for notice in texts if not re.search(CUE, notice)
+           for word in sorted(set(_notice_words(notice)), key=lambda w: (-len(w), w))[:3]}
+    return "|".join([CUE, *(f"(?iu:{re.escape(word)})" for word in sorted(own))])
+
+
+def _passages(text: Column, cue: str) -> Column:
     """The words of each line, and of each sentence that may run over (commented) lines, that has a cue."""
     pieces = F.concat(F.split(text, r"\R"), F.split(_running(text), r"(?<=[.!?])\s++"))
-    found = F.array_distinct(F.transform(F.filter(pieces, lambda p: p.rlike(CUE)), _words))
-    return F.when(text.rlike(CUE), found).otherwise(F.array().cast("array<array<string>>"))
+    found = F.array_distinct(F.transform(F.filter(pieces, lambda p: p.rlike(cue)), _words))
+    return F.when(text.rlike(cue), found).otherwise(F.array().cast("array<array<string>>"))
 
 
-def _shapes(notices: dict[str, list[str]]) -> list[tuple[int, int]]:
+def _shapes(notices: dict[str, list[str]], cue: str) -> list[tuple[int, int]]:
     """For each notice the number of words before its first cue, and of all its words."""
     found = set()
     for notice in (n for texts in notices.values() for n in texts):
-        words = re.findall(r"[^\W_]+(?:\.[0-9]+)*", notice.lower())
-        found.update([(i, len(words)) for i, word in enumerate(words) if re.search(CUE, word)][:1])
+        words = _notice_words(notice)
+        found.update([(i, len(words)) for i, word in enumerate(words) if re.search(cue, word)][:1])
     return sorted(found)
 
 
-def _blocks(text: Column, shapes: list[tuple[int, int]]) -> Column:
+def _blocks(text: Column, shapes: list[tuple[int, int]], cue: str) -> Column:
     """The words of a text in blocks that have a cue, each with as many more on either side as windows need."""
     before, after = max((b for b, _ in shapes), default=0), max((n - b for b, n in shapes), default=0)
     words = F.concat(F.array_repeat(F.lit(""), before), _words(_running(text)))
     # bound to a variable, so that the words are found once and not for each block
     cut = F.flatten(F.transform(F.array(words), lambda w: F.transform(
         F.sequence(F.lit(1), F.greatest(F.size(w), F.lit(1)), F.lit(BLOCK)), lambda i: F.slice(w, i, before + BLOCK + after))))
-    return F.when(text.rlike(CUE), F.filter(cut, lambda b: F.exists(b, lambda w: w.rlike(CUE)))).otherwise(
+    return F.when(text.rlike(cue), F.filter(cut, lambda b: F.exists(b, lambda w: w.rlike(cue)))).otherwise(
         F.array().cast("array<array<string>>"))
 
 
-def _windows(block: Column, shapes: list[tuple[int, int]]) -> Column:
+def _windows(block: Column, shapes: list[tuple[int, int]], cue: str) -> Column:
     """Around each cue of a block the words that each notice would take up if that were its first cue."""
     before = max((b for b, _ in shapes), default=0)
-    cues = F.filter(F.sequence(F.lit(before), F.lit(before + BLOCK - 1)), lambda i: F.get(block, i).rlike(CUE))
+    cues = F.filter(F.sequence(F.lit(before), F.lit(before + BLOCK - 1)), lambda i: F.get(block, i).rlike(cue))
     laid = lambda i: F.array(*(F.slice(block, i - b + 1, n) for b, n in shapes))
     return F.flatten(F.transform(cues, laid)) if shapes else F.array().cast("array<array<string>>")
 
@@ -121,21 +132,22 @@ def find_licenses(files: DataFrame, carry: list[str], path: str = "path", text:
     """
     spark = files.sparkSession
     notices = NOTICES if notices is None else notices
-    shapes = _shapes(notices)
+    cue = _cues(notices)
+    shapes = _shapes(notices, cue)
     parts = F.filter(F.split(F.col(path), "/"), lambda p: p != "")
     rows_path, words_path, weights_path, own_path = (
         scratch_dir(spark, name) for name in ("licence-rows", "licence-words", "licence-weights", "licences"))
     # written once, so the row numbers hold
     (files.select(F.struct(*carry).alias("row"), F.col(path).alias("path"), parts.alias("parts"),
-                  _passages(F.coalesce(F.col(text), F.lit(""))).alias("passages"),
-                  _blocks(F.coalesce(F.col(text), F.lit("")), shapes).alias("blocks"))
+                  _passages(F.coalesce(F.col(text), F.lit("")), cue).alias("passages"),
+                  _blocks(F.coalesce(F.col(text), F.lit("")), shapes, cue).alias("blocks"))
      .select(F.monotonically_increasing_id().alias("at"), "*",
              F.when(F.size("parts") > 0, F.array_join(F.slice("parts", F.lit(1), F.size("parts") - 1), "/")).alias("folder"))
      .write.parquet(rows_path))
     rows = spark.read.parquet(rows_path)
     whole = rows.select("at", F.posexplode("passages").alias("passage", "words")).withColumn("window", F.lit(-1))
     windows = (rows.select("at", F.posexplode("blocks").alias("passage", "block"))
-               .select("at", "passage", F.posexplode(_windows(F.col("block"), shapes)).alias("window", "words")))
+               .select("at", "passage", F.posexplode(_windows(F.col("block"), shapes, cue)).alias("window", "words")))
     (whole.unionByName(windows).select(*PASSAGE, F.explode("words").alias("word")).where("word != ''")
      .groupBy(*PASSAGE, "word").agg(F.count("*").alias("times")).write.parquet(words_path))
     words = spark.read.parquet(words_path)

@@ -36,3 +36,12 @@ def test_notices_within_long_lines(spark):
     texts.append((None, "var a=b " * 300 + "he has a driving license " + "return c " * 300))
     got = find_licenses(spark.createDataFrame(texts, "name string, text string").selectExpr("name", "text", "'' AS path"), ["name"]).collect()
     assert len(got) == len(texts) and all(r.license == r.row.name for r in got)
+
+
+def test_own_notices_need_no_usual_cue(spark):
+    notices = {"Zlib": ["This software is provided as-is, without any express or implied warranty"], "Own": ["Frei für alle"]}
+    texts = [("Zlib", "/* This software is provided\n * as-is, without any express or implied warranty. */"), ("Own", "x = 1\n# FREI FÜR ALLE\n"),
+             ("Zlib", "a b " * 200 + notices["Zlib"][0] + " c d" * 200), (None, "nothing here")]
+    files = spark.createDataFrame(texts, "name string, text string").selectExpr("name", "text", "'' AS path")
+    got = find_licenses(files, ["name"], notices=notices).collect()
+    assert len(got) == 4 and all(r.license == r.row.name for r in got)
