@@ -13,6 +13,7 @@ from larkspur.llm.packing import pack_documents
 from larkspur.llm.personal_data import find_personal_data
 from larkspur.llm.quality import fit_quality, labelled_sample, score_quality
 from larkspur.llm.repeated_passages import remove_repeated_passages
+from larkspur.llm.repeated_strings import remove_repeated_strings
 from larkspur.llm.spans import as_text
 from larkspur.llm.vector_search import search_top_k
 from larkspur.sources.tables import read_table
@@ -86,6 +87,12 @@ def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
 
 
+def repeated_strings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many bytes of each document remain without strings that earlier documents have."""
+    cleaned = remove_repeated_strings(read_table(spark, base_dir, "documents"))
+    return cleaned.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def near_copies(spark: SparkSession, base_dir: str) -> DataFrame:
     """For each document the smallest id among the near-copies that links lead to."""
     return find_near_copies(read_table(spark, base_dir, "documents"))
