@@ -116,7 +116,7 @@ class Stretches:
         self.first = np.repeat(first, pieces) + part * MOST
         self.count = np.minimum(np.repeat(count, pieces) - part * MOST, MOST)
         self.owner = np.searchsorted(self.text_starts, self.first, side="right") - 1
-        self.anchors = least[self.first]
+        self.anchors = least[self.first] >> np.uint64(16)
         self.names = stretch_hashes(codes, self.first, self.first + self.count + LENGTH - 1)
 
 
@@ -128,54 +128,88 @@ def _first_of(*keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return order, fresh
 
 
-_ANCHORS = "slot long, doc_id long, anchor long, shared boolean"
+def _of_texts(batch: pd.DataFrame, known: bool = False) -> Iterator[tuple[Stretches, np.ndarray, np.ndarray]]:
+    """The stretches of a batch, the positions of those wanted, and their documents' ids.
+
+    ``known``: only stretches whose anchors are in the column ``anchors``.
+    """
+    for first, last in runs_of_texts(batch["text"]):
+        found = Stretches(batch["text"].iloc[first:last].tolist())
+        at = np.arange(len(found.first))
+        if known:
+            lists = batch["anchors"].iloc[first:last]
+            shared = mix(np.concatenate(lists.tolist()).view(np.uint64)) + np.repeat(np.arange(last - first), lists.map(len)).astype(np.uint64)
+            at = np.flatnonzero(np.isin(mix(found.anchors) + found.owner.astype(np.uint64), shared))
+        yield found, at, batch["doc_id"].to_numpy()[first:last][found.owner[at]]
+
+
+def _own_slots(keys: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    return mix(keys + mix(ids.astype(np.uint64))).view(np.int64)
+
+
+_ANCHORS = "slot long, doc_id long, anchor long"
 
 
 def _anchor_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """One row for each document and anchor.
+    """One row for each document and anchor, with ``anchor`` where the batch shows that it is shared.
 
-    The slot is the anchor for the first of a batch's documents with it.  The others are known
-    to share it, so they get slots of their own and no task meets all of them.
+    The slot is the anchor for the first of a batch's documents with it.  The others get slots
+    of their own, so no task meets all documents with a common anchor.
     """
     for batch in batches:
-        ids, anchors = [np.zeros(0, dtype=np.int64)], [np.zeros(0, dtype=np.uint64)]
-        for first, last in runs_of_texts(batch["text"]):
-            found = Stretches(batch["text"].iloc[first:last].tolist())
-            ids.append(batch["doc_id"].to_numpy()[first:last][found.owner])
-            anchors.append(found.anchors)
-        ids, anchors = np.concatenate(ids), np.concatenate(anchors)
+        found = [(s.anchors, ids) for s, _, ids in _of_texts(batch)]
+        if not found:
+            continue
+        anchors, ids = (np.concatenate(x) for x in zip(*found))
         order, fresh = _first_of(ids, anchors)
         ids, anchors = ids[order][fresh], anchors[order][fresh]
-        seen = np.zeros(len(ids) + 1, dtype=bool)
-        seen[1:-1] = anchors[1:] == anchors[:-1]
-        later = seen[:-1]
-        slots = np.where(later, mix(anchors + mix(ids.astype(np.uint64))), anchors)
-        yield pd.DataFrame({"slot": slots.view(np.int64), "doc_id": ids, "shared": later | seen[1:],
-                            "anchor": pd.arrays.IntegerArray(anchors.view(np.int64), mask=~later)})
+        later = np.zeros(len(ids) + 1, dtype=bool)
+        later[1:-1] = anchors[1:] == anchors[:-1]
+        slots = np.where(later[:-1], _own_slots(anchors, ids), anchors.view(np.int64))
+        yield pd.DataFrame({"slot": slots, "doc_id": ids, "anchor": pd.arrays.IntegerArray(
+            anchors.view(np.int64), mask=~(later[:-1] | later[1:]))})
 
 
-_STRETCHES = "anchor long, doc_id long, name long, data binary, strings int"
+_NAMES = "slot long, doc_id long, anchor long, name long, gone boolean, mixed boolean"
 
 
-def _stretch_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """The stretches of each text whose anchors are in the column ``anchors``.
+def _name_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The names of the stretches around shared anchors.
 
-    Where an earlier document of the batch has the same stretch, ``data`` is null: all its strings go.
+    ``gone``: an earlier document of the batch has the same stretch.  ``mixed``: the anchor has
+    several stretches in the batch.  Slots as above.
     """
+    for batch in batches:
+        found = [(s.anchors[at], s.names[at], ids) for s, at, ids in _of_texts(batch, known=True)]
+        if not found:
+            continue
+        anchors, names, ids = (np.concatenate(x) for x in zip(*found))
+        order, fresh = _first_of(ids, names, anchors)
+        anchors, names, ids = (x[order][fresh] for x in (anchors, names, ids))
+        new_anchor, new_name = np.ones((2, len(ids)), dtype=bool)
+        new_anchor[1:] = anchors[1:] != anchors[:-1]
+        new_name[1:] = new_anchor[1:] | (names[1:] != names[:-1])
+        several = np.bincount(np.cumsum(new_anchor) - 1, new_name) > 1
+        yield pd.DataFrame({
+            "slot": np.where(new_anchor, anchors.view(np.int64), _own_slots(names, ids)), "doc_id": ids,
+            "anchor": anchors.view(np.int64), "name": names.view(np.int64), "gone": ~new_name,
+            "mixed": several[np.cumsum(new_anchor) - 1]})
+
+
+_STRETCHES = "anchor long, doc_id long, name long, data binary, strings int"
+
+
+def _stretch_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The stretches around some anchors; ``data`` is null where an earlier document of the batch has the same."""
     for batch in batches:
         rows = []
-        for first, last in runs_of_texts(batch["text"]):
-            found = Stretches(batch["text"].iloc[first:last].tolist())
-            known = batch["anchors"].iloc[first:last]
-            owners = np.repeat(np.arange(last - first), known.map(len)).astype(np.uint64)
-            shared = mix(np.concatenate(known.tolist()).view(np.uint64)) + owners
-            at = np.flatnonzero(np.isin(mix(found.anchors) + found.owner.astype(np.uint64), shared))
+        for found, at, ids in _of_texts(batch, known=True):
             ends = found.first[at] + found.count[at] + LENGTH - 1
             data = found.codes.tobytes()
             rows.append(pd.DataFrame({
-                "anchor": found.anchors[at].view(np.int64), "doc_id": batch["doc_id"].to_numpy()[first:last][found.owner[at]],
-                "name": found.names[at].view(np.int64), "strings": found.count[at].astype(np.int32),
-                "data": [data[a:b] for a, b in zip(found.first[at].tolist(), ends.tolist())]}))
+                "anchor": found.anchors[at].view(np.int64), "doc_id": ids, "name": found.names[at].view(np.int64),
+                "data": [data[a:b] for a, b in zip(found.first[at].tolist(), ends.tolist())],
+                "strings": found.count[at].astype(np.int32)}))
         if rows:
             rows = pd.concat(rows).drop_duplicates(["doc_id", "name"]).sort_values("doc_id", kind="stable")
             rows.loc[rows.duplicated("name"), "data"] = None
@@ -290,11 +324,20 @@ def remove_repeated_strings(docs: DataFrame, doc_id: str = "doc_id", text: str =
               .select("doc_id", F.lit(True).alias("copied")))
 
     anchors = known.join(copies, "doc_id", "left_anti").mapInPandas(_anchor_rows, _ANCHORS)
-    shared = (anchors.withColumn("n", F.count("*").over(Window.partitionBy("slot"))).where("shared or n > 1")
+    same = Window.partitionBy("slot")
+    shared = (anchors.withColumn("n", F.count("*").over(same)).where("anchor is not null or n > 1")
               .groupBy("doc_id").agg(F.collect_list(F.coalesce("anchor", "slot")).alias("anchors")))
-    path = scratch_dir(spark, "stretches")
-    known.join(shared, "doc_id").mapInPandas(_stretch_rows, _STRETCHES).write.parquet(path)
-    stretches = spark.read.parquet(path)
+    # where all documents have the same stretch around an anchor, its name says enough
+    names_path, stretches_path = scratch_dir(spark, "stretch-names"), scratch_dir(spark, "stretches")
+    (known.join(shared, "doc_id").mapInPandas(_name_rows, _NAMES)
+     .withColumn("mixed", ~F.col("gone") & (F.max("mixed").over(same) | (F.min("name").over(same) < F.max("name").over(same))))
+     .withColumn("least", F.min("doc_id").over(same)).where("mixed or gone or least < doc_id")
+     .select("doc_id", "mixed", F.when(F.col("mixed"), F.col("anchor")).otherwise(F.col("name")).alias("key"))
+     .write.parquet(names_path))
+    names = spark.read.parquet(names_path)
+    mixed = names.where("mixed").groupBy("doc_id").agg(F.collect_set("key").alias("anchors"))
+    known.join(mixed, "doc_id").mapInPandas(_stretch_rows, _STRETCHES).write.parquet(stretches_path)
+    stretches = spark.read.parquet(stretches_path)
 
     compared = stretches.where("data is not null")
     common = compared.groupBy("anchor").count().where(F.col("count") > most).select("anchor")
@@ -305,8 +348,9 @@ def remove_repeated_strings(docs: DataFrame, doc_id: str = "doc_id", text: str =
     least = strings.groupBy("string").agg(F.min("doc_id").alias("least"))
     spread = strings.join(least, "string").where("least < doc_id").select(
         "doc_id", "name", F.expr("shiftleft(1L, at)").alias("mask"))
-    local = stretches.where("data is null").select("doc_id", "name", F.lit(-1).cast("long").alias("mask"))
-    found = (masks.unionByName(spread).unionByName(local).groupBy("doc_id")
+    whole = (stretches.where("data is null").select("doc_id", "name")
+             .unionByName(names.where("not mixed").select("doc_id", F.col("key").alias("name"))).withColumn("mask", F.lit(-1).cast("long")))
+    found = (masks.unionByName(spread).unionByName(whole).groupBy("doc_id")
              .agg(F.collect_list(F.struct("name", "mask")).alias("found"))
              .select("doc_id", F.col("found.name").alias("names"), F.col("found.mask").alias("masks")).join(copies, "doc_id", "full"))
     judged = known.join(found, "doc_id", "left").select("doc_id", "text", "names", "masks", F.coalesce("copied", F.lit(False)).alias("copied"))
