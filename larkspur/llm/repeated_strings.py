@@ -18,7 +18,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from larkspur.llm.hashing import BASE, BASE_INVERSE, mix, powers, runs_of_texts, stretch_hashes
-from larkspur.session import scratch_dir
 
 LENGTH, GRAM = 50, 16
 #: Strings in one stretch at most: as many as a mask of 64 bits can tell apart.
@@ -196,29 +195,43 @@ def _name_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             "mixed": several[np.cumsum(new_anchor) - 1]})
 
 
-_STRETCHES = "anchor long, doc_id long, name long, data binary, strings int"
+_STRETCHES = "slot long, doc_id long, name long, at int, strings int, data binary, mask long"
 
 
 def _stretch_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """The stretches around some anchors; ``data`` is null where an earlier document of the batch has the same."""
+    """The stretches around ``anchors``, and each string by itself around those that are also in ``crowded``.
+
+    ``at``: the first string of a row within its stretch.  Where an earlier document of the
+    batch has the same bytes, ``mask`` marks the strings as repeated and ``data`` is null.
+    """
     for batch in batches:
         rows = []
+        crowds = [c for c in batch["crowded"] if len(c)]
+        crowded = np.unique(np.concatenate(crowds)).view(np.uint64) if crowds else np.zeros(0, dtype=np.uint64)
         for found, at, ids in _of_texts(batch, known=True):
-            ends = found.first[at] + found.count[at] + LENGTH - 1
+            alone = np.isin(found.anchors[at], crowded)
+            rep = np.where(alone, found.count[at], 1)
+            place = np.where(np.repeat(alone, rep), np.arange(rep.sum()) - np.repeat(np.cumsum(rep) - rep, rep), 0)
+            first, count = np.repeat(found.first[at], rep) + place, np.repeat(np.where(alone, 1, found.count[at]), rep)
+            ends = first + count + LENGTH - 1
+            parts = stretch_hashes(found.codes, first, ends)
             data = found.codes.tobytes()
             rows.append(pd.DataFrame({
-                "anchor": found.anchors[at].view(np.int64), "doc_id": ids, "name": found.names[at].view(np.int64),
-                "data": [data[a:b] for a, b in zip(found.first[at].tolist(), ends.tolist())],
-                "strings": found.count[at].astype(np.int32)}))
+                "slot": np.where(np.repeat(alone, rep), parts, np.repeat(found.anchors[at], rep)).view(np.int64),
+                "doc_id": np.repeat(ids, rep), "name": np.repeat(found.names[at], rep).view(np.int64),
+                "at": place.astype(np.int32), "strings": count.astype(np.int32),
+                "data": [data[a:b] for a, b in zip(first.tolist(), ends.tolist())], "part": parts}))
         if rows:
-            rows = pd.concat(rows).drop_duplicates(["doc_id", "name"]).sort_values("doc_id", kind="stable")
-            rows.loc[rows.duplicated("name"), "data"] = None
-            yield rows
+            rows = pd.concat(rows, ignore_index=True).drop_duplicates(["doc_id", "name", "at"])
+            gone = rows.groupby("part")["doc_id"].transform("min") < rows["doc_id"]
+            every = ((np.int64(1) << rows["strings"].to_numpy(np.int64)) - 1) << rows["at"].to_numpy(np.int64)
+            yield rows.assign(data=rows["data"].where(~gone, None), slot=rows["slot"].where(~gone, rows["doc_id"]),
+                              mask=np.where(gone, every, 0)).drop(columns="part")
 
 
 def repeated_strings(rows: pd.DataFrame) -> np.ndarray:
-    """For each stretch a mask of its strings that a stretch of a smaller ``doc_id`` in ``rows`` also has."""
-    distinct = rows.sort_values("doc_id").drop_duplicates("name")  # with the smallest id of each
+    """For each row a mask of its strings that a row of a smaller ``doc_id`` also has."""
+    distinct = rows.sort_values("doc_id").drop_duplicates("data")  # with the smallest id of each
     codes = np.frombuffer(b"\0" + b"\0".join(distinct["data"]), dtype=np.uint8)
     count = distinct["strings"].to_numpy()
     starts = np.cumsum(count.astype(np.int64) + LENGTH) - count - LENGTH + 1
@@ -230,41 +243,42 @@ def repeated_strings(rows: pd.DataFrame) -> np.ndarray:
     least = np.full(len(codes) + 1, np.iinfo(np.int64).max)
     np.minimum.at(least, string, np.repeat(distinct["doc_id"].to_numpy(), count))
 
-    index = pd.Index(distinct["name"]).get_indexer(rows["name"])
+    index = pd.Index(distinct["data"]).get_indexer(rows["data"])
     own = count[index]
     place = np.arange(own.sum()) - np.repeat(np.cumsum(own) - own, own)
     string = string[np.repeat((np.cumsum(count) - count)[index], own) + place]
     bits = np.where(least[string] < np.repeat(rows["doc_id"].to_numpy(), own), np.int64(1) << place, 0)
-    return np.add.reduceat(bits, np.cumsum(own) - own)
+    return np.add.reduceat(bits, np.cumsum(own) - own) << rows["at"].to_numpy()
 
 
 _MASKS = "doc_id long, name long, mask long"
 
 
 def _mask_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Compare stretches that come sorted by anchor, some anchors at a time."""
-    def masks(rows: pd.DataFrame) -> pd.DataFrame:
+    """Compare stretches that come sorted by slot, some slots at a time."""
+    def masks(rows: list[pd.DataFrame]) -> pd.DataFrame:
+        rows = pd.concat(rows)
         rows = rows.assign(mask=repeated_strings(rows))
         return rows.loc[rows["mask"] != 0, ["doc_id", "name", "mask"]]
 
     waiting, size = [], 0
     for batch in batches:
+        gone = batch["data"].isna()
+        yield batch.loc[gone, ["doc_id", "name", "mask"]]
+        batch = batch[~gone]
         while len(batch):
-            if size >= BLOCK:  # the anchor that waits last may go on
-                more = int((batch["anchor"] == waiting[-1]["anchor"].iloc[-1]).sum())
-                waiting.append(batch.iloc[:more])
-                if more < len(batch):
-                    yield masks(pd.concat(waiting))
-                    waiting, size = [], 0
-                batch = batch.iloc[more:]
-                continue
-            sizes = batch["data"].map(len).cumsum().to_numpy()
-            take = int(np.searchsorted(sizes, max(BLOCK - size, 1))) + 1
+            take = int(np.searchsorted(batch["data"].map(len).cumsum(), BLOCK - size)) + 1
+            if size >= BLOCK:  # only the slot that came last may go on
+                take = int((batch["slot"] == waiting[-1]["slot"].iloc[-1]).sum())
             waiting.append(batch.iloc[:take])
-            size += int(sizes[min(take, len(sizes)) - 1])
+            if size >= BLOCK and take < len(batch):
+                yield masks(waiting)
+                waiting, size = [], 0
+            else:
+                size += int(batch["data"].iloc[:take].map(len).sum())
             batch = batch.iloc[take:]
     if waiting:
-        yield masks(pd.concat(waiting))
+        yield masks(waiting)
 
 
 def _kept_bytes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -307,11 +321,10 @@ def remove_repeated_strings(docs: DataFrame, doc_id: str = "doc_id", text: str =
     other bytes (binary: a cut may fall inside a character).  A null text counts as empty.
     Rows with a null id keep all bytes; rows that repeat an id count as one document.
 
-    ``most``: stretches of one anchor that are sorted in one task.  Those of a more common
-    anchor are compared string by string instead, spread over all tasks.
+    ``most``: documents whose different stretches around one anchor are sorted in one task.
+    Those of a more common anchor are cut into single strings, spread over all tasks.
     """
-    spark = docs.sparkSession
-    # without a needless alias, which would keep the joins below from sharing one shuffle of the texts
+    # one plan without intermediate tables or a needless alias, so that all joins share one shuffle of the texts
     key = F.col(doc_id) if doc_id == "doc_id" else F.col(doc_id).alias("doc_id")
     texts = docs.select(key, F.coalesce(F.col(text), F.lit("")).alias("text"))
     known = texts.where("doc_id is not null")
@@ -328,29 +341,20 @@ def remove_repeated_strings(docs: DataFrame, doc_id: str = "doc_id", text: str =
     shared = (anchors.withColumn("n", F.count("*").over(same)).where("anchor is not null or n > 1")
               .groupBy("doc_id").agg(F.collect_list(F.coalesce("anchor", "slot")).alias("anchors")))
     # where all documents have the same stretch around an anchor, its name says enough
-    names_path, stretches_path = scratch_dir(spark, "stretch-names"), scratch_dir(spark, "stretches")
-    (known.join(shared, "doc_id").mapInPandas(_name_rows, _NAMES)
-     .withColumn("mixed", ~F.col("gone") & (F.max("mixed").over(same) | (F.min("name").over(same) < F.max("name").over(same))))
-     .withColumn("least", F.min("doc_id").over(same)).where("mixed or gone or least < doc_id")
-     .select("doc_id", "mixed", F.when(F.col("mixed"), F.col("anchor")).otherwise(F.col("name")).alias("key"))
-     .write.parquet(names_path))
-    names = spark.read.parquet(names_path)
-    mixed = names.where("mixed").groupBy("doc_id").agg(F.collect_set("key").alias("anchors"))
-    known.join(mixed, "doc_id").mapInPandas(_stretch_rows, _STRETCHES).write.parquet(stretches_path)
-    stretches = spark.read.parquet(stretches_path)
-
-    compared = stretches.where("data is not null")
-    common = compared.groupBy("anchor").count().where(F.col("count") > most).select("anchor")
-    masks = (compared.join(common, "anchor", "left_anti").repartition("anchor").sortWithinPartitions("anchor")
+    names = (known.join(shared, "doc_id").mapInPandas(_name_rows, _NAMES)
+             .withColumn("mixed", ~F.col("gone") & (F.max("mixed").over(same) | (F.min("name").over(same) < F.max("name").over(same))))
+             .withColumn("least", F.min("doc_id").over(same)).where("mixed or gone or least < doc_id")
+             .select("doc_id", "mixed", F.when(F.col("mixed"), F.col("anchor")).otherwise(F.col("name")).alias("key")))
+    mixed = names.where("mixed")
+    # counted by a column that the others need too, so that they share the shuffle of the names
+    crowded = (mixed.groupBy("key").agg(F.count("doc_id").alias("n")).where(F.col("n") > most)
+               .select("key", F.lit(True).alias("crowded")))
+    wanted = mixed.join(crowded, "key", "left").groupBy("doc_id").agg(
+        F.collect_set("key").alias("anchors"), F.collect_set(F.when(F.col("crowded"), F.col("key"))).alias("crowded"))
+    masks = (known.join(wanted, "doc_id").mapInPandas(_stretch_rows, _STRETCHES).repartition("slot").sortWithinPartitions("slot")
              .mapInPandas(_mask_rows, _MASKS))
-    strings = (compared.join(common, "anchor").select("*", F.explode(F.sequence(F.lit(0), F.col("strings") - 1)).alias("at"))
-               .select("doc_id", "name", "at", F.expr(f"substring(data, at + 1, {LENGTH})").alias("string")))
-    least = strings.groupBy("string").agg(F.min("doc_id").alias("least"))
-    spread = strings.join(least, "string").where("least < doc_id").select(
-        "doc_id", "name", F.expr("shiftleft(1L, at)").alias("mask"))
-    whole = (stretches.where("data is null").select("doc_id", "name")
-             .unionByName(names.where("not mixed").select("doc_id", F.col("key").alias("name"))).withColumn("mask", F.lit(-1).cast("long")))
-    found = (masks.unionByName(spread).unionByName(whole).groupBy("doc_id")
+    whole = names.where("not mixed").select("doc_id", F.col("key").alias("name"), F.lit(-1).cast("long").alias("mask"))
+    found = (masks.unionByName(whole).groupBy("doc_id")
              .agg(F.collect_list(F.struct("name", "mask")).alias("found"))
              .select("doc_id", F.col("found.name").alias("names"), F.col("found.mask").alias("masks")).join(copies, "doc_id", "full"))
     judged = known.join(found, "doc_id", "left").select("doc_id", "text", "names", "masks", F.coalesce("copied", F.lit(False)).alias("copied"))
