@@ -14,6 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -79,8 +80,7 @@ class Stretches:
     of the whole stretch.  ``text_starts``: where each text begins, with the total at the end.
     """
 
-    def __init__(self, texts: list[str]):
-        parts = [t.encode("utf-8", "surrogatepass") for t in texts]
+    def __init__(self, parts: list[bytes]):
         self.codes = codes = np.frombuffer(b"".join(parts), dtype=np.uint8)
         sizes = np.array([len(p) for p in parts], dtype=np.int64)
         self.text_starts = np.concatenate(([0], np.cumsum(sizes)))
@@ -115,7 +115,7 @@ class Stretches:
         self.first = np.repeat(first, pieces) + part * MOST
         self.count = np.minimum(np.repeat(count, pieces) - part * MOST, MOST)
         self.owner = np.searchsorted(self.text_starts, self.first, side="right") - 1
-        self.anchors = least[self.first] >> np.uint64(16)
+        self.anchors = least[self.first] & ~np.uint64(0xFFFF)  # 48 bits tell enough apart and take less room
         self.names = stretch_hashes(codes, self.first, self.first + self.count + LENGTH - 1)
 
 
@@ -127,13 +127,29 @@ def _first_of(*keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return order, fresh
 
 
+def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Texts as compressed UTF-8, since they are the bulk of what is shuffled."""
+    for batch in batches:
+        data = [t.encode("utf-8", "surrogatepass") for t in batch["text"].to_pylist()]
+        packed = [pa.compress(d, "zstd", asbytes=True) for d in data]
+        yield pa.record_batch([batch["doc_id"], pa.array(map(len, data), pa.int64()), pa.array(packed, pa.binary())],
+                              names=["doc_id", "size", "packed"])
+
+
+def _runs(batch: pd.DataFrame) -> Iterator[tuple[int, int, list[bytes]]]:
+    """Parts of a batch of packed texts: the first row, the one after the last, and their bytes."""
+    sizes = batch["size"].tolist()
+    for first, last in runs_of_texts([range(n) for n in sizes]):
+        yield first, last, [pa.decompress(p, n, "zstd", asbytes=True) for p, n in zip(batch["packed"].iloc[first:last], sizes[first:last])]
+
+
 def _of_texts(batch: pd.DataFrame, known: bool = False) -> Iterator[tuple[Stretches, np.ndarray, np.ndarray]]:
     """The stretches of a batch, the positions of those wanted, and their documents' ids.
 
     ``known``: only stretches whose anchors are in the column ``anchors``.
     """
-    for first, last in runs_of_texts(batch["text"]):
-        found = Stretches(batch["text"].iloc[first:last].tolist())
+    for first, last, texts in _runs(batch):
+        found = Stretches(texts)
         at = np.arange(len(found.first))
         if known:
             lists = batch["anchors"].iloc[first:last]
@@ -191,18 +207,18 @@ def _name_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         several = np.bincount(np.cumsum(new_anchor) - 1, new_name) > 1
         yield pd.DataFrame({
             "slot": np.where(new_anchor, anchors.view(np.int64), _own_slots(names, ids)), "doc_id": ids,
-            "anchor": anchors.view(np.int64), "name": names.view(np.int64), "gone": ~new_name,
+            "anchor": pd.arrays.IntegerArray(anchors.view(np.int64), mask=new_anchor), "name": names.view(np.int64), "gone": ~new_name,
             "mixed": several[np.cumsum(new_anchor) - 1]})
 
 
-_STRETCHES = "slot long, doc_id long, name long, at int, strings int, data binary, mask long"
+_STRETCHES = "slot long, doc_id long, name long, at int, data binary"
 
 
 def _stretch_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """The stretches around ``anchors``, and each string by itself around those that are also in ``crowded``.
 
-    ``at``: the first string of a row within its stretch.  Where an earlier document of the
-    batch has the same bytes, ``mask`` marks the strings as repeated and ``data`` is null.
+    ``at``: the place of a single string within its stretch.  Where an earlier document of the
+    batch has the same bytes, ``data`` is null: all strings of the row are repeated.
     """
     for batch in batches:
         rows = []
@@ -219,21 +235,19 @@ def _stretch_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             rows.append(pd.DataFrame({
                 "slot": np.where(np.repeat(alone, rep), parts, np.repeat(found.anchors[at], rep)).view(np.int64),
                 "doc_id": np.repeat(ids, rep), "name": np.repeat(found.names[at], rep).view(np.int64),
-                "at": place.astype(np.int32), "strings": count.astype(np.int32),
+                "at": pd.arrays.IntegerArray(place.astype(np.int32), mask=~np.repeat(alone, rep)),
                 "data": [data[a:b] for a, b in zip(first.tolist(), ends.tolist())], "part": parts}))
         if rows:
             rows = pd.concat(rows, ignore_index=True).drop_duplicates(["doc_id", "name", "at"])
             gone = rows.groupby("part")["doc_id"].transform("min") < rows["doc_id"]
-            every = ((np.int64(1) << rows["strings"].to_numpy(np.int64)) - 1) << rows["at"].to_numpy(np.int64)
-            yield rows.assign(data=rows["data"].where(~gone, None), slot=rows["slot"].where(~gone, rows["doc_id"]),
-                              mask=np.where(gone, every, 0)).drop(columns="part")
+            yield rows.assign(data=rows["data"].where(~gone, None), slot=rows["slot"].where(~gone, rows["doc_id"])).drop(columns="part")
 
 
 def repeated_strings(rows: pd.DataFrame) -> np.ndarray:
     """For each row a mask of its strings that a row of a smaller ``doc_id`` also has."""
     distinct = rows.sort_values("doc_id").drop_duplicates("data")  # with the smallest id of each
     codes = np.frombuffer(b"\0" + b"\0".join(distinct["data"]), dtype=np.uint8)
-    count = distinct["strings"].to_numpy()
+    count = distinct["data"].map(len).to_numpy() - LENGTH + 1
     starts = np.cumsum(count.astype(np.int64) + LENGTH) - count - LENGTH + 1
     place = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
     order = suffix_order(codes)
@@ -248,7 +262,7 @@ def repeated_strings(rows: pd.DataFrame) -> np.ndarray:
     place = np.arange(own.sum()) - np.repeat(np.cumsum(own) - own, own)
     string = string[np.repeat((np.cumsum(count) - count)[index], own) + place]
     bits = np.where(least[string] < np.repeat(rows["doc_id"].to_numpy(), own), np.int64(1) << place, 0)
-    return np.add.reduceat(bits, np.cumsum(own) - own) << rows["at"].to_numpy()
+    return np.add.reduceat(bits, np.cumsum(own) - own) << rows["at"].fillna(0).to_numpy(np.int64)
 
 
 _MASKS = "doc_id long, name long, mask long"
@@ -264,7 +278,8 @@ def _mask_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     waiting, size = [], 0
     for batch in batches:
         gone = batch["data"].isna()
-        yield batch.loc[gone, ["doc_id", "name", "mask"]]
+        yield batch.loc[gone, ["doc_id", "name"]].assign(
+            mask=np.where(batch["at"][gone].isna(), np.int64(-1), np.int64(1) << batch["at"][gone].fillna(0).to_numpy(np.int64)))
         batch = batch[~gone]
         while len(batch):
             take = int(np.searchsorted(batch["data"].map(len).cumsum(), BLOCK - size)) + 1
@@ -284,9 +299,9 @@ def _mask_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def _kept_bytes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Cut the strings in ``masks`` out of each text, or all strings of a ``copied`` one."""
     for batch in batches:
-        for first, last in runs_of_texts(batch["text"]):
+        for first, last, texts in _runs(batch):
             own = batch.iloc[first:last]
-            found = Stretches(own["text"].tolist())
+            found = Stretches(texts)
             mask = np.where(own["copied"].to_numpy()[found.owner], np.int64(-1), np.int64(0))
             known = own["names"].map(lambda k: np.zeros(0, dtype=np.int64) if k is None else k)
             if known.map(len).any():
@@ -324,13 +339,13 @@ def remove_repeated_strings(docs: DataFrame, doc_id: str = "doc_id", text: str =
     ``most``: documents whose different stretches around one anchor are sorted in one task.
     Those of a more common anchor are cut into single strings, spread over all tasks.
     """
-    # one plan without intermediate tables or a needless alias, so that all joins share one shuffle of the texts
-    key = F.col(doc_id) if doc_id == "doc_id" else F.col(doc_id).alias("doc_id")
-    texts = docs.select(key, F.coalesce(F.col(text), F.lit("")).alias("text"))
-    known = texts.where("doc_id is not null")
+    # one plan without intermediate tables, so that all joins share one shuffle of the texts
+    texts = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
+    packed = texts.mapInArrow(_packed, "doc_id long, size long, packed binary")
+    known = packed.where("doc_id is not null")
 
     # a copy of a whole text loses all its strings, so only the first one goes on
-    marked = (known.groupBy("doc_id").agg(F.min(F.md5("text")).alias("whole"), F.max(F.md5("text")).alias("other"))
+    marked = (texts.where("doc_id is not null").groupBy("doc_id").agg(F.min(F.md5("text")).alias("whole"), F.max(F.md5("text")).alias("other"))
               .where("whole = other").drop("other"))  # an id with several texts goes on with all of them
     firsts = marked.groupBy("whole").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
     copies = (marked.join(firsts.where("first_id < last_id"), "whole").where("doc_id > first_id")
@@ -344,7 +359,7 @@ def remove_repeated_strings(docs: DataFrame, doc_id: str = "doc_id", text: str =
     names = (known.join(shared, "doc_id").mapInPandas(_name_rows, _NAMES)
              .withColumn("mixed", ~F.col("gone") & (F.max("mixed").over(same) | (F.min("name").over(same) < F.max("name").over(same))))
              .withColumn("least", F.min("doc_id").over(same)).where("mixed or gone or least < doc_id")
-             .select("doc_id", "mixed", F.when(F.col("mixed"), F.col("anchor")).otherwise(F.col("name")).alias("key")))
+             .select("doc_id", "mixed", F.when(F.col("mixed"), F.coalesce("anchor", "slot")).otherwise(F.col("name")).alias("key")))
     mixed = names.where("mixed")
     # counted by a column that the others need too, so that they share the shuffle of the names
     crowded = (mixed.groupBy("key").agg(F.count("doc_id").alias("n")).where(F.col("n") > most)
@@ -357,9 +372,9 @@ def remove_repeated_strings(docs: DataFrame, doc_id: str = "doc_id", text: str =
     found = (masks.unionByName(whole).groupBy("doc_id")
              .agg(F.collect_list(F.struct("name", "mask")).alias("found"))
              .select("doc_id", F.col("found.name").alias("names"), F.col("found.mask").alias("masks")).join(copies, "doc_id", "full"))
-    judged = known.join(found, "doc_id", "left").select("doc_id", "text", "names", "masks", F.coalesce("copied", F.lit(False)).alias("copied"))
+    judged = known.join(found, "doc_id", "left").select("doc_id", "size", "packed", "names", "masks", F.coalesce("copied", F.lit(False)).alias("copied"))
     nothing = F.lit(None).cast("array<long>")
-    without_id = texts.where("doc_id is null").select(
-        "doc_id", "text", nothing.alias("names"), nothing.alias("masks"), F.lit(False).alias("copied"))
+    without_id = packed.where("doc_id is null").select(
+        "doc_id", "size", "packed", nothing.alias("names"), nothing.alias("masks"), F.lit(False).alias("copied"))
     return judged.unionByName(without_id).mapInPandas(
         _kept_bytes, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
