@@ -24,7 +24,7 @@ LENGTH, GRAM = 50, 16
 #: Strings in one stretch at most: as many as a mask of 64 bits can tell apart.
 MOST = 60
 #: Bytes sorted at a time.
-BLOCK = 2_000_000
+BLOCK = 500_000
 
 
 def suffix_order(codes: np.ndarray) -> np.ndarray:
@@ -218,7 +218,8 @@ def _stretch_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """The stretches around ``anchors``, and each string by itself around those that are also in ``crowded``.
 
     ``at``: the place of a single string within its stretch.  Where an earlier document of the
-    batch has the same bytes, ``data`` is null: all strings of the row are repeated.
+    batch has the same bytes, ``data`` is null: all strings of the row are repeated.  ``name`` is
+    0 where it follows from ``data``.
     """
     for batch in batches:
         rows = []
@@ -240,11 +241,12 @@ def _stretch_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         if rows:
             rows = pd.concat(rows, ignore_index=True).drop_duplicates(["doc_id", "name", "at"])
             gone = rows.groupby("part")["doc_id"].transform("min") < rows["doc_id"]
-            yield rows.assign(data=rows["data"].where(~gone, None), slot=rows["slot"].where(~gone, rows["doc_id"])).drop(columns="part")
+            yield rows.assign(data=rows["data"].where(~gone, None), slot=rows["slot"].where(~gone, rows["doc_id"]),
+                              name=rows["name"].where(gone | rows["at"].notna(), 0)).drop(columns="part")
 
 
-def repeated_strings(rows: pd.DataFrame) -> np.ndarray:
-    """For each row a mask of its strings that a row of a smaller ``doc_id`` also has."""
+def repeated_strings(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """For each row a mask of its strings that a row of a smaller ``doc_id`` also has, and the name of its stretch."""
     distinct = rows.sort_values("doc_id").drop_duplicates("data")  # with the smallest id of each
     codes = np.frombuffer(b"\0" + b"\0".join(distinct["data"]), dtype=np.uint8)
     count = distinct["data"].map(len).to_numpy() - LENGTH + 1
@@ -262,7 +264,9 @@ def repeated_strings(rows: pd.DataFrame) -> np.ndarray:
     place = np.arange(own.sum()) - np.repeat(np.cumsum(own) - own, own)
     string = string[np.repeat((np.cumsum(count) - count)[index], own) + place]
     bits = np.where(least[string] < np.repeat(rows["doc_id"].to_numpy(), own), np.int64(1) << place, 0)
-    return np.add.reduceat(bits, np.cumsum(own) - own) << rows["at"].fillna(0).to_numpy(np.int64)
+    names = stretch_hashes(codes, starts, starts + count + LENGTH - 1).view(np.int64)[index]
+    return (np.add.reduceat(bits, np.cumsum(own) - own) << rows["at"].fillna(0).to_numpy(np.int64),
+            np.where(rows["name"] == 0, names, rows["name"]))
 
 
 _MASKS = "doc_id long, name long, mask long"
@@ -272,8 +276,8 @@ def _mask_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Compare stretches that come sorted by slot, some slots at a time."""
     def masks(rows: list[pd.DataFrame]) -> pd.DataFrame:
         rows = pd.concat(rows)
-        rows = rows.assign(mask=repeated_strings(rows))
-        return rows.loc[rows["mask"] != 0, ["doc_id", "name", "mask"]]
+        mask, name = repeated_strings(rows)
+        return pd.DataFrame({"doc_id": rows["doc_id"].to_numpy(), "name": name, "mask": mask})[mask != 0]
 
     waiting, size = [], 0
     for batch in batches:
