@@ -11,6 +11,7 @@ from larkspur.llm.exact_copies import find_copies
 from larkspur.llm.near_copies import find_near_copies
 from larkspur.llm.packing import pack_documents
 from larkspur.llm.personal_data import find_personal_data
+from larkspur.llm.phrases import find_collocations
 from larkspur.llm.quality import fit_quality, labelled_sample, score_quality
 from larkspur.llm.repeated_passages import remove_repeated_passages
 from larkspur.llm.repeated_strings import remove_repeated_strings
@@ -93,6 +94,11 @@ def repeated_strings(spark: SparkSession, base_dir: str) -> DataFrame:
     return cleaned.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
 
 
+def collocations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 2000 phrases of each language whose words belong together most."""
+    return find_collocations(read_table(spark, base_dir, "documents"))
+
+
 def near_copies(spark: SparkSession, base_dir: str) -> DataFrame:
     """For each document the smallest id among the near-copies that links lead to."""
     return find_near_copies(read_table(spark, base_dir, "documents"))
