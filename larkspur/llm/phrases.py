@@ -12,6 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,6 +25,8 @@ ROLES = np.zeros(256, dtype=np.uint8)
 ROLES[list(b" \t")] = 1
 ROLES[list(b".,;:!?\n\x0b\x0c\r")] = 2
 SIZE = np.uint64(3)
+#: Ranges of fingerprints for each shuffle partition; a task adds up one range at a time.
+PARTS = 16
 
 
 class Phrases:
@@ -65,27 +68,68 @@ def _salts(langs: pd.Series) -> np.ndarray:
     return langs.map(known).to_numpy(np.uint64)
 
 
-def _counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Fingerprints with their number of occurrences and a document that has them."""
+def _counted(batches: Iterator[pd.DataFrame], parts: int) -> Iterator[pd.DataFrame]:
+    """Fingerprints with their number of occurrences and a document that has them, packed by ranges of fingerprints.
+
+    Most phrases are rare, so a row for each would mostly be overhead.  ``data`` holds the
+    differences between fingerprints, their bytes column by column, then counts and documents.
+    """
+    width = np.uint64((1 << 64) // parts + 1)
     for batch in batches:
         salts = _salts(batch["lang"])
-        for first, last in runs_of_texts(batch["text"], 1 << 22):
+        for first, last in runs_of_texts(batch["text"], 1 << 21):
             found = Phrases(batch["text"].iloc[first:last].tolist(), salts[first:last])
-            prints, places = np.concatenate(found.prints), found.owner[np.concatenate(found.first)]
-            yield pd.DataFrame({"phrase": found.whole.view(np.int64), "n": found.words, "place": batch["place"].iloc[first:last]}
-                               )[found.words > 0].groupby("phrase", as_index=False).agg({"n": "sum", "place": "min"})
+            places = batch["place"].to_numpy(np.int32)[first:last]
+            prints = np.concatenate((*found.prints, found.whole))
+            places = np.concatenate((places[found.owner[np.concatenate(found.first)]], places))
+            times = np.concatenate((np.ones(len(prints) - len(found.whole), dtype=np.int64), found.words))
             order = np.argsort(prints)
             prints = prints[order]
             heads = np.flatnonzero(np.diff(prints, prepend=~prints[:1]))
-            yield pd.DataFrame({"phrase": prints[heads].view(np.int64), "n": np.diff(heads, append=len(prints)),
-                                "place": batch["place"].to_numpy()[first:last][places[order[heads]]]})
+            prints, places, times = prints[heads], places[order[heads]], np.add.reduceat(times[order], heads)
+            edges = np.flatnonzero(np.diff(prints // width, prepend=np.uint64(parts)))
+            rows = []
+            for a, b in zip(edges.tolist(), [*edges[1:].tolist(), len(prints)]):
+                steps = np.diff(prints[a:b], prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8).T
+                packed = steps.tobytes() + times[a:b].astype(np.int32).tobytes() + places[a:b].tobytes()
+                rows.append((int(prints[a] // width), b - a, pa.compress(packed, "zstd", asbytes=True)))
+            yield pd.DataFrame(rows, columns=["part", "size", "data"])
+
+
+def _added(batches: Iterator[pd.DataFrame], least: int) -> Iterator[pd.DataFrame]:
+    """Add up the counts of each part; rows come sorted by part."""
+    def summed(rows: list[tuple[int, bytes]]) -> pd.DataFrame:
+        prints, times, places = [], [], []
+        for n, data in rows:
+            data = np.frombuffer(pa.decompress(data, 16 * n, "zstd", asbytes=True), dtype=np.uint8)
+            prints.append(np.cumsum(np.ascontiguousarray(data[:8 * n].reshape(8, n).T).view(np.uint64)[:, 0], dtype=np.uint64))
+            times.append(data[8 * n:12 * n].view(np.int32))
+            places.append(data[12 * n:].view(np.int32))
+        prints, times, places = np.concatenate(prints), np.concatenate(times).astype(np.int64), np.concatenate(places)
+        order = np.argsort(prints)
+        prints, places = prints[order], places[order]
+        heads = np.flatnonzero(np.diff(prints, prepend=~prints[:1]))
+        found = pd.DataFrame({"phrase": prints[heads].view(np.int64), "n": np.add.reduceat(times[order], heads),
+                              "one": np.minimum.reduceat(places, heads), "other": np.maximum.reduceat(places, heads)})
+        return found[found["n"] >= least]
+
+    part, waiting = None, []
+    for batch in batches:
+        for now, size, data in zip(batch["part"], batch["size"], batch["data"]):
+            if now != part and waiting:
+                yield summed(waiting)
+                waiting = []
+            part = now
+            waiting.append((size, data))
+    if waiting:
+        yield summed(waiting)
 
 
 def _worded(batches: Iterator[pd.DataFrame], spread: np.ndarray | None = None) -> Iterator[pd.DataFrame]:
     """The occurrences of the fingerprints in ``wanted``, or of those in ``spread``, counted by their words."""
     for batch in batches:
         salts = _salts(batch["lang"])
-        for first, last in runs_of_texts(batch["text"], 1 << 22):
+        for first, last in runs_of_texts(batch["text"], 1 << 21):
             own = batch.iloc[first:last]
             found = Phrases(own["text"].tolist(), salts[first:last])
             if spread is None:
@@ -118,9 +162,10 @@ def count_phrases(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", l
     texts = docs.select(F.hash(doc_id, text).alias("place"), F.coalesce(F.col(lang), F.lit("und")).alias("lang"),
                         F.coalesce(F.col(text), F.lit("")).alias("text"))
     counts_path, worded_path = scratch_dir(spark, "phrase-counts"), scratch_dir(spark, "phrase-words")
-    (texts.mapInPandas(_counted, "phrase long, n long, place int").groupBy("phrase")
-     .agg(F.sum("n").alias("n"), F.min("place").alias("one"), F.max("place").alias("other")).where(F.col("n") >= least)
-     .write.parquet(counts_path))
+    parts = PARTS * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    (texts.mapInPandas(lambda batches: _counted(batches, parts), "part int, size int, data binary")
+     .repartition("part").sortWithinPartitions("part")
+     .mapInPandas(lambda batches: _added(batches, least), "phrase long, n long, one int, other int").write.parquet(counts_path))
     counts = spark.read.parquet(counts_path)
 
     places = (counts.select("phrase", F.explode(F.array_distinct(F.array("one", "other"))).alias("place"))
