@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larkspur.llm.byte_pairs import decode_ids, default_ranks_path, encode_texts
+from larkspur.llm.conversation_trie import branched, build_trie
 from larkspur.llm.credentials import find_secrets
 from larkspur.llm.exact_copies import find_copies
 from larkspur.llm.near_copies import find_near_copies
@@ -99,6 +100,11 @@ def collocations(spark: SparkSession, base_dir: str) -> DataFrame:
     return find_collocations(read_table(spark, base_dir, "documents"))
 
 
+def conversation_prefixes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The trie of conversations that are branched off the first of every five."""
+    return build_trie(*branched(read_table(spark, base_dir, "conversations")))
+
+
 def near_copies(spark: SparkSession, base_dir: str) -> DataFrame:
     """For each document the smallest id among the near-copies that links lead to."""
     return find_near_copies(read_table(spark, base_dir, "documents"))
