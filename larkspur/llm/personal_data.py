@@ -4,7 +4,7 @@ E-mail addresses, network addresses, card and phone numbers are found by their f
 are the seeds of a bootstrap: the word before a seed (a cue such as ``mail:``) is a lexical
 pattern.  Cues and the identifier-like tokens after them form a graph, scored in turns: a cue
 is as good as the share of its occurrences that precede a known identifier, a token as good
-as its best cue.  Tokens after a trusted cue are reported as well, as kind ``context``.
+as its best other cue, so no cue vouches for itself.  Tokens after a trusted cue are reported as well, as kind ``context``.
 """
 
 from __future__ import annotations
@@ -95,9 +95,12 @@ def find_personal_data(docs: DataFrame, carry: list[str], text: str = "text", tu
     share = (F.sum(F.col("score") * F.col("times")) / F.max("count")).alias("trust")
     for _ in range(turns):
         trust = scored.groupBy("cue").agg(share)
-        best = edges.join(trust, "cue").groupBy("value").agg(
-            F.greatest(F.max("seed"), F.least(F.max("trust"), F.lit(1.0))).alias("score"))
-        scored = edges.join(best, "value")
+        rated = edges.join(trust, "cue")
+        best = rated.groupBy("value").agg(F.max("seed").alias("known"), F.max(F.struct("trust", F.col("cue").alias("by"))).alias("best"))
+        second = (rated.join(best, "value").where(F.col("cue") != F.col("best.by")).groupBy("value").agg(F.max("trust").alias("next")))
+        other = F.when(F.col("cue") != F.col("best.by"), F.col("best.trust")).otherwise(F.coalesce("next", F.lit(0.0)))
+        scored = edges.join(best, "value").join(second, "value", "left").withColumn(
+            "score", F.greatest("known", F.least(other, F.lit(1.0)))).select("cue", "value", "seed", "times", "count", "score")
     trusted = scored.groupBy("cue").agg(share).where(F.col("trust") >= confidence).select("cue")
     unseen = (places.where("kind = 'token'").join(trusted, "cue").groupBy("at")
               .agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("unseen")))

@@ -100,28 +100,26 @@ def train(features: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, slo
     return QualityModel((vectors @ (output[1] - output[0])).astype(np.float32), float(bias[1] - bias[0]))
 
 
-def read_features(texts: list[str], slots: int, most: int) -> list[tuple[np.ndarray, np.ndarray]]:
-    """For each text its distinct slots and their shares, at most the ``most`` frequent ones."""
+def read_features(texts: list[str], slots: int) -> list[tuple[np.ndarray, np.ndarray]]:
+    """For each text its distinct slots and their shares."""
     found = [(np.zeros(0, dtype=np.int32), np.zeros(0, dtype=np.float32))] * len(texts)
     for slot, owner in text_features(texts, slots):
         pairs, counts = np.unique(owner * slots + slot, return_counts=True)
         owners, first = np.unique(pairs // slots, return_index=True)
         for i, at, n in zip(owners, np.split(pairs % slots, first[1:]), np.split(counts, first[1:])):
-            keep = np.sort(np.argsort(-n, kind="stable")[:most])
-            found[i] = at[keep].astype(np.int32), (n[keep] / n[keep].sum()).astype(np.float32)
+            found[i] = at.astype(np.int32), (n / n.sum()).astype(np.float32)
     return found
 
 
-def fit_quality(labelled: DataFrame, text: str = "text", label: str = "label", slots: int = 1 << 18,
-                most_features: int = 20_000) -> QualityModel:
+def fit_quality(labelled: DataFrame, text: str = "text", label: str = "label", slots: int = 1 << 18) -> QualityModel:
     """Learn from a bounded table of texts with labels 0 and 1; rows without a label are left out.
 
-    The tasks turn whole texts into features.  The rows' features are gathered for training,
-    up to ``most_features`` for each, so the caller must bound the number of rows.
+    The tasks turn whole texts into features.  These are gathered for training, up to ``slots``
+    numbers for each row, so the caller must bound the number of rows.
     """
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = read_features(batch["text"].tolist(), slots, most_features)
+            found = read_features(batch["text"].tolist(), slots)
             yield pd.DataFrame({"slots": [x for x, _ in found], "shares": [x for _, x in found], "label": batch["label"]})
 
     rows = labelled.select(F.coalesce(F.col(text), F.lit("")).alias("text"), F.col(label).cast("int").alias("label"))

@@ -161,6 +161,14 @@ def test_cues_of_repeated_identifiers_are_trusted(spark):
     assert got[40] == {("context", "user9(at)example")} and not got[60]
 
 
+def test_no_cue_vouches_for_itself(spark):
+    """Made up: a common word stands before some addresses and more years; another cue shows an unseen identifier."""
+    texts = [(i, f"reach us at user{i}@example.org now") for i in range(20)] + [(100 + i, f"it happened at {1900 + i} hours") for i in range(80)]
+    texts += [(200 + i, f"mail: user{i}@example.org") for i in range(9)] + [(300, "mail: box7(at)example"), (301, "seen at box7(at)example")]
+    got = spans_by_text(find_personal_data(spark.createDataFrame(texts, "doc_id long, text string"), ["doc_id", "text"]))
+    assert not any(got[100 + i] for i in range(80)) and got[300] == {("context", "box7(at)example")} and not got[301]
+
+
 def test_cues_are_whole_words(spark):
     """Made-up contacts after words with digits, and after a long word."""
     cues = ["tel2:", "x" * 90 + ":"]
