@@ -112,22 +112,14 @@ def quantile_boundaries(df: DataFrame, cols: Sequence[str], num_buckets: int = 1
 
     Interior candidates are the approximate j/num_buckets quantiles (j = 1..num_buckets-1),
     each an actual column value whose rank is within ``relative_error * n`` of the exact
-    rank.  Coinciding candidates merge, and a candidate at the column minimum is dropped
-    because the bucket below it would be empty; so a constant column gets one bucket.
+    rank.  Coinciding candidates merge.  One at the column minimum stays and leaves the first
+    bucket empty, so a constant column gets two buckets.
     All columns come from one pass of mergeable sketches; the result has at most
     ``num_buckets + 1`` numbers per column.
     """
-    probs = [0.0] + [j / num_buckets for j in range(1, num_buckets)]
+    probs = [j / num_buckets for j in range(1, num_buckets)]
     per_col = df.approxQuantile(list(cols), probs, relative_error)
-    out = []
-    for qs in per_col:
-        if not qs:  # no rows
-            out.append([-math.inf, math.inf])
-            continue
-        low = qs[0]
-        interior = sorted({0.0 if q == 0 else q for q in qs[1:] if q > low})
-        out.append([-math.inf] + interior + [math.inf])
-    return out
+    return [[-math.inf, *sorted({0.0 if q == 0 else q for q in qs}), math.inf] for qs in per_col]
 
 
 def numeric_columns(df: DataFrame, without: Sequence[str] = ()) -> list[str]:
@@ -144,7 +136,7 @@ def fit_quantile_buckets(df: DataFrame, cols: Sequence[str] | None = None, num_b
     """
     cols = numeric_columns(df) if cols is None else list(cols)
     splits = quantile_boundaries(df, cols, num_buckets, relative_error)
-    # A Bucketizer needs two buckets per column; a one-bucket column gets an extra top
+    # A Bucketizer needs two buckets per column; without rows there is one, which gets an extra top
     # boundary at the largest double, so every finite value still lands in bucket 0.
     padded = [b if len(b) > 2 else [-math.inf, sys.float_info.max, math.inf] for b in splits]
     return Bucketizer(splitsArray=padded, inputCols=cols, outputCols=[c + "_bucket" for c in cols])

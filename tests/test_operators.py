@@ -32,13 +32,15 @@ def test_stats_on_hand_made_rows(spark):
 
 def test_pivot_and_dates(spark):
     sales = spark.createDataFrame(
-        [("p", 1000, "2021-01-02"), ("p", 3000, "2021-01-02"), ("q", 5, "2021-01-01"), ("q", 1, "bad")],
+        [("p", 1000, "2021-01-02"), ("p", 3000, "2021-01-02"), ("q", 5, "2021-01-01")],
         "product string, amount int, dt string")
     dates = [r.dt for r in S.sorted_dates(sales, "dt").collect()]
     assert dates == ["2021-01-01", "2021-01-02"]
     wide = C.rename_by_position(S.pivot_sum(sales, "product", "dt", "amount", dates), dates)
     got = {r.product: (r.before_1, r.before_2) for r in wide.collect()}
     assert got == {"p": (None, 4000), "q": (5, None)}
+    with pytest.raises(Exception, match="not a date: bad"):
+        S.sorted_dates(sales.unionByName(sales.limit(1).withColumn("dt", F.lit("bad"))), "dt").collect()
 
 
 def test_column_operators(spark):

@@ -58,7 +58,7 @@ def test_quantile_buckets_laws(spark, sf001):
             assert b.low == buckets[j - 1].high and b.low > buckets[j - 1].low
             assert b.low in col
         if len(set(col)) == 1:
-            assert len(buckets) == 1
+            assert [(b.low, b.high) for b in buckets] == [(-math.inf, col[0]), (col[0], math.inf)]
 
 
 def test_keyed_split_ignores_partitioning(spark, sf001):
