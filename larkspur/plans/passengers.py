@@ -9,6 +9,7 @@ from larkspur.operators.classifiers import label_probability
 from larkspur.operators.features import (
     exclude_columns_like, flag_equals, impute_mean, index_by_frequency, keyed_split_is_train, number_or_null,
 )
+from larkspur.operators.preparation import apply_preparation, learn_preparation
 from larkspur.plans.classify import classify_table
 from larkspur.session import scratch_dir
 from larkspur.sources.tables import read_table
@@ -70,6 +71,23 @@ def passenger_features(spark: SparkSession, base_dir: str) -> DataFrame:
     return prepare_passenger_features(read_passengers(spark, base_dir))
 
 
+def passenger_new_features(spark: SparkSession, base_dir: str, path: str | None = None) -> DataFrame:
+    """Features of the passengers whose survival is unknown, prepared as learned from all others.
+
+    The indexes and means are saved under ``path`` (a fresh folder under the checkpoint folder
+    when not given) and read back, as a job that scores new passengers later would do.
+    """
+    people = read_passengers(spark, base_dir).withColumn("sex", flag_equals(F.col("Sex"), "male"))
+    is_known = F.coalesce(F.col("Survived").isin("0", "1"), F.lit(False))
+    numbers = ["Pclass", "Age", "SibSp", "Parch", "Fare"]
+    path = path or scratch_dir(spark, "passenger-preparation")
+    learn_preparation(people.where(is_known), CATEGORY_COLUMNS, numbers, path)
+    new = apply_preparation(people.where(~is_known), CATEGORY_COLUMNS, numbers, path)
+    names = {c: f"{c}_encode_imputed" for c in CATEGORY_COLUMNS}
+    return new.select("PassengerId", *(F.col(c).cast("double").alias(names.get(c, f"{c}_imputed")) for c in
+                                       ["Pclass", "sex", "Age", "SibSp", "Parch", "Fare", *CATEGORY_COLUMNS]))
+
+
 def passenger_survival_predictions(spark: SparkSession, base_dir: str, seed: int = 42) -> DataFrame:
     """The chance of survival of every passenger, by a forest that learns from 80 % of those whose fate is known."""
     people = read_passengers(spark, base_dir)
@@ -137,3 +155,14 @@ SELECT PassengerId, Survived,
                            "Ticket_encode", "Cabin_encode", "Embarked_encode"]) + """
 FROM cast_rows
 """
+
+_KNOWN = "(SELECT * FROM passengers WHERE Survived IN ('0', '1'))"
+PASSENGER_NEW_FEATURES_SQL = "WITH base AS (SELECT 1 AS one)" + "".join(
+    _ENCODE.format(c=c).replace("FROM passengers", f"FROM {_KNOWN}") for c in CATEGORY_COLUMNS) + "\nSELECT p.PassengerId,\n" + ",\n".join(
+    [f"coalesce({_NUM.format(c='p.Pclass')}, (SELECT avg({_NUM.format(c='Pclass')}) FROM {_KNOWN})) AS Pclass_imputed",
+     "CASE WHEN p.Sex = 'male' THEN 1.0::DOUBLE ELSE 0.0::DOUBLE END AS sex_imputed"]
+    + [f"coalesce({_NUM.format(c='p.' + c)}, (SELECT avg({_NUM.format(c=c)}) FROM {_KNOWN})) AS {c}_imputed" for c in ("Age", "SibSp", "Parch", "Fare")]
+    + [f"CAST(coalesce({c}_rank.i, (SELECT count(*) FROM {c}_rank)) AS DOUBLE) AS {c}_encode_imputed" for c in CATEGORY_COLUMNS]
+) + "\nFROM passengers p" + "".join(f" LEFT JOIN {c}_rank ON {c}_rank.v = p.{c}" for c in CATEGORY_COLUMNS) + """
+WHERE p.Survived IS NULL OR p.Survived NOT IN ('0', '1')
+"""

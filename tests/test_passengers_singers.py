@@ -11,6 +11,7 @@ EXACT = [
     ("passenger_survival_rates", PS.passenger_survival_rates, PS.PASSENGER_SURVIVAL_RATES_SQL),
     ("passenger_feature_columns", PS.passenger_feature_columns, PS.PASSENGER_FEATURE_COLUMNS_SQL),
     ("passenger_features", PS.passenger_features, PS.PASSENGER_FEATURES_SQL),
+    ("passenger_new_features", PS.passenger_new_features, PS.PASSENGER_NEW_FEATURES_SQL),
     ("singer_song_explode", S.singer_song_explode, S.SINGER_SONG_EXPLODE_SQL),
     ("singer_has_song", S.singer_has_song, S.SINGER_HAS_SONG_SQL),
     ("singer_map_lookup", S.singer_map_lookup, S.SINGER_MAP_LOOKUP_SQL),
@@ -75,3 +76,16 @@ def test_survival_predictions(spark, data_root):
     assert sum(r.survived == r.prediction for r in test) / len(test) >= max(share, 1 - share) + 0.1
     again = passenger_survival_predictions(spark, data_root + "/sf0.1").collect()
     assert sorted(map(tuple, again), key=str) == sorted(map(tuple, rows), key=str)
+
+
+def test_saved_preparation_serves_later_rows(spark, tmp_out):
+    from larkspur.operators.preparation import apply_preparation, learn_preparation
+
+    schema = "id int, kind string, size string"
+    known = spark.createDataFrame([(1, "b", "1"), (2, "b", "?"), (3, "a", "4"), (4, "a", None), (5, "c", "NaN"), (6, None, "1")], schema)
+    learn_preparation(known, ["kind"], ["size"], tmp_out + "/own")
+    later = spark.createDataFrame([(7, "a", None), (8, "c", "9"), (9, None, "x"), (10, "new", "-1")], schema)
+    got = {tuple(r) for r in apply_preparation(later, ["kind"], ["size"], tmp_out + "/own").collect()}
+    assert got == {(7, 0.0, 2.0), (8, 2.0, 9.0), (9, 3.0, 2.0), (10, 3.0, -1.0)}
+    learn_preparation(known.where("false"), ["kind"], ["size"], tmp_out + "/none")
+    assert {tuple(r) for r in apply_preparation(later.limit(1), ["kind"], ["size"], tmp_out + "/none").collect()} == {(7, 0.0, None)}
