@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from larkspur.llm.spans import Kind, add_spans, overlaps
+from larkspur.llm.spans import Kind, add_spans, apart
 from larkspur.session import scratch_dir
 
 _ASSIGN = r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*+[:=]\x20*+["']?([A-Za-z0-9+/_.=-]++)"""
@@ -39,7 +39,7 @@ def find_secrets(docs: DataFrame, carry: list[str], text: str = "text", scope: i
     spark = docs.sparkSession
     rows = docs.select(F.struct(*carry).alias("row"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     marked = add_spans(rows, "text", [*FORMATS, *PARTS]).withColumn("base", F.concat(*(k.name for k in FORMATS)))
-    weak = F.filter(F.concat(*(k.name for k in PARTS)), lambda p: ~overlaps(p, F.col("base")))
+    weak = apart(F.concat(*(k.name for k in PARTS)), F.col("base"))
     order = F.create_map(*(F.lit(x) for i, k in enumerate([*FORMATS, *PARTS]) for x in (k.name, i)))
     placed = F.transform(F.concat("base", weak), lambda s: F.struct(
         s.start.alias("start"), order[s.kind].alias("rank"), s.end.alias("end"), s.kind.alias("kind")))

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from larkspur.llm.spans import Kind, add_spans, mask, overlaps
+from larkspur.llm.spans import Kind, add_spans, apart, each_run, mask
 from larkspur.session import scratch_dir
 
 BLANK = r"\x20\x09-\x0D"
@@ -46,6 +46,10 @@ TOKEN = Kind("token", rf"(?<![^{BLANK}])[^{BLANK}0-9@]*+[0-9@](?:[^{BLANK}]*[^{B
 #: The word before each word that holds a token.
 AHEAD = rf"(?<![^{BLANK}])([^{BLANK}]++)[{BLANK}]++(?=[^{BLANK}0-9@]*+[0-9@])"
 
+#: A token with the word before it, and a span with its cue, which may be ``joined`` to it.
+CUED = "struct<kind:string,start:int,end:int,value:string,cue:string>"
+PLACE = "struct<kind:string,start:int,end:int,value:string,cue:string,joined:boolean>"
+
 
 def find_personal_data(docs: DataFrame, carry: list[str], text: str = "text", turns: int = 3,
                        confidence: float = 0.5, support: int = 3) -> DataFrame:
@@ -57,7 +61,7 @@ def find_personal_data(docs: DataFrame, carry: list[str], text: str = "text", tu
     kept.  A cue is the whole word before an identifier, or what the identifier is joined to.
     """
     spark = docs.sparkSession
-    rows = docs.select(F.struct(*carry).alias("row"), F.coalesce(F.col(text), F.lit("")).alias("text"))
+    rows = docs.select(F.struct(*carry).alias("row"), F.coalesce(F.col(f"`{text}`"), F.lit("")).alias("text"))
     marked = add_spans(rows, "text", [*FORMATS, TOKEN])
     base = F.concat(*(F.col(k.name) for k in FORMATS))
     # each word with a token has one before it, but for the first word of a text
@@ -65,14 +69,15 @@ def find_personal_data(docs: DataFrame, carry: list[str], text: str = "text", tu
     ahead = F.concat(F.array_repeat(F.lit(""), F.size("token") - F.size("ahead")), "ahead")
     marked = marked.withColumn("token", F.zip_with("token", ahead, lambda t, cue: F.struct(
         t.kind.alias("kind"), t.start.alias("start"), t.end.alias("end"), t.value.alias("value"), cue.alias("cue"))))
-    others = F.filter("token", lambda t: ~overlaps(t, F.col("base")))
+    others = apart(F.col("token"), F.col("base"), CUED)
     # an identifier that begins a word has the cue of the token there
-    word_before = lambda s: F.get("token", (F.array_position(F.col("token.start"), s.start) - 1).cast("int")).cue
+    word_before = lambda s, near: F.get(near, (F.array_position(near.start, s.start) - 1).cast("int")).cue
     place = lambda s, cue, joined: F.struct(
         s.kind.alias("kind"), s.start.alias("start"), s.end.alias("end"), F.lower(s.value).alias("value"),
         F.lower(F.coalesce(cue, F.lit(""))).alias("cue"), joined.alias("joined"))
     placed = F.concat(
-        F.transform("base", lambda s: place(s, F.when(s.before != "", s.before).otherwise(word_before(s)), s.before != "")),
+        each_run(F.col("base"), F.col("token"), lambda run, near: F.transform(run, lambda s: place(
+            s, F.when(s.before != "", s.before).otherwise(word_before(s, near)), s.before != "")), PLACE),
         F.transform(others, lambda t: place(t, t.cue, F.lit(False))))
     path = scratch_dir(spark, "identifiers")
     # without texts unless they are carried; written once, so the row numbers hold
@@ -113,6 +118,6 @@ def find_personal_data(docs: DataFrame, carry: list[str], text: str = "text", tu
 
 def mask_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
     """``docs`` with every span of personal data in ``text`` replaced by its kind, such as ``[EMAIL]``."""
-    found = find_personal_data(docs, docs.columns, text)
-    masked = mask(F.col(f"row.{text}"), F.col("spans"))
+    found = find_personal_data(docs, [f"`{c}`" for c in docs.columns], text)
+    masked = mask(F.col(f"row.`{text}`"), F.col("spans"))
     return found.select(*(masked.alias(c) if c == text else F.col(f"row.`{c}`") for c in docs.columns))

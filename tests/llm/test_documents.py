@@ -190,6 +190,23 @@ def test_secrets(docs, no_docs, spark):
     assert ("opaque", opaque) in got[1] and ("login", "user: deploy") in got[1] and not got[2] and not got[3]
 
 
+def test_texts_with_very_many_spans(spark):
+    """Made-up log: as many addresses as numbers in one text, found and masked as word by word."""
+    words = [w for i in range(20_000) for w in (f"u{i}@example.org", f"{i}")]
+    log = spark.createDataFrame([(1, " and ".join(words))], "`a.b` long, text string")
+    starts = np.cumsum([0, *(len(w) + 5 for w in words)])[:-1].tolist()
+    want = [("email", s, s + len(w)) for s, w in zip(starts, words) if "@" in w]
+    (found,) = find_personal_data(log, ["`a.b`"]).collect()
+    assert [tuple(s) for s in found.spans if s.kind != "context"] == want
+    others = {(s.start, s.end) for s in found.spans if s.kind == "context"}
+    masked = ["[EMAIL]" if "@" in w else "[CONTEXT]" if (s, s + len(w)) in others else w for s, w in zip(starts, words)]
+    assert mask_personal_data(log).first().text == " and ".join(masked)
+    secrets = [w for i in range(20_000) for w in (f"token={i:06d}", f"login={i}")]
+    (found,) = find_secrets(spark.createDataFrame([(1, " ".join(secrets))], "doc_id long, text string"), ["doc_id"]).collect()
+    starts = np.cumsum([0, *(len(w) + 1 for w in secrets)])[:-1].tolist()
+    assert [tuple(s) for s in found.spans] == [("assign" if w[0] == "t" else "login", s, s + len(w)) for s, w in zip(starts, secrets)]
+
+
 def test_quality_on_held_out_documents(spark, docs, no_docs, data_root):
     base = os.path.join(data_root, "sf0.01")
     table = spark.read.parquet(f"{base}/documents.parquet").join(spark.read.parquet(f"{base}/labels.parquet"), "doc_id")
