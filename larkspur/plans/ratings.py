@@ -389,3 +389,51 @@ SELECT DISTINCT user_id, movie_id, rating, rated_at,
        CASE WHEN rating IS NULL THEN 'null rating' ELSE 'rating out of range' END AS reason
 FROM ratings WHERE rating IS NULL OR rating NOT BETWEEN 1 AND 5
 """
+
+
+RATING_HISTORY_FEATURES_SQL = """
+SELECT user_id, movie_id, rating, rated_at,
+       count(*) OVER by_user AS user_count, avg(rating) OVER by_user AS user_mean,
+       count(*) OVER by_movie AS movie_count, avg(rating) OVER by_movie AS movie_mean,
+       rated_at - max(rated_at) OVER by_user AS user_gap, count(*) OVER by_pair > 0 AS rated_before
+FROM (SELECT DISTINCT user_id, movie_id, rating, rated_at FROM ratings WHERE rating BETWEEN 1 AND 5)
+WINDOW by_user AS (PARTITION BY user_id ORDER BY rated_at RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING),
+       by_movie AS (PARTITION BY movie_id ORDER BY rated_at RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING),
+       by_pair AS (PARTITION BY user_id, movie_id ORDER BY rated_at RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+"""
+
+
+def _with_history(rows: DataFrame, who: str, name: str) -> DataFrame:
+    """Add count, sum and latest time of the earlier rows with the same ``who``, as ``<name>_count`` and so on.
+
+    Whole days are added up first, so a user or film with very many rows is spread over its
+    days, and only one row for each of them is ordered in one place.
+    """
+    timed = lambda c: F.when(F.col("rated_at").isNotNull(), c)
+    day = F.floor(F.col("rated_at") / 86400)
+    totals = rows.groupBy(F.col(who).alias("__who"), day.alias("__day")).agg(
+        F.count("rated_at").alias("n"), F.sum(timed(F.col("rating"))).alias("sum"), F.max("rated_at").alias("last"))
+    past = Window.partitionBy("__who").orderBy("__day").rowsBetween(Window.unboundedPreceding, -1)
+    totals = totals.select("__who", "__day", *(f(c).over(past).alias(f"__{c}") for f, c in ((F.sum, "n"), (F.sum, "sum"), (F.max, "last"))))
+    same_day = Window.partitionBy(who, "__at_day").orderBy("rated_at").rangeBetween(Window.unboundedPreceding, -1)
+    today = rows.withColumn("__at_day", day).select(
+        "*", F.count("rated_at").over(same_day).alias("__n_today"), F.sum(timed(F.col("rating"))).over(same_day).alias("__sum_today"),
+        F.max("rated_at").over(same_day).alias("__last_today"))
+    joined = today.join(totals, F.col(who).eqNullSafe(F.col("__who")) & F.col("__at_day").eqNullSafe(F.col("__day")))
+    either = lambda c: F.coalesce(c, F.lit(0))
+    return joined.select(
+        *rows.columns, (F.col("__n_today") + either(F.col("__n"))).alias(f"{name}_count"),
+        (either(F.col("__sum_today")) + either(F.col("__sum"))).alias(f"{name}_sum"),
+        timed(F.coalesce("__last_today", "__last")).alias(f"{name}_last"))
+
+
+def rating_history_features(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each valid rating with what was known before its second: counts and means of its user and film,
+    the time since the user's last rating, and whether the user had rated the film."""
+    rows = clean_ratings(read_table(spark, base_dir, "ratings"))
+    known = _with_history(_with_history(rows, "user_id", "user"), "movie_id", "movie")
+    first = F.min("rated_at").over(Window.partitionBy("user_id", "movie_id"))
+    mean = lambda name: F.when(F.col(f"{name}_count") > 0, F.col(f"{name}_sum") / F.col(f"{name}_count")).alias(f"{name}_mean")
+    return known.select(
+        "user_id", "movie_id", "rating", "rated_at", "user_count", mean("user"), "movie_count", mean("movie"),
+        (F.col("rated_at") - F.col("user_last")).alias("user_gap"), F.coalesce(first < F.col("rated_at"), F.lit(False)).alias("rated_before"))

@@ -16,6 +16,7 @@ EXACT = [
     ("top_rated_movies", R.top_rated_movies, R.TOP_RATED_MOVIES_SQL),
     ("rating_kfold_blocks", R.rating_kfold_blocks, R.RATING_KFOLD_BLOCKS_SQL),
     ("rating_kfold_baseline_rmse", R.rating_kfold_baseline_rmse, R.RATING_KFOLD_BASELINE_RMSE_SQL),
+    ("rating_history_features", R.rating_history_features, R.RATING_HISTORY_FEATURES_SQL),
     ("rating_holdout_per_user", R.rating_holdout_per_user, R.RATING_HOLDOUT_PER_USER_SQL),
 ]
 
