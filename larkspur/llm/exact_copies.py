@@ -84,5 +84,5 @@ def drop_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
     dropped = find_copies(docs, doc_id, text).where(~F.col("doc_id").eqNullSafe(F.col("keep_id"))).select(
         F.col("doc_id").alias("dropped_id"), F.col("text_sha256").alias("dropped_sha"))
     lowered = F.translate(F.coalesce(F.col(text), F.lit("")), string.ascii_uppercase, string.ascii_lowercase)
-    return docs.join(dropped, F.col(doc_id).eqNullSafe(F.col("dropped_id"))
-                     & (F.sha2(lowered, 256) == F.col("dropped_sha")), "left_anti").dropDuplicates([doc_id, text])
+    return docs.join(dropped, F.col(doc_id).eqNullSafe(dropped["dropped_id"])
+                     & (F.sha2(lowered, 256) == dropped["dropped_sha"]), "left_anti").dropDuplicates([doc_id, text])

@@ -42,8 +42,9 @@ def test_exact_copies(docs, no_docs, rows):
     assert Counter((r.doc_id, r.keep_id, r.group_size, r.text_sha256) for r in got) == want
     assert sum(r.kept for r in got) == len(groups)
     assert find_copies(no_docs).count() == 0
-    left = drop_copies(docs)
-    assert left.columns == docs.columns and left.count() == len(groups)
+    clashing = docs.withColumnsRenamed({"value": "dropped_id", "name": "dropped_sha"})
+    left = drop_copies(clashing)
+    assert left.columns == clashing.columns and left.count() == len(groups)
 
 
 def test_near_copies(docs, no_docs):
