@@ -2,12 +2,19 @@
 
 from __future__ import annotations
 
+import logging
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larkspur.operators.columns import rename_by_position
+from larkspur.operators.forecast import forecast_days
+from larkspur.session import scratch_dir
 from larkspur.sources.tables import read_table
 
+log = logging.getLogger("larkspur.daily")
+
 # Date texts accepted in the log, tried in this order.
 DATE_FORMATS = ["yyyy-MM-dd", "yyyy/MM/dd", "dd-MM-yyyy"]
 
@@ -41,13 +48,43 @@ def daily_wide(long: DataFrame, key: str, day: str, value: str, prefix: str = "b
     return rename_by_position(wide, [str(d) for d in days], prefix)
 
 
+def _amounts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """``product, day, amount`` of the rows with a usable date and amount."""
+    rows = read_table(spark, base_dir, "daily_amounts")
+    return (rows.select(product_key(F.col("product")).alias("product"),
+                        parse_day(F.col("dt")).alias("day"), F.col("amount").cast("bigint").alias("amount"))
+            .where(F.col("day").isNotNull() & F.col("amount").isNotNull()))
+
+
 def daily_wide_features(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per normalised product, the summed amount on each logged day, oldest day first.
 
     Rows without a usable date or amount are left out.
     """
-    rows = read_table(spark, base_dir, "daily_amounts")
-    long = (rows.select(product_key(F.col("product")).alias("product"),
-                        parse_day(F.col("dt")).alias("day"), F.col("amount").cast("bigint").alias("amount"))
-            .where(F.col("day").isNotNull() & F.col("amount").isNotNull()))
-    return daily_wide(long, "product", "day", "amount")
+    return daily_wide(_amounts(spark, base_dir), "product", "day", "amount")
+
+
+def daily_amount_forecast(spark: SparkSession, base_dir: str, horizon: int = 7) -> DataFrame:
+    """``product, kind, day, actual, forecast``: each product's next days, and its last days as a test.
+
+    Kind 'future' forecasts the ``horizon`` days after the last logged one; kind 'test' forecasts
+    the last ``horizon`` days from the days before them, beside what was logged.  ``forecast`` is
+    null for a product without an earlier row.  The mean absolute error of the test goes to the
+    log of ``larkspur.daily``.
+    """
+    path = scratch_dir(spark, "daily-totals")
+    _amounts(spark, base_dir).groupBy("product", "day").agg(F.sum("amount").alias("amount")).write.parquet(path)
+    totals = spark.read.parquet(path)
+    first, last = totals.agg(F.min("day"), F.max("day")).first()
+    if last is None:
+        return spark.createDataFrame([], "product string, kind string, day date, actual bigint, forecast double")
+    cut = last - timedelta(days=horizon)
+    ahead = F.explode(F.array(*(F.lit(cut + timedelta(days=i + 1)) for i in range(horizon)))).alias("day")
+    known = forecast_days(totals, "product", "day", "amount", first, cut, horizon)
+    test = (totals.select("product").distinct().select("product", ahead)
+            .join(totals, ["product", "day"], "left").join(known, ["product", "day"], "left")
+            .select("product", F.lit("test").alias("kind"), "day", F.coalesce("amount", F.lit(0)).alias("actual"), "forecast"))
+    future = forecast_days(totals, "product", "day", "amount", first, last, horizon).select(
+        "product", F.lit("future").alias("kind"), "day", F.lit(None).cast("bigint").alias("actual"), "forecast")
+    log.info("mean absolute error on the last %s days: %s", horizon, test.agg(F.avg(F.abs(F.col("actual") - F.col("forecast")))).first()[0])
+    return test.unionByName(future)

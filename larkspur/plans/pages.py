@@ -13,11 +13,13 @@ import sys
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from larkspur.functions.text import tokenize
 from larkspur.operators.features import (
     apply_buckets, fit_quantile_buckets, frequency_ranks, keyed_split_is_train,
     number_or_zero, numeric_columns, quantile_boundaries, vector_categories,
 )
 from larkspur.operators.metrics import prediction_metrics, roc_auc
+from larkspur.operators.text_search import search_texts
 from larkspur.session import scratch_dir
 from larkspur.sources.delimited import infer_types_by_round_trip
 from larkspur.sources.tables import read_table
@@ -201,6 +203,16 @@ def page_inferred_types(spark: SparkSession, base_dir: str, out_dir: str | None
 _NUMBER_SQL = "CASE WHEN isfinite({v}) OR isinf({v}) THEN {v} END"
 _PREPARED_SQL = "coalesce(" + _NUMBER_SQL.format(v="TRY_CAST({c} AS DOUBLE)") + ", 0.0)"
 
+
+def page_related_pages(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
+    """``url, rank, related_url, score``: the ``k`` other pages whose bodies best answer each page's title."""
+    text = F.from_json("boilerplate", "title string, body string")
+    words = lambda part: tokenize(F.coalesce(text[part], F.lit("")))
+    pages = read_pages(spark, base_dir).select("url", words("title").alias("title"), words("body").alias("body"))
+    found = search_texts(pages, k, "url", "title", "body")
+    return found.select(F.col("key").alias("url"), "rank", F.col("found").alias("related_url"), "score")
+
+
 PAGE_NUMERIC_FEATURES_SQL = (
     "SELECT urlid, [" + ", ".join(_PREPARED_SQL.format(c=c) for c in PAGE_FEATURES)
     + "] AS features, CAST(label AS DOUBLE) AS label FROM page_examples WHERE label IS NOT NULL")

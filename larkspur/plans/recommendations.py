@@ -1,4 +1,4 @@
-"""Recommendations from ratings: films for each user, films like a film, and how well tastes are predicted."""
+"""What ratings tell about tastes: films for each user, films like a film, held-out predictions, groups of users."""
 
 from __future__ import annotations
 
@@ -7,8 +7,10 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from larkspur.operators.clusters import group_vectors
 from larkspur.operators.ratings import RATING_COLUMNS, clean_ratings, latest_per_pair, valid_ratings
 from larkspur.operators.tastes import fit_tastes, predict_ratings, recommend, similar_films
+from larkspur.plans.movies import genre_columns
 from larkspur.plans.ratings import holdout_per_user, read_ratings
 from larkspur.session import scratch_dir
 from larkspur.sources.tables import read_table
@@ -51,3 +53,18 @@ def rating_holdout_predictions(spark: SparkSession, base_dir: str, held_out: int
     error = found.agg(F.sqrt(F.avg((F.col("prediction") - F.col("rating")) ** 2))).first()[0]
     log.info("root mean squared error on %s held-out ratings a user: %s", held_out, error)
     return found
+
+
+def user_taste_clusters(spark: SparkSession, base_dir: str, k: int = 5) -> DataFrame:
+    """``user_id, cluster, shares, distance``: users in ``k`` groups by the genres of the films they rate.
+
+    ``shares`` has for each genre, in the order of the film table, the share of the user's
+    current ratings whose film has it.  Cluster 0 is the largest.
+    """
+    films = read_table(spark, base_dir, "movies")
+    genres = genre_columns(films)
+    shares = F.array(*(F.avg(F.when(F.col(g) == 1, 1.0).otherwise(0.0)) for g in genres))
+    path = scratch_dir(spark, "genre-shares")
+    (_current(spark, base_dir).select("user_id", "movie_id").join(films.select("movie_id", *genres), "movie_id")
+     .groupBy("user_id").agg(shares.alias("shares")).write.parquet(path))
+    return group_vectors(spark.read.parquet(path), k, "shares").select("user_id", "cluster", "shares", "distance")
