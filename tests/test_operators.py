@@ -6,7 +6,7 @@ from larkspur.functions.collections import contains_element, explode_array, map_
 from larkspur.operators import columns as C
 from larkspur.operators import stats as S
 from larkspur.plans import daily as D
-from larkspur.sources.corpus import read_corpus
+from larkspur.sources.corpus import read_corpus, write_corpus
 from larkspur.sources.delimited import read_movies_file, read_ratings_file, read_users_file
 from larkspur.sources.purchase_log import parse_purchase_log, purchases_only, read_purchase_lines
 from larkspur.sources.tables import query_view
@@ -92,6 +92,14 @@ def test_readers_round_trip(spark, tmp_out):
     assert view.first().s == 3
 
 
+def test_corpus_round_trip(spark, tmp_out):
+    rows = [("top", " no folder \r\n"), ("a/1", "é\n\n"), ("a/b c/%20#?1", "deep"), ("a/b c/_2", None), ("a/.3.gz", "not packed")]
+    rows += [(f"many/{i}", "x" * i) for i in range(300)]
+    assert write_corpus(spark.createDataFrame(rows, "path string, text string"), tmp_out + "/posts") == len(rows)
+    got = {r.path: (r["class"], r.text) for r in read_corpus(spark, "file:" + tmp_out + "/posts").collect()}
+    assert got == {p: (("/" + p).split("/")[-2], t or "") for p, t in rows}
+
+
 def test_daily_wide_features_match_a_brute_force(spark, sf001):
     got = D.daily_wide_features(spark, sf001).toPandas().set_index("product").sort_index()
     raw = pd.read_parquet(sf001 + "/daily_amounts.parquet")
