@@ -29,10 +29,19 @@ def powers(factor: np.uint64, n: int) -> np.ndarray:
     return have[:n]
 
 
-def stretch_hashes(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """One fingerprint for each stretch ``codes[start:end]``, equal for equal content wherever it lies."""
+def running_sums(codes: np.ndarray) -> np.ndarray:
+    """The sums before each place of ``codes`` and at the end, from which any stretch can be hashed."""
     sums = np.zeros(len(codes) + 1, dtype=np.uint64)
     np.cumsum((codes.astype(np.uint64) + np.uint64(1)) * powers(BASE, len(codes)), out=sums[1:])
+    return sums
+
+
+def stretch_hashes(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray, sums: np.ndarray | None = None) -> np.ndarray:
+    """One fingerprint for each stretch ``codes[start:end]``, equal for equal content wherever it lies.
+
+    ``sums``: the running sums of ``codes``, where they are known already.
+    """
+    sums = running_sums(codes) if sums is None else sums
     return mix((sums[ends] - sums[starts]) * powers(BASE_INVERSE, len(codes) + 1)[starts]
                + (ends - starts).astype(np.uint64))
 

@@ -11,6 +11,7 @@ and so on.  It stops at 50 bytes; suffixes that no boundary separates by then sh
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -18,13 +19,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from larkspur.llm.hashing import BASE, BASE_INVERSE, mix, powers, runs_of_texts, stretch_hashes
+from larkspur.llm.hashing import BASE_INVERSE, mix, powers, running_sums, runs_of_texts, stretch_hashes
 
 LENGTH, GRAM = 50, 16
 #: Strings in one stretch at most: as many as a mask of 64 bits can tell apart.
 MOST = 60
 #: Bytes sorted at a time.
-BLOCK = 500_000
+BLOCK = 200_000
+#: Bytes of text whose stretches a task holds at a time, and those it cuts into stretches at once.
+PART, RUN = 1 << 22, 1 << 18
 
 
 def suffix_order(codes: np.ndarray) -> np.ndarray:
@@ -64,9 +67,12 @@ def boundaries(codes: np.ndarray, order: np.ndarray, length: int = LENGTH) -> np
         new = target[new[before[new] == before[new - 1]]]
         passed = np.cumsum(found, dtype=np.int32)
         split = passed[source[wide]] > passed[source[wide - 1]]
-        new = np.unique(np.concatenate((new[~found[new]], wide[split])))
-        wide = wide[~split]
+        new = new[~found[new]]
         found[new] = True
+        late = wide[split]
+        late = late[~found[late]]
+        found[late] = True
+        new, wide = np.concatenate((new, late)), wide[~split]
         if not len(new):
             break
     return found
@@ -87,10 +93,9 @@ class Stretches:
         counts = np.maximum(sizes - LENGTH + 1, 0)
         if not counts.any():
             self.first = self.count = self.owner = np.zeros(0, dtype=np.int64)
-            self.anchors = self.names = np.zeros(0, dtype=np.uint64)
+            self.anchors, self.sums = np.zeros(0, dtype=np.uint64), None
             return
-        sums = np.zeros(len(codes) + 1, dtype=np.uint64)
-        np.cumsum((codes.astype(np.uint64) + np.uint64(1)) * powers(BASE, len(codes)), out=sums[1:])
+        self.sums = sums = running_sums(codes)
         least = mix((sums[GRAM:] - sums[:-GRAM]) * powers(BASE_INVERSE, len(codes) + 1)[:len(codes) - GRAM + 1])
         reach = LENGTH - GRAM + 1
         width = 1
@@ -116,7 +121,10 @@ class Stretches:
         self.count = np.minimum(np.repeat(count, pieces) - part * MOST, MOST)
         self.owner = np.searchsorted(self.text_starts, self.first, side="right") - 1
         self.anchors = least[self.first] & ~np.uint64(0xFFFF)  # 48 bits tell enough apart and take less room
-        self.names = stretch_hashes(codes, self.first, self.first + self.count + LENGTH - 1)
+
+    @cached_property
+    def names(self) -> np.ndarray:
+        return stretch_hashes(self.codes, self.first, self.first + self.count + LENGTH - 1, self.sums)
 
 
 def _first_of(*keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -129,17 +137,26 @@ def _first_of(*keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Texts as compressed UTF-8, since they are the bulk of what is shuffled."""
+    for whole in batches:
+        for at in range(0, whole.num_rows, 500):
+            batch = whole.slice(at, 500)
+            data = [t.encode("utf-8", "surrogatepass") for t in batch["text"].to_pylist()]
+            packed = [pa.compress(d, "zstd", asbytes=True) for d in data]
+            yield pa.record_batch([batch["doc_id"], pa.array(map(len, data), pa.int64()), pa.array(packed, pa.binary())],
+                                  names=["doc_id", "size", "packed"])
+
+
+def _parts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Batches of packed texts in parts of at most PART bytes of text, since each byte can bring a row."""
     for batch in batches:
-        data = [t.encode("utf-8", "surrogatepass") for t in batch["text"].to_pylist()]
-        packed = [pa.compress(d, "zstd", asbytes=True) for d in data]
-        yield pa.record_batch([batch["doc_id"], pa.array(map(len, data), pa.int64()), pa.array(packed, pa.binary())],
-                              names=["doc_id", "size", "packed"])
+        for first, last in runs_of_texts([range(n) for n in batch["size"].tolist()], PART):
+            yield batch.iloc[first:last]
 
 
 def _runs(batch: pd.DataFrame) -> Iterator[tuple[int, int, list[bytes]]]:
     """Parts of a batch of packed texts: the first row, the one after the last, and their bytes."""
     sizes = batch["size"].tolist()
-    for first, last in runs_of_texts([range(n) for n in sizes]):
+    for first, last in runs_of_texts([range(n) for n in sizes], RUN):
         yield first, last, [pa.decompress(p, n, "zstd", asbytes=True) for p, n in zip(batch["packed"].iloc[first:last], sizes[first:last])]
 
 
@@ -171,7 +188,7 @@ def _anchor_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     The slot is the anchor for the first of a batch's documents with it.  The others get slots
     of their own, so no task meets all documents with a common anchor.
     """
-    for batch in batches:
+    for batch in _parts(batches):
         found = [(s.anchors, ids) for s, _, ids in _of_texts(batch)]
         if not found:
             continue
@@ -194,7 +211,7 @@ def _name_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     ``gone``: an earlier document of the batch has the same stretch.  ``mixed``: the anchor has
     several stretches in the batch.  Slots as above.
     """
-    for batch in batches:
+    for batch in _parts(batches):
         found = [(s.anchors[at], s.names[at], ids) for s, at, ids in _of_texts(batch, known=True)]
         if not found:
             continue
@@ -221,7 +238,7 @@ def _stretch_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     batch has the same bytes, ``data`` is null: all strings of the row are repeated.  ``name`` is
     0 where it follows from ``data``.
     """
-    for batch in batches:
+    for batch in _parts(batches):
         rows = []
         crowds = [c for c in batch["crowded"] if len(c)]
         crowded = np.unique(np.concatenate(crowds)).view(np.uint64) if crowds else np.zeros(0, dtype=np.uint64)
@@ -231,7 +248,7 @@ def _stretch_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             place = np.where(np.repeat(alone, rep), np.arange(rep.sum()) - np.repeat(np.cumsum(rep) - rep, rep), 0)
             first, count = np.repeat(found.first[at], rep) + place, np.repeat(np.where(alone, 1, found.count[at]), rep)
             ends = first + count + LENGTH - 1
-            parts = stretch_hashes(found.codes, first, ends)
+            parts = stretch_hashes(found.codes, first, ends, found.sums)
             data = found.codes.tobytes()
             rows.append(pd.DataFrame({
                 "slot": np.where(np.repeat(alone, rep), parts, np.repeat(found.anchors[at], rep)).view(np.int64),
@@ -319,8 +336,10 @@ def _kept_bytes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 at = np.searchsorted(names, wanted).clip(max=len(names) - 1)
                 mask |= np.where(names[at] == wanted, masks[at], 0)
             covered = np.zeros(len(found.codes) + 1, dtype=np.int32)
-            for i in range(MOST):
-                cut = found.first[(i < found.count) & (mask >> i & 1 == 1)] + i
+            cutting = np.flatnonzero(mask)
+            begin, count, mask = found.first[cutting], found.count[cutting], mask[cutting]
+            for i in range(MOST if len(cutting) else 0):
+                cut = begin[(i < count) & (mask >> i & 1 == 1)] + i
                 covered[cut] += 1
                 covered[cut + LENGTH] -= 1
             gone = np.cumsum(covered[:-1]) > 0

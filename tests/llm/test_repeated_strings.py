@@ -4,8 +4,11 @@ import random
 from collections import Counter
 
 import numpy as np
+import pandas as pd
+import pyarrow as pa
 import pytest
 
+from larkspur.llm import repeated_strings
 from larkspur.llm.repeated_strings import boundaries, remove_repeated_strings, suffix_order
 
 
@@ -57,3 +60,13 @@ def test_boundaries_by_backward_extension():
         starts = [around[i:i + length] for i in order]
         assert starts == sorted(starts)
         assert boundaries(codes, order, length).tolist() == [True] + [a != b for a, b in zip(starts, starts[1:])]
+
+
+def test_a_large_batch_is_cut_into_parts(monkeypatch):
+    monkeypatch.setattr(repeated_strings, "PART", 10_000)
+    random.seed(5)
+    texts = ["".join(random.choices("abcdef ", k=1000)) for _ in range(60)]
+    batch = pa.record_batch({"doc_id": pa.array(range(60)), "text": pa.array(texts)})
+    packed = pd.concat([b.to_pandas() for b in repeated_strings._packed(iter([batch]))])
+    parts = list(repeated_strings._anchor_rows(iter([packed])))
+    assert [part["doc_id"].nunique() for part in parts] == [10] * 6
