@@ -25,8 +25,10 @@ from larkspur.llm.hashing import mix, runs_of_texts, stretch_hashes
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 LETTER, NUMBER, SPACE, OTHER = 1, 2, 3, 4
-#: Pre-tokens whose merges one worker remembers before it starts anew.
-REMEMBERED = 600_000
+#: Pre-tokens whose merges one worker remembers before it starts anew, and the most ids for them.
+REMEMBERED, REMEMBERED_IDS = 600_000, 4_000_000
+#: Characters encoded at a time.
+RUN = 1 << 19
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -173,11 +175,11 @@ class Encoder:
         self.ids = np.zeros(len(whole), dtype=np.uint32)
         self.ids[self.table.find(keys)] = [rank for _, rank in whole]
         self.classes = character_classes()
-        self.known: dict[str, bytes] = {}
+        self._forget()
 
     def encode(self, texts: list[str]) -> Iterator[np.ndarray]:
         """The ids of each text, in order."""
-        for first, last in runs_of_texts(texts):
+        for first, last in runs_of_texts(texts, RUN):
             yield from self._encode_run(texts[first:last])
 
     def _encode_run(self, texts: list[str]) -> list[np.ndarray]:
@@ -192,27 +194,41 @@ class Encoder:
         keys = stretch_hashes(codes, starts, ends)
         slots = self.table.find(keys)
         missed = np.flatnonzero(slots < 0)
-        _, example, which = np.unique(keys[missed], return_index=True, return_inverse=True)
+        distinct, example, which = np.unique(keys[missed], return_index=True, return_inverse=True)
         example = missed[example]
-        parts = self._merged([joined[s:e] for s, e in zip(starts[example].tolist(), ends[example].tolist())])
-        # every pre-token takes its ids from one pool: the single ids of the table, then the merged ones
-        pool = np.concatenate((self.ids, np.frombuffer(b"".join(parts), dtype=np.uint32)))
-        lengths = np.array([len(p) // 4 for p in parts], dtype=np.int64)
-        offsets = len(self.ids) + np.cumsum(lengths) - lengths
+        offsets, lengths = self._merged(distinct, joined, starts[example], ends[example])
         count, source = np.ones(len(starts), dtype=np.int64), slots
         count[missed], source[missed] = lengths[which], offsets[which]
         begin = np.cumsum(count) - count
-        ids = pool[np.repeat(source - begin, count) + np.arange(begin[-1] + count[-1])]
+        ids = self.pool[np.repeat(source - begin, count) + np.arange(begin[-1] + count[-1])]
         tokens_before = np.append(begin, len(ids))[np.searchsorted(starts, text_ends)]
         return np.split(ids, tokens_before[:-1])
 
-    def _merged(self, pieces: list[str]) -> list[bytes]:
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
-        for piece in pieces:
-            if piece not in self.known:
-                self.known[piece] = array("I", self.merge(piece)).tobytes()
-        return [self.known[piece] for piece in pieces]
+    def _forget(self) -> None:
+        """Every pre-token takes its ids from ``pool``: the single ids of the table, then the merged ones.
+
+        ``known``: fingerprints of merged pre-tokens, ascending; ``offsets``, ``lengths``: where their ids are.
+        """
+        self.pool = self.ids
+        self.known = np.zeros(0, dtype=np.uint64)
+        self.offsets = self.lengths = np.zeros(0, dtype=np.int64)
+
+    def _merged(self, keys: np.ndarray, joined: str, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where in ``pool`` the ids of the pre-tokens ``joined[start:end]`` are, by their ascending fingerprints, and how many."""
+        if len(self.known) > REMEMBERED or len(self.pool) > len(self.ids) + REMEMBERED_IDS:
+            self._forget()
+        at = np.searchsorted(self.known, keys)
+        new = np.flatnonzero(self.known[at.clip(max=len(self.known) - 1)] != keys) if len(self.known) else np.arange(len(keys))
+        if len(new):
+            parts = [array("I", self.merge(joined[s:e])) for s, e in zip(starts[new].tolist(), ends[new].tolist())]
+            lengths = np.array([len(p) for p in parts], dtype=np.int64)
+            at = at[new]
+            self.offsets = np.insert(self.offsets, at, len(self.pool) + np.cumsum(lengths) - lengths)
+            self.lengths = np.insert(self.lengths, at, lengths)
+            self.known = np.insert(self.known, at, keys[new])
+            self.pool = np.concatenate((self.pool, np.frombuffer(b"".join(parts), dtype=np.uint32)))
+        at = np.searchsorted(self.known, keys)
+        return self.offsets[at], self.lengths[at]
 
 
 class Decoder:

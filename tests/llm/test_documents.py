@@ -3,13 +3,14 @@
 import hashlib
 import os
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 import tiktoken
 
-from larkspur.llm.byte_pairs import SPLIT_PATTERN, decode_ids, default_ranks_path, encode_texts, read_ranks
+from larkspur.llm.byte_pairs import SPLIT_PATTERN, Encoder, decode_ids, default_ranks_path, encode_texts, read_ranks
 from larkspur.llm.credentials import find_secrets
 from larkspur.llm.exact_copies import drop_copies, find_copies
 from larkspur.llm.near_copies import find_near_copies
@@ -217,3 +218,17 @@ def test_quality_on_held_out_documents(spark, docs, no_docs, data_root):
     scores = [r.score for r in score_quality(docs, model).collect()]
     assert len(scores) == docs.count() and all(0 <= s <= 1 for s in scores)
     assert score_quality(no_docs, fit_quality(table.where("false"), label="quality")).count() == 0
+
+
+def test_remembered_merges_take_little_memory():
+    encoder = Encoder(read_ranks(default_ranks_path()))
+    words = " ".join(f"q{i:x}z{i * 7919:x}" for i in range(30_000))
+    tracemalloc.start()
+    try:
+        before = tracemalloc.get_traced_memory()[0]
+        pieces = sum(len(ids) for ids in encoder.encode([words]))
+        held = tracemalloc.get_traced_memory()[0] - before
+    finally:
+        tracemalloc.stop()
+    assert pieces > 30_000
+    assert held < 100 * 30_000
