@@ -114,21 +114,31 @@ def read_features(texts: list[str], slots: int) -> list[tuple[np.ndarray, np.nda
 def fit_quality(labelled: DataFrame, text: str = "text", label: str = "label", slots: int = 1 << 18) -> QualityModel:
     """Learn from a bounded table of texts with labels 0 and 1; rows without a label are left out.
 
-    The tasks turn whole texts into features.  These are gathered for training, up to ``slots``
-    numbers for each row, so the caller must bound the number of rows.
+    The tasks turn whole texts into features.  One task gathers these for training, up to ``slots``
+    numbers for each row, so the caller must bound the number of rows.  Only the fitted weights,
+    one for each slot, reach the driver program.
     """
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             found = read_features(batch["text"].tolist(), slots)
             yield pd.DataFrame({"slots": [x for x, _ in found], "shares": [x for _, x in found], "label": batch["label"]})
 
+    def fit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        features, labels = [], []
+        for batch in batches:
+            filled = batch[batch["slots"].map(len) > 0]
+            features += zip(filled["slots"], filled["shares"])
+            labels += filled["label"].tolist()
+        model = train(features, np.array(labels, dtype=np.int64), slots)
+        yield pd.DataFrame({"weights": [model.weights.tobytes()], "bias": [model.bias]})
+
     rows = labelled.select(F.coalesce(F.col(text), F.lit("")).alias("text"), F.col(label).cast("int").alias("label"))
-    table = (rows.where("label in (0, 1)").mapInPandas(read, "slots array<int>, shares array<float>, label int")
-             .toArrow())
-    features = [(np.asarray(a.values), np.asarray(b.values)) for a, b in zip(table["slots"], table["shares"])]
-    labels = table["label"].to_numpy()
-    filled = [i for i, (at, _) in enumerate(features) if len(at)]
-    return train([features[i] for i in filled], labels[filled], slots)
+    found = (rows.where("label in (0, 1)").mapInPandas(read, "slots array<int>, shares array<float>, label int")
+             .withColumn("place", F.monotonically_increasing_id())  # the order of training, whatever order rows arrive in
+             .repartition(1).sortWithinPartitions("place").mapInPandas(fit, "weights binary, bias double").first())
+    if found is None:  # no task runs without rows
+        return train([], np.zeros(0, dtype=np.int64), slots)
+    return QualityModel(np.frombuffer(found["weights"], dtype=np.float32), found["bias"])
 
 
 def score_quality(docs: DataFrame, model: QualityModel, text: str = "text", score: str = "score") -> DataFrame:

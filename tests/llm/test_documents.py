@@ -232,3 +232,10 @@ def test_remembered_merges_take_little_memory():
         tracemalloc.stop()
     assert pieces > 30_000
     assert held < 100 * 30_000
+
+
+def test_training_texts_stay_with_the_tasks(spark, monkeypatch):
+    table = spark.createDataFrame([(f"good words {i}" if i % 2 else f"bad {i} {i}", i % 2) for i in range(40)], "text string, label int")
+    monkeypatch.setattr(type(table), "toArrow", lambda self: pytest.fail("features were gathered by the driver"))
+    model = fit_quality(table)
+    assert model.score(["good words", "bad"])[0] > model.score(["good words", "bad"])[1]
