@@ -3,6 +3,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larkspur.functions.text import clean_and_split, tokenize
@@ -102,3 +103,19 @@ def test_class_predictions_follow_naive_bayes(spark, sf001):
         score = {c: round(prior[c] + sum(math.log((counts[c][t] + 1) / size[c]) for t in tokens), 8) for c in classes}
         assert predicted == max(classes, key=lambda c: score[c])
     assert 0.1 < len(got) / len(posts) < 0.3
+
+
+def test_word_vectors_need_no_vocabulary_in_the_driver_program(spark):
+    # made-up texts: every text has words of its own, and some words are in all
+    texts = spark.range(400).select(F.expr("concat(array('the', 'a', 'of'), transform(sequence(1, 50), i -> concat('w', id, '_', i % 40)))").alias("tokens"))
+    model = train_word2vec(texts, "tokens", size=8, num_partitions=3)
+    assert isinstance(model.words, DataFrame) and model.words.count() == 400 * 40 + 3
+    again = train_word2vec(texts.orderBy(F.rand(1)), "tokens", size=8, num_partitions=3)
+    assert model.words.exceptAll(again.words).count() == 0
+    often = train_word2vec(texts, "tokens", size=8, min_count=2)
+    assert {(r.n) for r in often.words.where("word in ('the', 'a', 'of')").collect()} == {400}
+    assert often.words.count() == 400 * 10 + 3
+    # frequent words and others give the same mean by both ways of looking them up
+    vectors = {r.word: r.vector.toArray() for r in model.getVectors().collect()}
+    for row in embed_documents(model, texts, "tokens").limit(5).collect():
+        assert np.allclose(row.vector, np.mean([vectors[t] for t in row.tokens], axis=0), atol=1e-9)
