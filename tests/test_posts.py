@@ -119,3 +119,11 @@ def test_word_vectors_need_no_vocabulary_in_the_driver_program(spark):
     vectors = {r.word: r.vector.toArray() for r in model.getVectors().collect()}
     for row in embed_documents(model, texts, "tokens").limit(5).collect():
         assert np.allclose(row.vector, np.mean([vectors[t] for t in row.tokens], axis=0), atol=1e-9)
+
+
+def test_words_of_one_topic_come_to_lie_together(spark):
+    # made-up texts on two topics with ten words each
+    rng = np.random.default_rng(1)
+    rows = [([f"{topic}{i}" for i in rng.integers(0, 10, 30)],) for topic in "xy" * 1500]
+    near = similar_words(train_word2vec(spark.createDataFrame(rows, "tokens array<string>"), "tokens"), "x1", 9).collect()
+    assert {r.word[0] for r in near} == {"x"}
