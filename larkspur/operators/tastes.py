@@ -18,6 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from larkspur.operators.best_matches import ENTRIES, best_matches
 from larkspur.session import scratch_dir
 
 UNIT = 4096
@@ -139,31 +140,18 @@ def recommend(model: Tastes, rated: DataFrame, k: int = 10, users_at_once: int =
             .select("user_id", "rank", "movie_id", value.alias("predicted_rating")))
 
 
-def similar_films(ratings: DataFrame, k: int = 10, piece: int = 128) -> DataFrame:
+def similar_films(ratings: DataFrame, k: int = 10, piece: int = ENTRIES) -> DataFrame:
     """``movie_id, rank, similar_id, similarity, n_common``: the ``k`` films with the nearest ratings by cosine.
 
     ``ratings``: one row for each ``user_id, movie_id``.  Only films that some user rated both
-    are compared.  A user's films are cut into pieces, and each pair of pieces is a row of its
-    own, so those who rated very many films are spread over all tasks.  Similarities are
-    rounded to 6 digits; ties go to the smaller id.
+    are similar.  Films are compared in blocks with about ``piece`` ratings.  Similarities are rounded
+    to 6 digits; ties go to the smaller id.
     """
-    pieces = F.greatest(F.lit(1), F.ceil(F.col("n") / piece))
-    counts = ratings.groupBy("user_id").agg(F.count("*").alias("n")).select("user_id", pieces.alias("pieces"))
-    cut = (ratings.join(counts, "user_id").withColumn("piece", F.pmod(F.xxhash64("movie_id"), F.col("pieces")))
-           .groupBy("user_id", "piece").agg(F.collect_list(F.struct("movie_id", "rating")).alias("films")))
-    cut = _written(cut, "rating-pieces")
-    side = lambda name: cut.select("user_id", F.col("piece").alias(f"{name}_piece"), F.col("films").alias(name))
-    pairs = (side("a").join(side("b"), "user_id").where("a_piece <= b_piece").repartition("user_id", "a_piece", "b_piece")
-             .select("a_piece", "b_piece", F.explode("a").alias("one"), "b").select("a_piece", "b_piece", "one", F.explode("b").alias("other"))
-             .where("a_piece < b_piece or one.movie_id < other.movie_id"))
-    shared = pairs.groupBy(F.least("one.movie_id", "other.movie_id").alias("x"), F.greatest("one.movie_id", "other.movie_id").alias("y")).agg(
-        F.sum((F.col("one.rating") * F.col("other.rating")).cast("long")).alias("product"), F.count("*").alias("n_common"))
-    norms = ratings.groupBy("movie_id").agg(F.sqrt(F.sum((F.col("rating") * F.col("rating")).cast("long"))).alias("norm"))
-    norm = lambda name: norms.select(F.col("movie_id").alias(name), F.col("norm").alias(f"{name}_norm"))
-    scored = (shared.join(norm("x"), "x").join(norm("y"), "y")
-              .withColumn("similarity", F.round(F.col("product") / (F.col("x_norm") * F.col("y_norm")), 6)))
-    both = scored.select(F.explode(F.array(F.struct(F.col("x").alias("movie_id"), F.col("y").alias("similar_id")),
-                                           F.struct(F.col("y").alias("movie_id"), F.col("x").alias("similar_id")))).alias("p"), "similarity", "n_common")
-    order = Window.partitionBy("movie_id").orderBy(F.desc("similarity"), "similar_id")
-    return (both.select("p.*", "similarity", "n_common").withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
-            .select("movie_id", "rank", "similar_id", "similarity", "n_common"))
+    rated = F.collect_list(F.struct("user_id", "rating"))
+    films = _written(ratings.groupBy(F.col("movie_id").alias("id")).agg(
+        rated.alias("rated"), F.sqrt(F.sum((F.col("rating") * F.col("rating")).cast("long"))).alias("norm"))
+        .select("id", F.col("rated.user_id").alias("features"), F.col("rated.rating").alias("weights"), "norm"), "rated-films")
+    found = best_matches(films, films, k, piece).withColumn("similarity", F.round(F.col("total") / F.col("norms"), 6))
+    order = Window.partitionBy("id").orderBy(F.desc("similarity"), "other")
+    return (found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+            .select(F.col("id").alias("movie_id"), "rank", F.col("other").alias("similar_id"), "similarity", F.col("common").alias("n_common")))
