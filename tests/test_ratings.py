@@ -1,6 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from larkspur.operators import ratings as ratings_operators
 from larkspur.operators.ratings import clean_ratings, latest_per_pair, upsert_latest
 from larkspur.plans import ratings as R
 from tests.oracle import assert_same_rows, duck_rows
@@ -149,3 +150,11 @@ def test_distinct_raters_are_close_for_small_films(spark, tmp_out):
     exact = spark.read.parquet(f"{tmp_out}/ratings.parquet").groupBy("movie_id").agg(F.count_distinct("user_id").alias("n"))
     off = R.movie_distinct_raters_approx(spark, tmp_out).join(exact, "movie_id").where("abs(approx_raters - n) > 0.05 * n")
     assert off.count() == 0
+
+
+def test_more_rows_are_cleaned_by_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(ratings_operators, "ROWS_AT_ONCE", 10)
+    rows = [(u, m, 1 + (u + m) % 5, 100 * m + n) for u in range(6) for m in range(7) for n in range(2)]
+    clean = clean_ratings(_ratings(spark, rows + rows))
+    assert clean.rdd.getNumPartitions() == 17
+    assert sorted(map(tuple, clean.collect())) == sorted(rows)
