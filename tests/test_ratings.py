@@ -158,3 +158,15 @@ def test_more_rows_are_cleaned_by_more_tasks(spark, monkeypatch):
     clean = clean_ratings(_ratings(spark, rows + rows))
     assert clean.rdd.getNumPartitions() == 17
     assert sorted(map(tuple, clean.collect())) == sorted(rows)
+
+
+def test_films_rated_again_count_once_for_a_user(spark, tmp_out):
+    rows = [(1, 7, 5, 30), (1, 7, 2, 10), (1, 7, 2, 10), (1, 8, 5, 20), (2, 7, 1, 5)]
+    _ratings(spark, rows).write.parquet(f"{tmp_out}/ratings.parquet")
+    activity = R.user_activity(spark, tmp_out)
+    assert {tuple(r) for r in activity.collect()} == {(1, 3, 2, 4.0, 10, 30), (2, 1, 1, 1.0, 5, 5)}
+    # only what is known of each pair is shuffled to its user, not all rows once more to count films
+    assert activity._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 2
+    stats = ratings_operators.per_movie_stats(clean_ratings(_ratings(spark, rows)))
+    assert {tuple(r) for r in stats.collect()} == {(7, 3, 2, 8, 1, 5), (8, 1, 1, 5, 5, 5)}
+    assert stats._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 2
