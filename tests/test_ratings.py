@@ -170,3 +170,16 @@ def test_films_rated_again_count_once_for_a_user(spark, tmp_out):
     stats = ratings_operators.per_movie_stats(clean_ratings(_ratings(spark, rows)))
     assert {tuple(r) for r in stats.collect()} == {(7, 3, 2, 8, 1, 5), (8, 1, 1, 5, 5, 5)}
     assert stats._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 2
+
+
+def test_history_over_weeks(spark, tmp_out):
+    week = 7 * 86400
+    rows = [(1, 7, 5, 10), (1, 8, 4, 10), (1, 7, 2, week), (1, 9, 3, 3 * week + 5), (1, 9, 1, 3 * week + 6), (2, 7, 1, 3 * week + 6)]
+    _ratings(spark, rows).write.parquet(f"{tmp_out}/ratings.parquet")
+    history = R.rating_history_features(spark, tmp_out)
+    assert {tuple(r)[:2] + tuple(r)[3:] for r in history.collect()} == {
+        (1, 7, 10, 0, None, 0, None, None, False), (1, 8, 10, 0, None, 0, None, None, False),
+        (1, 7, week, 2, 4.5, 1, 5.0, week - 10, True), (1, 9, 3 * week + 5, 3, 11 / 3, 0, None, 2 * week + 5, False),
+        (1, 9, 3 * week + 6, 4, 3.5, 1, 3.0, 1, True), (2, 7, 3 * week + 6, 0, None, 2, 3.5, None, False)}
+    # all rows are shuffled three times: by pair, user and film; the rest are sums
+    assert history._jdf.queryExecution().executedPlan().toString().count("Exchange ") <= 9
