@@ -9,18 +9,23 @@ summed up in every task before rows are shuffled.
 
 from __future__ import annotations
 
-import math
+import sys
 from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from larkspur.operators.best_matches import ENTRIES, best_matches
+from larkspur.operators.numbering import number_rows
 from larkspur.session import scratch_dir
 
+# tasks get these functions by value, so executors need no copy of the package
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 UNIT = 4096
 
 
@@ -93,47 +98,88 @@ def predict_ratings(pairs: DataFrame, model: Tastes) -> DataFrame:
     return found.select(*pairs.columns, F.when(value.isNotNull(), F.greatest(F.lit(1.0), F.least(F.lit(5.0), value))).alias("prediction"))
 
 
+def _best(users: pd.DataFrame, films: pd.DataFrame, k: int, mean: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row of the user, place of the film and score of the ``k`` best of ``films``, sorted by id, that aren't ``known``."""
+    # whole numbers far below 2^53, so doubles are exact and equal films tie
+    scores = (np.stack(users["taste"]) @ np.stack(films["taste"]).T.astype(float)
+              + UNIT * (mean + users["bias"].to_numpy()[:, None] + films["bias"].to_numpy()))
+    ids = films["id"].to_numpy()
+    for row, known in enumerate(users["known"]):
+        if known is not None:
+            scores[row, np.searchsorted(ids, known)] = -np.inf
+    least = np.partition(scores, -k, axis=1)[:, -k:].min(axis=1) if k < len(ids) else np.full(len(scores), -np.inf)
+    user, film = np.nonzero((scores >= least[:, None]) & (scores > -np.inf))
+    order = np.lexsort((film, -scores[user, film], user))
+    order = order[np.arange(len(order)) - np.searchsorted(user, user[order]) < k]
+    return user[order], film[order], scores[user[order], film[order]]
+
+
 def recommend(model: Tastes, rated: DataFrame, k: int = 10, users_at_once: int = 10_000, films_at_once: int = 4096) -> DataFrame:
     """``user_id, rank, movie_id, predicted_rating``: the ``k`` best films that each user hasn't rated.
 
-    ``rated``: ``user_id, movie_id`` of the pairs to leave out.  Blocks of users meet blocks of
-    films, so each task scores a table of bounded size and passes on ``k`` films for each user.
-    Ties go to the smaller film id.
+    ``rated``: ``user_id, movie_id`` of the pairs to leave out.  Films lie in blocks, the most
+    promising first.  All users meet the first block.  Then a user meets only those blocks whose
+    ranges of biases and tastes leave room for a film as good as the ``k`` found, so no better
+    film is missed.  Ties go to the smaller film id.
     """
-    lanes = max(1, math.ceil(model.users.count() / users_at_once))
-    blocks = max(1, math.ceil(model.films.count() / films_at_once))
-    every = lambda n: F.sequence(F.lit(0).cast("long"), F.lit(n - 1).cast("long"))
-    block = lambda film: F.pmod(F.xxhash64(film), F.lit(blocks))
-    lane = F.pmod(F.xxhash64("user_id"), F.lit(lanes))
-    known = rated.groupBy("user_id", block("movie_id").alias("block")).agg(F.collect_set("movie_id").alias("known"))
-    users = (model.users.withColumnRenamed("id", "user_id").withColumn("block", F.explode(every(blocks)))
-             .join(known, ["user_id", "block"], "left").withColumn("lane", lane))
-    films = model.films.withColumn("block", block("id")).withColumn("lane", F.explode(every(lanes)))
-    mean = model.mean
-
-    def best(users: pd.DataFrame, films: pd.DataFrame) -> pd.DataFrame:
-        columns = ["user_id", "movie_id", "predicted"]
-        if not len(users) or not len(films):
-            return pd.DataFrame(columns=columns).astype("int64")
-        films = films.sort_values("id")
-        ids, offered = films["id"].to_numpy(), np.stack(films["taste"])
-        found = []
-        for a in range(0, len(users), 500):
+    length = F.sqrt(F.aggregate("taste", F.lit(0).cast("long"), lambda a, v: a + v * v))
+    usual = model.users.agg(F.avg(length)).first()[0] or 0.0
+    promise = F.rint(-UNIT * F.col("bias") - usual * length).cast("long")
+    films, _ = number_rows(model.films.select("id", "bias", "taste", promise.alias("promise")), ["promise", "id"], name="place")
+    films = _written(films.select("id", "bias", "taste", F.floor((F.col("place") - 1) / films_at_once).alias("block")), "film-blocks")
+    front = films.where("block = 0").select("id", "bias", "taste").toPandas().sort_values("id")
+    # no product of two tastes exceeds that of their lengths, so what a user of some length can find in a block is bounded too
+    lengths = [usual * x for x in (0.5, 0.75, 1.0, 1.25, 1.5, 2.0, 3.0)]
+    rank, mean = len(front["taste"].iloc[0]) if len(front) else 0, model.mean
+    ranges = films.where("block > 0").groupBy("block").agg(
+        F.max("bias"), *(f(F.col("taste")[i]) for f in (F.min, F.max) for i in range(rank)),
+        *(F.max(UNIT * F.col("bias") + x * length) for x in lengths)).collect()
+    ranges = np.array(ranges, dtype=float).reshape(-1, 2 + 2 * rank + len(lengths))
+    block, top_bias, low, high, reach = (x.T for x in np.split(ranges, np.cumsum([1, 1, rank, rank]), axis=1))
+    block, reach = block[0].astype(int), np.vstack([reach, np.full(len(ranges), np.inf)])
+
+    def first(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for a in range(0, len(batch), 500):
+                some = batch.iloc[a:a + 500]
+                user, film, score = _best(some, front, k, mean)
+                ends = np.searchsorted(user, np.arange(1, len(some)))
+                least = np.full(len(some), -np.inf)
+                full = np.bincount(user, minlength=len(some)) == k
+                least[full] = score[np.searchsorted(user, np.flatnonzero(full), side="right") - 1]
+                taste = np.stack(some["taste"]).astype(float)
+                most = np.maximum(taste, 0) @ high + np.minimum(taste, 0) @ low + UNIT * top_bias
+                most = np.minimum(most, reach[np.searchsorted(lengths, np.linalg.norm(taste, axis=1))] + 1)  # 1 for rounding
+                most += UNIT * (mean + some["bias"].to_numpy()[:, None])
+                yield some[["user_id", "bias", "taste"]].assign(
+                    films=np.split(front["id"].to_numpy()[film], ends), scores=np.split(score.astype(np.int64), ends),
+                    blocks=[block[m] for m in most >= least[:, None]])
+
+    movies = films.select(F.col("id").alias("movie_id"), "block")
+    known = rated.join(F.broadcast(movies.where("block = 0")), "movie_id").groupBy("user_id").agg(F.collect_set("movie_id").alias("known"))
+    users = _written(model.users.withColumnRenamed("id", "user_id").join(known, "user_id", "left").mapInPandas(
+        first, "user_id long, bias long, taste array<long>, films array<long>, scores array<long>, blocks array<long>"), "first-films")
+
+    further = users.select("user_id", "bias", "taste", F.explode("blocks").alias("block"))
+    lanes = F.broadcast(further.groupBy("block").agg(F.ceil(F.count("*") / users_at_once).alias("lanes")))
+    known = (rated.join(movies.join(lanes, "block").select("movie_id", "block"), "movie_id")
+             .groupBy("user_id", "block").agg(F.collect_set("movie_id").alias("known")))
+    further = (further.join(known, ["user_id", "block"], "left").join(lanes, "block")
+               .withColumn("lane", F.pmod(F.xxhash64("user_id"), "lanes")))
+    offered = films.join(lanes, "block").withColumn("lane", F.explode(F.sequence(F.lit(0).cast("long"), F.col("lanes") - 1)))
+
+    def later(users: pd.DataFrame, films: pd.DataFrame) -> pd.DataFrame:
+        films, found = films.sort_values("id"), [pd.DataFrame({"user_id": [], "movie_id": [], "predicted": []}, dtype="int64")]
+        for a in range(0, len(users) if len(films) else 0, 500):
             some = users.iloc[a:a + 500]
-            # whole numbers, so equal films tie exactly
-            scores = np.stack(some["taste"]) @ offered.T + UNIT * (mean + some["bias"].to_numpy()[:, None] + films["bias"].to_numpy())
-            for row, known in enumerate(some["known"]):
-                if known is not None:
-                    scores[row, np.searchsorted(ids, known)] = np.iinfo(np.int64).min
-            top = np.argsort(-(scores + 1), axis=1, kind="stable")[:, :k]
-            picked = np.take_along_axis(scores, top, axis=1)
-            there = picked != np.iinfo(np.int64).min
-            found.append(pd.DataFrame({"user_id": np.repeat(some["user_id"].to_numpy(), there.sum(axis=1)),
-                                       "movie_id": ids[top][there], "predicted": picked[there]}))
+            user, film, score = _best(some, films, k, mean)
+            found.append(pd.DataFrame({"user_id": some["user_id"].to_numpy()[user], "movie_id": films["id"].to_numpy()[film],
+                                       "predicted": score.astype(np.int64)}))
         return pd.concat(found)
 
-    found = (users.groupBy("lane", "block").cogroup(films.groupBy("lane", "block"))
-             .applyInPandas(best, "user_id long, movie_id long, predicted long"))
+    found = (further.groupBy("lane", "block").cogroup(offered.groupBy("lane", "block"))
+             .applyInPandas(later, "user_id long, movie_id long, predicted long"))
+    found = found.unionByName(users.select("user_id", F.inline(F.arrays_zip("films", "scores"))).toDF("user_id", "movie_id", "predicted"))
     order = Window.partitionBy("user_id").orderBy(F.desc("predicted"), "movie_id")
     value = F.greatest(F.lit(1.0), F.least(F.lit(5.0), F.col("predicted") / UNIT ** 2))
     return (found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)

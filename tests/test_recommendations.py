@@ -3,8 +3,10 @@
 import math
 import os
 
+import numpy as np
 import pandas as pd
 
+from larkspur.operators import tastes
 from larkspur.operators.ratings import latest_per_pair, valid_ratings
 from larkspur.operators.tastes import fit_tastes, recommend, similar_films
 from larkspur.plans.recommendations import movie_similar_movies, rating_holdout_predictions, user_movie_recommendations
@@ -93,3 +95,22 @@ def test_held_out_ratings_are_predicted_better_than_by_the_film(spark, sf001, tm
     both = got.drop_duplicates(keys, keep=False).merge(other.drop_duplicates(keys, keep=False), on=keys)
     assert len(both) > 0.9 * len(got)
     assert ((both["prediction_x"] == both["prediction_y"]) | both["prediction_x"].isna() & both["prediction_y"].isna()).all()
+
+
+def test_films_without_promise_are_not_scored_for_every_user(spark, monkeypatch):
+    random = np.random.default_rng(4)
+    schema = "id long, bias long, taste array<long>"
+    made = lambda n, bias: [(i, bias(i), random.integers(-900, 900, 3).tolist()) for i in range(n)]
+    users, films = made(30, lambda i: 10 * i), made(200, lambda i: 4000 - i if i % 10 == 0 else -4000)
+    rated = [(u, 10 * f) for u in range(30) for f in range(u % 3 * 4)] + [(29, 10 * f) for f in range(20)]
+    kept, written = {}, tastes._written
+    monkeypatch.setattr(tastes, "_written", lambda df, name: kept.setdefault(name, written(df, name)))
+    model = tastes.Tastes(spark.createDataFrame(users, schema), spark.createDataFrame(films, schema), 12000)
+    got = recommend(model, spark.createDataFrame(rated, "user_id long, movie_id long"), k=5, films_at_once=20)
+    want = set()
+    for u, bias, taste in users:
+        scores = sorted((-(np.dot(taste, t) + 4096 * (12000 + bias + b)), f) for f, b, t in films if (u, f) not in rated)
+        want |= {(u, rank, f, max(1.0, min(5.0, float(-s / 4096 ** 2)))) for rank, (s, f) in enumerate(scores[:5], 1)}
+    assert {tuple(r) for r in got.collect()} == want
+    # only the user who rated all good films looks further
+    assert {r.user_id for r in kept["first-films"].where("size(blocks) > 0").collect()} == {29}
